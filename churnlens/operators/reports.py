@@ -21,8 +21,12 @@ from churnlens.functions import (
     trim_text,
 )
 
-CHURNED = F.col("is_churned")
-LABELLED = F.col("is_churned").isNotNull()
+def _churned() -> Column:
+    return F.col("is_churned")
+
+
+def _labelled() -> Column:
+    return F.col("is_churned").isNotNull()
 
 # The twelve headline KPI labels, in report order.
 CORE_METRIC_LABELS = [
@@ -78,16 +82,16 @@ def core_metrics(master: DataFrame) -> DataFrame:
     Accounts with a null label count as retained here. "Total MRR" and
     "MRR Lost" sum lifetime billed MRR (every subscription ever held).
     """
-    active = CHURNED == F.lit(False)
+    active = _churned() == F.lit(False)
     agg = master.agg(
         F.count(F.lit(1)).alias("total"),
-        F.count_if(CHURNED).alias("churned"),
+        F.count_if(_churned()).alias("churned"),
         exact_mean(F.when(active, F.col("max_tenure_months"))).alias("tenure_active"),
-        exact_mean(F.when(CHURNED, F.col("max_tenure_months"))).alias("tenure_churned"),
+        exact_mean(F.when(_churned(), F.col("max_tenure_months"))).alias("tenure_churned"),
         exact_mean(F.when(active, F.col("CLV"))).alias("clv_active"),
-        exact_mean(F.when(CHURNED, F.col("CLV"))).alias("clv_churned"),
+        exact_mean(F.when(_churned(), F.col("CLV"))).alias("clv_churned"),
         F.coalesce(exact_sum("total_mrr"), F.lit(0.0)).alias("mrr"),
-        F.coalesce(exact_sum(F.when(CHURNED, F.col("total_mrr"))), F.lit(0.0)).alias("mrr_lost"),
+        F.coalesce(exact_sum(F.when(_churned(), F.col("total_mrr"))), F.lit(0.0)).alias("mrr_lost"),
         F.coalesce(F.sum("HighRisk"), F.lit(0)).alias("high_risk"),
     )
     churn_rate = rnd(safe_div("churned", "total") * F.lit(100.0), 2)
@@ -110,8 +114,8 @@ def core_metrics(master: DataFrame) -> DataFrame:
 
 def _segment_measures() -> list[Column]:
     return [
-        F.count_if(CHURNED).alias("Churned"),
-        F.count_if(LABELLED).alias("Total"),
+        F.count_if(_churned()).alias("Churned"),
+        F.count_if(_labelled()).alias("Total"),
         rnd(exact_mean("avg_mrr"), 2).alias("AvgMRR"),
         rnd(exact_mean("CLV"), 2).alias("AvgCLV"),
     ]
@@ -160,11 +164,11 @@ def segment_summary(master: DataFrame, dimensions: list[tuple[str, str]] = SEGME
 
 def engagement_comparison(master: DataFrame, metrics: list[str] = ENGAGEMENT_METRICS) -> DataFrame:
     """Mean of each measure (2 dp) for retained and churned accounts; nulls are skipped, not zero."""
-    active = CHURNED == F.lit(False)
+    active = _churned() == F.lit(False)
     aggs = []
     for m in metrics:
         aggs.append(rnd(exact_mean(F.when(active, F.col(m))), 2).alias(f"r_{m}"))
-        aggs.append(rnd(exact_mean(F.when(CHURNED, F.col(m))), 2).alias(f"c_{m}"))
+        aggs.append(rnd(exact_mean(F.when(_churned(), F.col(m))), 2).alias(f"c_{m}"))
     agg = master.agg(*aggs)
     rows = F.array(*[
         F.struct(F.lit(i).alias("_pos"), F.lit(m).alias("Metric"),
@@ -211,14 +215,14 @@ def cohort_retention(master: DataFrame) -> DataFrame:
         master.where(F.col("signup_month").isNotNull())
         .groupBy("signup_month")
         .agg(
-            F.count_if(LABELLED).alias("TotalAccounts"),
-            F.count_if(CHURNED).alias("Churned"),
+            F.count_if(_labelled()).alias("TotalAccounts"),
+            F.count_if(_churned()).alias("Churned"),
             rnd(exact_mean("max_tenure_months"), 2).alias("AvgTenure"),
             rnd(exact_mean("avg_mrr"), 2).alias("AvgMRR"),
             rnd(F.coalesce(exact_sum("total_mrr"), F.lit(0.0)), 2).alias("TotalMRR"),
             rnd(exact_mean("CLV"), 2).alias("AvgCLV"),
             rnd(exact_mean("engagement_score"), 2).alias("AvgEngagement"),
-            rnd(F.coalesce(exact_sum(F.when(CHURNED, F.col("total_mrr"))), F.lit(0.0)), 2).alias("MRRLost"),
+            rnd(F.coalesce(exact_sum(F.when(_churned(), F.col("total_mrr"))), F.lit(0.0)), 2).alias("MRRLost"),
         )
     )
     return grouped.select(
@@ -233,8 +237,8 @@ def cohort_by_quarter(master: DataFrame) -> DataFrame:
         master.where(F.col("signup_quarter").isNotNull())
         .groupBy("signup_quarter")
         .agg(
-            F.count_if(LABELLED).alias("TotalAccounts"),
-            F.count_if(CHURNED).alias("Churned"),
+            F.count_if(_labelled()).alias("TotalAccounts"),
+            F.count_if(_churned()).alias("Churned"),
             rnd(exact_mean("max_tenure_months"), 2).alias("AvgTenure"),
             rnd(F.coalesce(exact_sum("total_mrr"), F.lit(0.0)), 2).alias("TotalMRR"),
             rnd(exact_mean("CLV"), 2).alias("AvgCLV"),
@@ -249,9 +253,9 @@ def cohort_by_quarter(master: DataFrame) -> DataFrame:
 def churn_heatmap(master: DataFrame) -> DataFrame:
     """Churn per observed (plan tier, tenure group) pair, tenure groups in their natural order."""
     grouped = (
-        master.where(F.col("plan_tier").isNotNull() & F.col("TenureGroup").isNotNull() & LABELLED)
+        master.where(F.col("plan_tier").isNotNull() & F.col("TenureGroup").isNotNull() & _labelled())
         .groupBy("plan_tier", "TenureGroup")
-        .agg(F.count_if(CHURNED).alias("Churned"), F.count(F.lit(1)).alias("Total"))
+        .agg(F.count_if(_churned()).alias("Churned"), F.count(F.lit(1)).alias("Total"))
     )
     return grouped.select(
         "plan_tier", "TenureGroup", "Churned", "Total",
