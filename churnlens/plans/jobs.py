@@ -20,6 +20,8 @@ from churnlens.plans import stages
 from churnlens.sources.schemas import RAW_TABLES
 from churnlens.sources.tables import read_raw_table, read_raw_tables
 from churnlens.sources.workspace import scratch_path
+from churnlens.streaming import jobs as streaming_jobs
+from churnlens.streaming import kpis as streaming_kpis
 
 
 def _raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -296,3 +298,43 @@ def export_manifest(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "export-manifest")
     stages.monthly_refresh_run(spark, folder, out, AS_OF_DEFAULT).collect()
     return stages.export_manifest(spark, out)
+
+
+# Streaming -----------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = scratch_path(spark, name)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def usage_stream_daily_feature_totals(spark: SparkSession, folder: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "usage-daily-feature-totals")
+    return streaming_jobs.usage_daily_feature_totals(spark, folder, out, ckpt)
+
+
+def usage_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "usage-dedup")
+    return streaming_jobs.usage_dedup(spark, folder, out, ckpt)
+
+
+def ticket_stream_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "ticket-hourly-volume")
+    return streaming_jobs.ticket_hourly_volume(spark, folder, out, ckpt)
+
+
+def churn_stream_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "churn-reason-counts")
+    return streaming_jobs.churn_reason_counts(spark, folder, out, ckpt)
+
+
+def usage_stream_account_totals(spark: SparkSession, folder: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "usage-account-totals")
+    return streaming_jobs.usage_account_totals(spark, folder, _raw(spark, folder, "subscriptions"), out, ckpt)
+
+
+def live_churn_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "live-churn-kpis")
+    return streaming_kpis.live_churn_kpis(
+        spark, folder, _raw(spark, folder, "accounts"), _raw(spark, folder, "subscriptions"),
+        _raw(spark, folder, "churn_events"), out, ckpt,
+    )
