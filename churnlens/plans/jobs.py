@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens import AS_OF_DEFAULT
-from churnlens.operators import charts, cleaning, insights, quality, reports
+from churnlens.operators import charts, cleaning, insights, modeling, quality, reports
 from churnlens.operators.cleaning import clean_tables
 from churnlens.operators.master import LABEL_COLUMNS, build_master, engagement_score, revenue_tiers
 from churnlens.operators.rollups import subscription_rollup, ticket_rollup, usage_rollup
@@ -338,3 +338,17 @@ def live_churn_kpis(spark: SparkSession, folder: str) -> DataFrame:
         spark, folder, _raw(spark, folder, "accounts"), _raw(spark, folder, "subscriptions"),
         _raw(spark, folder, "churn_events"), out, ckpt,
     )
+
+
+# Models --------------------------------------------------------------------
+
+def churn_prediction_model(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.train_churn_model(_master(spark, folder)).predictions
+
+
+def churn_driver_importance(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.churn_driver_importance(_master(spark, folder))
+
+
+def support_workload_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.support_workload_forecast(clean_support_tickets(spark, folder))
