@@ -27,7 +27,12 @@ WHITESPACE_CLASS = (
     r"[\x{9}-\x{D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
-_TRIM_PATTERN = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same characters, listed for btrim, which strips a character set without a regex.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A date, optionally followed by a time of day, as the raw tables export it.
 DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
@@ -93,8 +98,7 @@ def rate_block(churned: Column | str, total: Column | str) -> list[Column]:
 
 def trim_text(c: Column | str) -> Column:
     """Strip leading and trailing Unicode white space; empty text becomes null."""
-    stripped = F.regexp_replace(_col(c), _TRIM_PATTERN, "")
-    return F.when(stripped == F.lit(""), F.lit(None).cast("string")).otherwise(stripped)
+    return F.nullif(F.btrim(_col(c), F.lit(WHITESPACE_CHARS)), F.lit(""))
 
 
 def title_case(c: Column | str) -> Column:

@@ -142,7 +142,7 @@ def beta_feature_adoption(usage: DataFrame, subscriptions: DataFrame) -> DataFra
     """Monthly beta usage, account reach and error rate per feature while in beta."""
     per_sub = (
         usage.where(F.col("is_beta_feature") & F.col("feature_name").isNotNull() & F.col("usage_date").isNotNull())
-        .groupBy("subscription_id", "feature_name", F.date_format("usage_date", "yyyy-MM").alias("usage_month"))
+        .groupBy("subscription_id", "feature_name", F.trunc("usage_date", "month").alias("month_start"))
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.sum("usage_count").alias("usage_count"),
@@ -151,14 +151,18 @@ def beta_feature_adoption(usage: DataFrame, subscriptions: DataFrame) -> DataFra
     )
     linked = per_sub.join(subscription_accounts(subscriptions), "subscription_id", "left")
     return (
-        linked.groupBy("feature_name", "usage_month")
+        linked.groupBy("feature_name", "month_start")
         .agg(
             F.sum("rows").alias("beta_rows"),
             F.count_distinct("account_id").alias("accounts"),
             F.coalesce(F.sum("usage_count"), F.lit(0)).alias("usage_count"),
             F.coalesce(exact_sum_of_scaled(F.sum("errors_scaled")), F.lit(0.0)).alias("errors"),
         )
-        .withColumn("error_rate", rnd(safe_div("errors", "usage_count"), 4))
+        .select(
+            "feature_name", F.date_format("month_start", "yyyy-MM").alias("usage_month"),
+            "beta_rows", "accounts", "usage_count", "errors",
+            rnd(safe_div("errors", "usage_count"), 4).alias("error_rate"),
+        )
         .orderBy("feature_name", "usage_month")
     )
 
@@ -227,9 +231,10 @@ def ticket_volume_daily(tickets: DataFrame) -> DataFrame:
 
 
 def _usage_per_account_month(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Usage rows and volume per (feature, month start, account); months are formatted only at the end."""
     per_sub = (
         usage.where(F.col("usage_date").isNotNull() & F.col("feature_name").isNotNull())
-        .groupBy("subscription_id", "feature_name", F.date_format("usage_date", "yyyy-MM").alias("usage_month"))
+        .groupBy("subscription_id", "feature_name", F.trunc("usage_date", "month").alias("usage_month"))
         .agg(F.count(F.lit(1)).alias("rows"), F.sum("usage_count").alias("usage_count"))
     )
     return (
@@ -254,7 +259,8 @@ def feature_adoption_monthly(usage: DataFrame, subscriptions: DataFrame) -> Data
     return (
         per_feature.join(monthly_active, "usage_month")
         .select(
-            "feature_name", "usage_month", "accounts", "usage_rows", "usage_count",
+            "feature_name", F.date_format("usage_month", "yyyy-MM").alias("usage_month"),
+            "accounts", "usage_rows", "usage_count",
             rnd(safe_div("accounts", "_active") * F.lit(100.0), 2).alias("adoption_pct"),
         )
         .orderBy("usage_month", "feature_name")

@@ -29,9 +29,9 @@ def read_raw_table(spark: SparkSession, folder: str, table: str, fmt: str = "par
     path = table_path(folder, table, fmt)
     if fmt == "parquet":
         df = spark.read.parquet(path)
-        return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-    if fmt == "csv":
-        return (
+        df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    elif fmt == "csv":
+        df = (
             spark.read.schema(schema)
             .option("header", True)
             .option("escape", '"')
@@ -39,7 +39,9 @@ def read_raw_table(spark: SparkSession, folder: str, table: str, fmt: str = "par
             .option("mode", "PERMISSIVE")
             .csv(path)
         )
-    raise ValueError(f"unsupported raw format: {fmt}")
+    else:
+        raise ValueError(f"unsupported raw format: {fmt}")
+    return df
 
 
 @dataclass(frozen=True)
