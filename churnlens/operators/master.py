@@ -45,7 +45,8 @@ MASTER_COLUMNS = [
 
 
 def engagement_score(usage_rolled: DataFrame, weights: tuple[float, float] = ENGAGEMENT_WEIGHTS) -> DataFrame:
-    """Score 0-100: feature breadth and usage volume, each relative to the busiest account.
+    """Add the 0-100 engagement score to the usage rollup: feature breadth and usage volume,
+    each relative to the busiest account.
 
     The maxima come from a one-row aggregate that is broadcast to every task.
     A zero maximum or a null input gives a null score.
@@ -58,10 +59,8 @@ def engagement_score(usage_rolled: DataFrame, weights: tuple[float, float] = ENG
     volume = safe_div("total_usage_count", "_max_usage") * F.lit(weights[1])
     return (
         usage_rolled.crossJoin(F.broadcast(maxima))
-        .select(
-            "account_id", "unique_features_used", "total_usage_count",
-            rnd(breadth + volume, 2).alias("engagement_score"),
-        )
+        .withColumn("engagement_score", rnd(breadth + volume, 2))
+        .drop("_max_features", "_max_usage")
     )
 
 
@@ -113,14 +112,12 @@ def build_master(clean: CleanTables) -> DataFrame:
     """Assemble the 45-column account master from the cleaned tables."""
     status = account_churn_status(clean.accounts).withColumnRenamed("is_trial", "is_trial_x")
     subs = subscription_rollup(clean.subscriptions).withColumnRenamed("is_trial", "is_trial_y")
-    usage = usage_rollup(clean.feature_usage, clean.subscriptions)
-    scores = engagement_score(usage).select("account_id", "engagement_score")
+    usage = engagement_score(usage_rollup(clean.feature_usage, clean.subscriptions))
     tickets = ticket_rollup(clean.support_tickets)
     tiers = revenue_tiers(clean.accounts, subs).select("account_id", "RevenueTier")
     joined = (
         status.join(subs, "account_id", "left")
         .join(usage, "account_id", "left")
-        .join(scores, "account_id", "left")
         .join(tickets, "account_id", "left")
         .join(tiers, "account_id", "left")
     )

@@ -82,7 +82,9 @@ def ticket_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def account_engagement_score(spark: SparkSession, folder: str) -> DataFrame:
-    return engagement_score(usage_rollup_job(spark, folder))
+    return engagement_score(usage_rollup_job(spark, folder)).select(
+        "account_id", "unique_features_used", "total_usage_count", "engagement_score"
+    )
 
 
 def account_revenue_tier(spark: SparkSession, folder: str) -> DataFrame:
