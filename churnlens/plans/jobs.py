@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from churnlens import AS_OF_DEFAULT
 from churnlens.operators import charts, cleaning, insights, modeling, quality, reports
-from churnlens.operators.cleaning import clean_tables
+from churnlens.operators.cleaning import CleanTables
 from churnlens.operators.master import LABEL_COLUMNS, build_master, engagement_score, revenue_tiers
 from churnlens.operators.rollups import subscription_rollup, ticket_rollup, usage_rollup
 from churnlens.plans import stages
 from churnlens.sources.schemas import RAW_TABLES
 from churnlens.sources.tables import read_raw_table, read_raw_tables
-from churnlens.sources.workspace import scratch_path
+from churnlens.sources.workspace import checkpoint_root, scratch_path
 from churnlens.streaming import jobs as streaming_jobs
 from churnlens.streaming import kpis as streaming_kpis
 
@@ -37,8 +37,58 @@ def _stored_dict(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {n: spark.read.parquet(f"{folder}/{n}.parquet") for n in RAW_TABLES}
 
 
+# Whole-table statistics and the account master of one input snapshot, kept for
+# the life of a Spark application so that reports share one build. The key holds
+# the application id, the folder, as_of and the exact list of input files, so new
+# or replaced files give a new snapshot.
+_SNAPSHOTS: dict[tuple, dict] = {}
+
+
+def _snapshot(spark: SparkSession, folder: str) -> dict:
+    raw = read_raw_tables(spark, folder)
+    files = tuple(sorted(f for df in raw.as_dict().values() for f in df.inputFiles()))
+    key = (spark.sparkContext.applicationId, folder, AS_OF_DEFAULT, files)
+    if key not in _SNAPSHOTS:
+        _SNAPSHOTS[key] = {"raw": raw}
+    return _SNAPSHOTS[key]
+
+
+def _error_cap(spark: SparkSession, folder: str) -> float | None:
+    snap = _snapshot(spark, folder)
+    if "error_cap" not in snap:
+        snap["error_cap"] = cleaning.error_cap(snap["raw"].feature_usage)
+    return snap["error_cap"]
+
+
+def _satisfaction_median(spark: SparkSession, folder: str) -> float | None:
+    snap = _snapshot(spark, folder)
+    if "median" not in snap:
+        snap["median"] = cleaning.satisfaction_median(snap["raw"].support_tickets)
+    return snap["median"]
+
+
+def _clean(spark: SparkSession, folder: str) -> CleanTables:
+    raw = _snapshot(spark, folder)["raw"]
+    return CleanTables(
+        accounts=cleaning.clean_accounts(raw.accounts),
+        subscriptions=cleaning.clean_subscriptions(raw.subscriptions, AS_OF_DEFAULT),
+        feature_usage=cleaning.clean_feature_usage(raw.feature_usage, _error_cap(spark, folder)),
+        support_tickets=cleaning.clean_support_tickets(raw.support_tickets, _satisfaction_median(spark, folder)),
+        churn_events=cleaning.clean_churn_events(raw.churn_events),
+    )
+
+
 def _master(spark: SparkSession, folder: str) -> DataFrame:
-    return build_master(clean_tables(read_raw_tables(spark, folder), AS_OF_DEFAULT))
+    """The account master of the folder's current files, built once and checkpointed.
+
+    The checkpoint lives in the session's shared checkpoint folder, so it
+    survives lost executors and cuts the lineage for every report that reads it.
+    """
+    snap = _snapshot(spark, folder)
+    if "master" not in snap:
+        checkpoint_root(spark)
+        snap["master"] = build_master(_clean(spark, folder)).checkpoint(eager=True)
+    return snap["master"]
 
 
 # Cleaning ------------------------------------------------------------------
@@ -52,11 +102,11 @@ def clean_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_feature_usage(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_feature_usage(_raw(spark, folder, "feature_usage"))
+    return cleaning.clean_feature_usage(_raw(spark, folder, "feature_usage"), _error_cap(spark, folder))
 
 
 def clean_support_tickets(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_support_tickets(_raw(spark, folder, "support_tickets"))
+    return cleaning.clean_support_tickets(_raw(spark, folder, "support_tickets"), _satisfaction_median(spark, folder))
 
 
 def clean_churn_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,7 +311,7 @@ def join_fanout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return stages.preview_clean_tables(spark, clean_tables(read_raw_tables(spark, folder), AS_OF_DEFAULT))
+    return stages.preview_clean_tables(spark, _clean(spark, folder))
 
 
 def validate_raw_schema(spark: SparkSession, folder: str) -> DataFrame:
