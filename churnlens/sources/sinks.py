@@ -19,7 +19,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", single_file: boo
     out = df.coalesce(1) if single_file else df
     writer = out.write.mode("overwrite")
     if fmt == "csv":
-        writer = writer.option("header", True)
+        # Keep text exactly as it is: the CSV writer strips outer white space by default.
+        writer = (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
+                  .option("ignoreTrailingWhiteSpace", False))
     writer.format(fmt).save(path)
 
 

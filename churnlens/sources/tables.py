@@ -36,6 +36,8 @@ def read_raw_table(spark: SparkSession, folder: str, table: str, fmt: str = "par
             .option("header", True)
             .option("escape", '"')
             .option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("mode", "PERMISSIVE")
             .csv(path)
         )
@@ -66,5 +68,6 @@ def read_raw_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> R
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a table written by :func:`churnlens.sources.sinks.write_table`."""
     if fmt == "csv":
-        return spark.read.option("header", True).option("inferSchema", False).csv(path)
+        return (spark.read.option("header", True).option("inferSchema", False)
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return spark.read.format(fmt).load(path)
