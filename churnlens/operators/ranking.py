@@ -101,22 +101,60 @@ def global_row_number(df: DataFrame, order_cols: Sequence[str], out: str = "row_
     return ranked.withColumn(out, (F.col("_before") + 1).cast("long")).drop("_one", "_before")
 
 
-def exact_quantiles(df: DataFrame, column: str, quantiles: Sequence[float]) -> list[float | None]:
+# A column with at most this many distinct values has its (value, count) pairs
+# brought to the driver in one job; more distinct values use distributed ranges.
+SMALL_DISTINCT_VALUES = 10_000
+
+
+def _interpolate(pairs: Sequence[tuple[float, int]], quantiles: Sequence[float]) -> list[float | None]:
+    """Linear-interpolated quantiles from sorted (value, count) pairs."""
+    n = sum(c for _, c in pairs)
+    if n == 0:
+        return [None for _ in quantiles]
+    starts, total = [], 0
+    for _, c in pairs:
+        starts.append(total)
+        total += c
+
+    def value_at(k: int) -> float:
+        lo, hi = 0, len(pairs) - 1
+        while lo < hi:
+            mid = (lo + hi + 1) // 2
+            if starts[mid] <= k:
+                lo = mid
+            else:
+                hi = mid - 1
+        return pairs[lo][0]
+
+    out = []
+    for q in quantiles:
+        h = q * (n - 1)
+        lo_k, hi_k = math.floor(h), math.ceil(h)
+        out.append(value_at(lo_k) + (h - lo_k) * (value_at(hi_k) - value_at(lo_k)))
+    return out
+
+
+def exact_quantiles(df: DataFrame, column: str, quantiles: Sequence[float],
+                    small_distinct: int = SMALL_DISTINCT_VALUES) -> list[float | None]:
     """Exact, linearly interpolated quantiles of the non-null values of ``column``.
 
     With the n values sorted as v[0..n-1] and h = q * (n - 1), the quantile is
     v[floor(h)] + (h - floor(h)) * (v[ceil(h)] - v[floor(h)]), the same rule as
-    NumPy's default. Values are counted per distinct value first, so a column
-    with few distinct values costs one small aggregate, and the ranking works on
-    distinct values only.
+    NumPy's default. Values are counted per distinct value first (a map-side
+    combined aggregate). When there are at most ``small_distinct`` distinct
+    values, those pairs are fetched in the same job and the quantile is read
+    off them; otherwise the distinct values are ranked in ordered ranges on
+    the cluster and only the rows at the wanted ranks are fetched.
     """
     values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("w")).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("w"))
+    few = counts.limit(small_distinct + 1).collect()
+    if len(few) <= small_distinct:
+        return _interpolate(sorted((r["v"], r["w"]) for r in few), quantiles)
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = counts.agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("d")).first()
-        n, distinct = (stats["n"] or 0), stats["d"]
-        if n == 0:
-            return [None for _ in quantiles]
+        n, distinct = stats["n"], stats["d"]
         wanted = []
         for q in quantiles:
             h = q * (n - 1)
@@ -128,11 +166,13 @@ def exact_quantiles(df: DataFrame, column: str, quantiles: Sequence[float]) -> l
             cond = (F.col("before") <= k) & (F.lit(k) < F.col("before") + F.col("w"))
             hit = cond if hit is None else hit | cond
         rows = cum.where(hit).select("v", "before", "w").collect()
+
         def value_at(k: int) -> float:
             for r in rows:
                 if r["before"] <= k < r["before"] + r["w"]:
                     return r["v"]
             raise AssertionError(f"rank {k} not found")
+
         return [value_at(lo) + (h - lo) * (value_at(hi) - value_at(lo)) for h, lo, hi in wanted]
     finally:
         counts.unpersist()

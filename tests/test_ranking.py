@@ -19,11 +19,13 @@ def test_global_row_number_matches_sorting_with_heavy_ties(spark):
     assert got == expected
 
 
-def test_exact_quantiles_match_numpy(spark):
+@pytest.mark.parametrize("small_distinct", [10_000, 50])
+def test_exact_quantiles_match_numpy(spark, small_distinct):
     rng = random.Random(11)
     values = [float(rng.randint(0, 400)) for _ in range(5000)] + [None] * 10
     df = spark.createDataFrame([(v,) for v in values], "v double")
-    got = exact_quantiles(df, "v", [0.5, 0.99, 0.0, 1.0])
+    # 50 forces the distributed path: there are about 400 distinct values.
+    got = exact_quantiles(df, "v", [0.5, 0.99, 0.0, 1.0], small_distinct=small_distinct)
     arr = np.array([v for v in values if v is not None])
     assert got == pytest.approx([np.percentile(arr, q * 100) for q in (0.5, 0.99, 0.0, 1.0)], abs=1e-9)
 
