@@ -1,6 +1,6 @@
 """Churn model, churn drivers and the support workload forecast.
 
-The churn model is a Spark ML pipeline trained on the account master's
+The churn model is a Spark ML gradient-boosted tree model trained on the account master's
 subscription, usage and ticket columns; it never sees the churn label's
 sources (the label itself, the churn log or account text). Accounts whose id
 is a multiple of five form a fixed holdout that never trains, and the model's
