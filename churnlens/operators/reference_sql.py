@@ -595,3 +595,33 @@ SELECT grid.is_churned, CAST(grid.bin AS INTEGER) AS bin, grid.lo + (grid.bin -
        grid.lo + grid.bin * grid.w AS bin_end, coalesce(c.n, 0) AS accounts
 FROM grid LEFT JOIN c ON grid.is_churned = c.is_churned AND grid.bin = c.bin
 ORDER BY grid.is_churned DESC, grid.bin"""
+
+COHORT_AGE_RETENTION_SQL = f"""{_CLEAN},
+cohorts AS (SELECT account_id, date_trunc('month', signup_date) AS cohort FROM c_accounts WHERE signup_date IS NOT NULL),
+spans AS (
+  SELECT account_id, date_trunc('month', start_date) AS m0,
+         date_trunc('month', coalesce(end_date, {AS_OF})) AS m1
+  FROM c_subscriptions WHERE account_id IS NOT NULL AND start_date IS NOT NULL
+),
+covered AS (
+  SELECT DISTINCT account_id, CAST(m AS DATE) AS month FROM (
+    SELECT account_id, unnest(generate_series(m0, greatest(m0, m1), INTERVAL 1 MONTH)) AS m FROM spans)
+  WHERE CAST(m AS DATE) <= date_trunc('month', {AS_OF})
+),
+active AS (
+  SELECT c.cohort, (year(v.month) * 12 + month(v.month)) - (year(c.cohort) * 12 + month(c.cohort)) AS age,
+         count(*) AS active_accounts
+  FROM covered v JOIN cohorts c ON v.account_id = c.account_id
+  WHERE (year(v.month) * 12 + month(v.month)) - (year(c.cohort) * 12 + month(c.cohort)) >= 0
+  GROUP BY 1, 2
+),
+sizes AS (SELECT cohort, count(*) AS cohort_accounts FROM cohorts GROUP BY cohort),
+grid AS (
+  SELECT cohort, cohort_accounts, unnest(range(0, (year({AS_OF}) * 12 + month({AS_OF}))
+         - (year(cohort) * 12 + month(cohort)) + 1)) AS age FROM sizes
+)
+SELECT strftime(g.cohort, '%Y-%m') AS signup_month, CAST(g.age AS INTEGER) AS months_since_signup, g.cohort_accounts,
+       coalesce(a.active_accounts, 0) AS active_accounts,
+       {rnd(f"{div('coalesce(a.active_accounts, 0)', 'g.cohort_accounts')} * {_d(100)}", 2)} AS retention_pct
+FROM grid g LEFT JOIN active a ON g.cohort = a.cohort AND g.age = a.age
+ORDER BY signup_month, months_since_signup"""

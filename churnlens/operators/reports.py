@@ -261,3 +261,59 @@ def churn_heatmap(master: DataFrame) -> DataFrame:
         "plan_tier", "TenureGroup", "Churned", "Total",
         rnd(safe_div("Churned", "Total") * F.lit(100.0), 2).alias("ChurnRate_pct"),
     ).orderBy("plan_tier", tenure_group_ordinal(F.col("TenureGroup")))
+
+
+def _month_index(d: Column) -> Column:
+    return F.year(d) * 12 + F.month(d)
+
+
+def cohort_age_retention(accounts: DataFrame, subscriptions: DataFrame, as_of: str) -> DataFrame:
+    """Share of each signup-month cohort with an active subscription, by months since signup.
+
+    A subscription covers every calendar month from its start month to the
+    month of its end date (or of ``as_of`` while active); a span that ends
+    before it starts covers its start month only. An account is active at age
+    ``a`` when one of its subscriptions covers the month ``a`` months after its
+    signup month. Every age from 0 to the ``as_of`` month is listed, with zero
+    active accounts where none is active. Each subscription expands to at most
+    its length in months, and (account, month) pairs are de-duplicated with a
+    map-side combined aggregate before they are joined to the cohorts.
+    """
+    as_of_month = F.trunc(F.lit(as_of).cast("date"), "month")
+    cohorts = accounts.where(F.col("signup_date").isNotNull()).select(
+        "account_id", F.trunc("signup_date", "month").alias("cohort")
+    )
+    spans = subscriptions.where(F.col("account_id").isNotNull() & F.col("start_date").isNotNull()).select(
+        "account_id",
+        F.trunc("start_date", "month").alias("m0"),
+        F.trunc(F.coalesce(F.col("end_date"), F.lit(as_of).cast("date")), "month").alias("m1"),
+    )
+    covered = (
+        spans.select("account_id", F.explode(F.sequence(
+            F.col("m0"), F.greatest(F.col("m0"), F.col("m1")), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+        .where(F.col("month") <= as_of_month)
+        .groupBy("account_id", "month").agg(F.count(F.lit(1)).alias("_subs"))
+    )
+    active = (
+        covered.join(cohorts, "account_id")
+        .withColumn("age", _month_index(F.col("month")) - _month_index(F.col("cohort")))
+        .where(F.col("age") >= 0)
+        .groupBy("cohort", "age").agg(F.count(F.lit(1)).alias("active_accounts"))
+    )
+    sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_accounts"))
+    grid = sizes.select(
+        "cohort", "cohort_accounts",
+        F.explode(F.sequence(F.lit(0), _month_index(as_of_month) - _month_index(F.col("cohort")))).alias("age"),
+    )
+    return (
+        grid.join(active, ["cohort", "age"], "left")
+        .select(
+            F.date_format("cohort", "yyyy-MM").alias("signup_month"),
+            F.col("age").cast("int").alias("months_since_signup"),
+            "cohort_accounts",
+            F.coalesce(F.col("active_accounts"), F.lit(0)).alias("active_accounts"),
+            rnd(safe_div(F.coalesce(F.col("active_accounts"), F.lit(0)), "cohort_accounts") * F.lit(100.0), 2)
+            .alias("retention_pct"),
+        )
+        .orderBy("signup_month", "months_since_signup")
+    )

@@ -404,3 +404,7 @@ def churn_driver_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def support_workload_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return modeling.support_workload_forecast(clean_support_tickets(spark, folder))
+
+
+def cohort_age_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.cohort_age_retention(clean_accounts(spark, folder), clean_subscriptions(spark, folder), AS_OF_DEFAULT)

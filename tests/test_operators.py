@@ -146,3 +146,32 @@ def test_histogram_of_a_constant_class(spark):
     assert (full["bin"], full["bin_start"], round(full["bin_end"], 9)) == (16, 5.0, round(4.5 + 16 / 30, 9))
     retained = [r for r in rows if r["is_churned"] is False]
     assert [r["bin"] for r in retained if r["accounts"]] == [1, 30]
+
+
+def test_cohort_age_retention_against_brute_force(spark):
+    from churnlens.operators.cleaning import clean_accounts, clean_subscriptions
+
+    accounts = [acc(1, signup_date="2025-09-15"), acc(2, signup_date="2025-09-01"), acc(3, signup_date="2025-11-20"),
+                acc(4, signup_date=None)]
+    subs = [sub(10, 1, start_date="2025-09-20", end_date="2025-10-05"),
+            sub(11, 1, start_date="2025-10-01", end_date="2025-10-31"),
+            sub(12, 2, start_date="2025-11-03", end_date=None),
+            sub(13, 3, start_date="2025-11-25", end_date="2025-11-01"),
+            sub(14, 4, start_date="2025-09-01")]
+    got = reports.cohort_age_retention(
+        clean_accounts(table(spark, "accounts", accounts)), clean_subscriptions(table(spark, "subscriptions", subs)),
+        "2025-12-31",
+    ).collect()
+    got = {(r["signup_month"], r["months_since_signup"]): (r["cohort_accounts"], r["active_accounts"],
+                                                          r["retention_pct"]) for r in got}
+    # Brute force: months each account is covered, counted per cohort and age.
+    covered = {1: {"2025-09", "2025-10"}, 2: {"2025-11", "2025-12"}, 3: {"2025-11"}}
+    cohort = {1: "2025-09", 2: "2025-09", 3: "2025-11"}
+    months = ["2025-09", "2025-10", "2025-11", "2025-12"]
+    expected = {}
+    for c in ("2025-09", "2025-11"):
+        members = [a for a in cohort if cohort[a] == c]
+        for age, m in enumerate(months[months.index(c):]):
+            active = sum(1 for a in members if m in covered[a])
+            expected[(c, age)] = (len(members), active, round(active / len(members) * 100, 2))
+    assert got == expected

@@ -57,6 +57,7 @@ PAIRS = {
     "churn_label_reconciliation": (jobs.churn_label_reconciliation, R.CHURN_LABEL_RECONCILIATION_SQL),
     "join_fanout": (jobs.join_fanout, R.JOIN_FANOUT_SQL),
     "null_counts": (jobs.null_counts, R.NULL_COUNTS_SQL),
+    "cohort_age_retention": (jobs.cohort_age_retention, R.COHORT_AGE_RETENTION_SQL),
 }
 
 
