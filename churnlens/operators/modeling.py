@@ -175,3 +175,37 @@ def support_workload_forecast(tickets: DataFrame, days: int = FORECAST_DAYS,
         .orderBy("day", F.asc_nulls_first("priority"))
     )
 
+
+
+def churn_model_evaluation(master: DataFrame, trained: ChurnModel) -> DataFrame:
+    """Holdout quality of a trained churn model as (metric, value) rows.
+
+    Area under the ROC curve, log loss (probabilities clipped to [1e-15, 1 - 1e-15]),
+    the number of accounts trained on and scored in the holdout, and the
+    holdout's churn rate for reference.
+    """
+    labelled = trained.predictions.join(master.select("account_id", "is_churned"), "account_id").where(
+        F.col("is_churned").isNotNull()
+    )
+    p = F.least(F.greatest(F.col("churn_probability"), F.lit(1e-15)), F.lit(1 - 1e-15))
+    y = F.col("is_churned").cast("double")
+    loss = -(y * F.log(p) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - p))
+    holdout = F.col("in_holdout")
+    agg = labelled.agg(
+        F.avg(F.when(holdout, loss)).alias("log_loss"),
+        F.count_if(~holdout).alias("train"),
+        F.count_if(holdout).alias("scored"),
+        F.avg(F.when(holdout, y)).alias("churn_rate"),
+    )
+    rows = F.array(
+        F.struct(F.lit(0).alias("_pos"), F.lit("holdout_auc").alias("metric"),
+                 F.lit(trained.holdout_auc).cast("double").alias("value")),
+        F.struct(F.lit(1).alias("_pos"), F.lit("holdout_log_loss").alias("metric"), F.col("log_loss").alias("value")),
+        F.struct(F.lit(2).alias("_pos"), F.lit("train_accounts").alias("metric"),
+                 F.col("train").cast("double").alias("value")),
+        F.struct(F.lit(3).alias("_pos"), F.lit("holdout_accounts").alias("metric"),
+                 F.col("scored").cast("double").alias("value")),
+        F.struct(F.lit(4).alias("_pos"), F.lit("holdout_churn_rate").alias("metric"),
+                 F.col("churn_rate").alias("value")),
+    )
+    return agg.select(F.inline(rows)).orderBy("_pos").drop("_pos")

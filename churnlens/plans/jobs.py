@@ -394,12 +394,23 @@ def live_churn_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 # Models --------------------------------------------------------------------
 
+def _churn_model(spark: SparkSession, folder: str) -> modeling.ChurnModel:
+    snap = _snapshot(spark, folder)
+    if "churn_model" not in snap:
+        snap["churn_model"] = modeling.train_churn_model(_master(spark, folder))
+    return snap["churn_model"]
+
+
 def churn_prediction_model(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.train_churn_model(_master(spark, folder)).predictions
+    return _churn_model(spark, folder).predictions
 
 
 def churn_driver_importance(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.churn_driver_importance(_master(spark, folder))
+    return modeling.churn_driver_importance(_master(spark, folder), _churn_model(spark, folder))
+
+
+def churn_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.churn_model_evaluation(_master(spark, folder), _churn_model(spark, folder))
 
 
 def support_workload_forecast(spark: SparkSession, folder: str) -> DataFrame:
