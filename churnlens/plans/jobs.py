@@ -148,7 +148,7 @@ def account_labels(spark: SparkSession, folder: str) -> DataFrame:
 def build_account_master(spark: SparkSession, folder: str) -> DataFrame:
     """Write the cleaned tables and the master, and return the written master."""
     out = scratch_path(spark, "account-master")
-    stages.clean_stage(spark, read_raw_tables(spark, folder), out, AS_OF_DEFAULT).collect()
+    stages.clean_stage(spark, read_raw_tables(spark, folder), out, AS_OF_DEFAULT, audit=False).collect()
     return stages.build_master_stage(spark, out)
 
 
@@ -327,7 +327,7 @@ def clean_stage(spark: SparkSession, folder: str) -> DataFrame:
 
 def _with_master(spark: SparkSession, folder: str, name: str) -> str:
     out = scratch_path(spark, name)
-    stages.clean_stage(spark, read_raw_tables(spark, folder), out, AS_OF_DEFAULT).collect()
+    stages.clean_stage(spark, read_raw_tables(spark, folder), out, AS_OF_DEFAULT, audit=False).collect()
     stages.build_master_stage(spark, out)
     return out
 

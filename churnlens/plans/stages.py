@@ -117,12 +117,19 @@ def write_marker(spark: SparkSession, out: str, stage: str, token: str) -> None:
     )
 
 
-def clean_stage(spark: SparkSession, raw: RawTables, out: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
-    """Clean the raw tables, audit them and write six tables; returns (table_name, row_count)."""
-    raw_dict = raw.as_dict()
-    write_table(quality.null_counts(raw_dict), _path(out, AUDIT_DIR, "null_counts"), single_file=True)
-    write_table(quality.duplicate_rows(raw_dict), _path(out, AUDIT_DIR, "duplicate_rows"), single_file=True)
-    write_table(quality.duplicate_keys(raw_dict), _path(out, AUDIT_DIR, "duplicate_keys"), single_file=True)
+def clean_stage(spark: SparkSession, raw: RawTables, out: str, as_of: str = AS_OF_DEFAULT,
+                audit: bool = True) -> DataFrame:
+    """Clean the raw tables, audit them and write six tables; returns (table_name, row_count).
+
+    The audit (null counts, repeated rows and repeated keys of each raw table)
+    is written under ``audit/`` and never stops the run; ``audit=False`` skips
+    it when only the cleaned tables are wanted.
+    """
+    if audit:
+        raw_dict = raw.as_dict()
+        write_table(quality.null_counts(raw_dict), _path(out, AUDIT_DIR, "null_counts"), single_file=True)
+        write_table(quality.duplicate_rows(raw_dict), _path(out, AUDIT_DIR, "duplicate_rows"), single_file=True)
+        write_table(quality.duplicate_keys(raw_dict), _path(out, AUDIT_DIR, "duplicate_keys"), single_file=True)
     cleaned = clean_tables(raw, as_of).as_dict()
     for name in CLEAN_OUTPUTS:
         write_table(cleaned[name], _path(out, CLEAN_DIR, name))

@@ -52,3 +52,14 @@ def test_master_does_not_depend_on_partitioning(spark, small_dir):
     shuffled = type(raw)(**{n: df.repartition(7, F.rand(3)) for n, df in raw.as_dict().items()})
     b = build_master(clean_tables(shuffled))
     assert _rows(a) == _rows(b)
+
+
+def test_clean_stage_writes_the_audit(spark, small_dir, scratch):
+    out = os.path.join(scratch, "audited")
+    counts = {r["table_name"]: r["row_count"] for r in
+              stages.clean_stage(spark, read_raw_tables(spark, small_dir), out).collect()}
+    raw = read_raw_tables(spark, small_dir).as_dict()
+    assert counts["feature_usage"] == raw["feature_usage"].count()
+    assert counts["account_churn_status"] == raw["accounts"].count()
+    nulls = read_table(spark, os.path.join(out, "audit", "null_counts"))
+    assert nulls.count() == sum(len(df.columns) for df in raw.values())
