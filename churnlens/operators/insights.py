@@ -15,6 +15,7 @@ from churnlens.functions import exact_sum, rnd, safe_div
 from churnlens.functions.columns import exact_sum_of_scaled, scaled
 from churnlens.operators.reports import cleaned_reason, segment_summary
 from churnlens.operators.rollups import subscription_accounts
+from churnlens.sources.workspace import checkpoint_root
 
 RECOVERY_RATE_DEFAULT = 0.2
 TOP_FEATURES = 5
@@ -247,8 +248,14 @@ def _usage_per_account_month(usage: DataFrame, subscriptions: DataFrame) -> Data
 
 
 def feature_adoption_monthly(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Accounts, rows and volume per feature and month, and its share of the month's active accounts."""
-    per_account = _usage_per_account_month(usage, subscriptions)
+    """Accounts, rows and volume per feature and month, and its share of the month's active accounts.
+
+    Both the per-feature counts and the month's active accounts come from the
+    reduced (feature, month, account) table, which is checkpointed once so the
+    usage table is scanned a single time.
+    """
+    checkpoint_root(usage.sparkSession)
+    per_account = _usage_per_account_month(usage, subscriptions).checkpoint(eager=True)
     monthly_active = (
         per_account.select("usage_month", "account_id").distinct()
         .groupBy("usage_month").agg(F.count(F.lit(1)).alias("_active"))
