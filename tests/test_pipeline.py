@@ -63,3 +63,28 @@ def test_clean_stage_writes_the_audit(spark, small_dir, scratch):
     assert counts["account_churn_status"] == raw["accounts"].count()
     nulls = read_table(spark, os.path.join(out, "audit", "null_counts"))
     assert nulls.count() == sum(len(df.columns) for df in raw.values())
+
+
+def test_schema_check_reports_and_stops_on_a_mistyped_column(spark, small_dir, scratch):
+    import pytest
+
+    from churnlens.operators import quality
+    from churnlens.sources.schemas import RAW_TABLES
+
+    stored = {n: spark.read.parquet(os.path.join(small_dir, f"{n}.parquet")) for n in RAW_TABLES}
+    report = quality.validate_raw_schema(spark, stored).collect()
+    assert len(report) == 50 and all(r["present"] and r["type_ok"] for r in report)
+    stored["accounts"] = stored["accounts"].withColumn("seats", F.col("seats").cast("string")).drop("churn_flag")
+    rows = {(r["table_name"], r["column_name"]): r for r in quality.validate_raw_schema(spark, stored).collect()}
+    assert rows[("accounts", "seats")]["present"] and not rows[("accounts", "seats")]["type_ok"]
+    assert not rows[("accounts", "churn_flag")]["present"] and rows[("accounts", "churn_flag")]["null_count"] is None
+    with pytest.raises(quality.RawSchemaError):
+        quality.assert_raw_schema(stored)
+    # A folder whose accounts table lacks a column never gets any output.
+    bad = os.path.join(scratch, "bad_raw")
+    for name in RAW_TABLES:
+        stored[name].write.mode("overwrite").parquet(os.path.join(bad, f"{name}.parquet"))
+    out = os.path.join(scratch, "never_written")
+    with pytest.raises(quality.RawSchemaError):
+        stages.monthly_refresh_run(spark, bad, out)
+    assert not stages.table_exists(spark, os.path.join(out, "master_accounts"))
