@@ -19,7 +19,8 @@ from churnlens.operators.rollups import subscription_rollup, ticket_rollup, usag
 from churnlens.plans import stages
 from churnlens.sources.schemas import RAW_TABLES
 from churnlens.sources.tables import read_raw_table, read_raw_tables
-from churnlens.sources.workspace import checkpoint_root, scratch_path
+from churnlens.sources.sinks import write_table
+from churnlens.sources.workspace import scratch_path
 from churnlens.streaming import jobs as streaming_jobs
 from churnlens.streaming import kpis as streaming_kpis
 
@@ -79,15 +80,17 @@ def _clean(spark: SparkSession, folder: str) -> CleanTables:
 
 
 def _master(spark: SparkSession, folder: str) -> DataFrame:
-    """The account master of the folder's current files, built once and checkpointed.
+    """The account master of the folder's current files, built once and written as Parquet.
 
-    The checkpoint lives in the session's shared checkpoint folder, so it
-    survives lost executors and cuts the lineage for every report that reads it.
+    The table lives under the session's shared checkpoint folder, so it
+    survives lost executors, cuts the lineage for every report that reads it,
+    and lets each report read only the columns it needs.
     """
     snap = _snapshot(spark, folder)
     if "master" not in snap:
-        checkpoint_root(spark)
-        snap["master"] = build_master(_clean(spark, folder)).checkpoint(eager=True)
+        path = scratch_path(spark, "account-master-snapshot")
+        write_table(build_master(_clean(spark, folder)), path)
+        snap["master"] = spark.read.parquet(path)
     return snap["master"]
 
 
