@@ -625,3 +625,70 @@ SELECT strftime(g.cohort, '%Y-%m') AS signup_month, CAST(g.age AS INTEGER) AS mo
        {rnd(f"{div('coalesce(a.active_accounts, 0)', 'g.cohort_accounts')} * {_d(100)}", 2)} AS retention_pct
 FROM grid g LEFT JOIN active a ON g.cohort = a.cohort AND g.age = a.age
 ORDER BY signup_month, months_since_signup"""
+
+_AS_OF_MONTH = f"CAST(date_trunc('month', {AS_OF}) AS DATE)"
+
+
+def _money(x: str) -> str:
+    return rnd(f"{_d(x)} / {_d('1000000')}", 2)
+
+
+MRR_MOVEMENTS_MONTHLY_SQL = f"""{_CLEAN},
+spans AS (
+  SELECT account_id, CAST(round_even({_d('mrr_amount')} * {_d('1000000')}, 0) AS DECIMAL(38,0)) AS mrr,
+         date_trunc('month', start_date) AS m0, date_trunc('month', coalesce(end_date, {AS_OF})) AS m1
+  FROM c_subscriptions WHERE account_id IS NOT NULL AND start_date IS NOT NULL AND mrr_amount IS NOT NULL
+),
+monthly AS (
+  SELECT account_id, month, sum(mrr) AS mrr FROM (
+    SELECT account_id, mrr, CAST(unnest(generate_series(m0, greatest(m0, m1), INTERVAL 1 MONTH)) AS DATE) AS month
+    FROM spans)
+  WHERE month <= {_AS_OF_MONTH} GROUP BY account_id, month
+),
+flagged AS (
+  SELECT *, lag(month) OVER w AS prev_month, lag(mrr) OVER w AS prev_mrr, lead(month) OVER w AS next_month
+  FROM monthly WINDOW w AS (PARTITION BY account_id ORDER BY month)
+),
+moves AS (
+  SELECT month,
+         CASE WHEN prev_month IS NULL THEN mrr ELSE 0 END AS new,
+         CASE WHEN prev_month IS NOT NULL AND prev_month <> CAST(month - INTERVAL 1 MONTH AS DATE) THEN mrr ELSE 0 END
+           AS reactivation,
+         CASE WHEN prev_month = CAST(month - INTERVAL 1 MONTH AS DATE) AND mrr > prev_mrr THEN mrr - prev_mrr ELSE 0 END
+           AS expansion,
+         CASE WHEN prev_month = CAST(month - INTERVAL 1 MONTH AS DATE) AND mrr < prev_mrr THEN prev_mrr - mrr ELSE 0 END
+           AS contraction,
+         CAST(0 AS DECIMAL(38,0)) AS churned, mrr AS ending, 1 AS active,
+         CASE WHEN prev_month IS NULL THEN 1 ELSE 0 END AS new_accounts, 0 AS churned_accounts
+  FROM flagged
+  UNION ALL
+  SELECT CAST(month + INTERVAL 1 MONTH AS DATE), 0, 0, 0, 0, mrr, 0, 0, 0, 1
+  FROM flagged
+  WHERE (next_month IS NULL OR next_month <> CAST(month + INTERVAL 1 MONTH AS DATE))
+    AND CAST(month + INTERVAL 1 MONTH AS DATE) <= {_AS_OF_MONTH}
+),
+totals AS (
+  SELECT month, sum(new) AS new, sum(reactivation) AS reactivation, sum(expansion) AS expansion,
+         sum(contraction) AS contraction, sum(churned) AS churned, sum(ending) AS ending,
+         CAST(sum(active) AS BIGINT) AS active_accounts, CAST(sum(new_accounts) AS BIGINT) AS new_accounts,
+         CAST(sum(churned_accounts) AS BIGINT) AS churned_accounts
+  FROM moves GROUP BY month
+),
+grid AS (
+  SELECT CAST(unnest(generate_series(min(month), {_AS_OF_MONTH}, INTERVAL 1 MONTH)) AS DATE) AS month FROM monthly
+  HAVING min(month) IS NOT NULL
+),
+filled AS (
+  SELECT g.month, coalesce(t.new, 0) AS new, coalesce(t.reactivation, 0) AS reactivation,
+         coalesce(t.expansion, 0) AS expansion, coalesce(t.contraction, 0) AS contraction,
+         coalesce(t.churned, 0) AS churned, coalesce(t.ending, 0) AS ending,
+         coalesce(t.active_accounts, 0) AS active_accounts, coalesce(t.new_accounts, 0) AS new_accounts,
+         coalesce(t.churned_accounts, 0) AS churned_accounts
+  FROM grid g LEFT JOIN totals t ON g.month = t.month
+)
+SELECT strftime(month, '%Y-%m') AS month,
+       {_money('ending - new - reactivation - expansion + contraction + churned')} AS starting_mrr,
+       {_money('new')} AS new_mrr, {_money('reactivation')} AS reactivation_mrr, {_money('expansion')} AS expansion_mrr,
+       {_money('contraction')} AS contraction_mrr, {_money('churned')} AS churned_mrr, {_money('ending')} AS ending_mrr,
+       active_accounts, new_accounts, churned_accounts
+FROM filled ORDER BY month"""

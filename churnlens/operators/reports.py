@@ -8,7 +8,7 @@ counts every master row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions import (
@@ -20,6 +20,7 @@ from churnlens.functions import (
     tenure_group_ordinal,
     trim_text,
 )
+from churnlens.functions.columns import exact_sum_of_scaled, scaled
 
 def _churned() -> Column:
     return F.col("is_churned")
@@ -317,3 +318,101 @@ def cohort_age_retention(accounts: DataFrame, subscriptions: DataFrame, as_of: s
         )
         .orderBy("signup_month", "months_since_signup")
     )
+
+
+def mrr_movements_monthly(subscriptions: DataFrame, as_of: str) -> DataFrame:
+    """Monthly MRR bridge: starting MRR, new, reactivated, expanded, contracted and churned MRR, ending MRR.
+
+    An account's MRR in a month is the sum of ``mrr_amount`` over its
+    subscriptions covering that month (start month to end month, or to the
+    ``as_of`` month while active; a span ending before it starts covers its
+    start month). Against the account's previous month: MRR in its first
+    covered month is new; after a gap it is reactivated; otherwise a rise is
+    expansion and a fall contraction. MRR of a covered month not followed by
+    a covered next month is churned in that next month. Starting MRR follows
+    from ending MRR and the movements. Sums are exact (integers in millionths)
+    and every month from the first covered one to ``as_of`` is listed.
+
+    Subscriptions expand to at most their length in months and are summed per
+    (account, month) before the windows, which are partitioned by account and
+    hold one row per covered month.
+    """
+    as_of_month = F.trunc(F.lit(as_of).cast("date"), "month")
+    spans = subscriptions.where(
+        F.col("account_id").isNotNull() & F.col("start_date").isNotNull() & F.col("mrr_amount").isNotNull()
+    ).select(
+        "account_id",
+        scaled("mrr_amount").alias("mrr"),
+        F.trunc("start_date", "month").alias("m0"),
+        F.trunc(F.coalesce(F.col("end_date"), F.lit(as_of).cast("date")), "month").alias("m1"),
+    )
+    monthly = (
+        spans.select("account_id", "mrr", F.explode(F.sequence(
+            F.col("m0"), F.greatest(F.col("m0"), F.col("m1")), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+        .where(F.col("month") <= as_of_month)
+        .groupBy("account_id", "month").agg(F.sum("mrr").alias("mrr"))
+    )
+    by_account = Window.partitionBy("account_id").orderBy("month")
+    zero = F.lit(0).cast("decimal(38,0)")
+    flagged = monthly.select(
+        "account_id", "month", "mrr",
+        F.lag("month").over(by_account).alias("prev_month"),
+        F.lag("mrr").over(by_account).alias("prev_mrr"),
+        F.lead("month").over(by_account).alias("next_month"),
+    )
+    contiguous = F.col("prev_month") == F.add_months(F.col("month"), -1)
+    change = F.col("mrr") - F.col("prev_mrr")
+    movements = flagged.select(
+        "month",
+        F.when(F.col("prev_month").isNull(), F.col("mrr")).otherwise(zero).alias("new"),
+        F.when(F.col("prev_month").isNotNull() & ~contiguous, F.col("mrr")).otherwise(zero).alias("reactivation"),
+        F.when(contiguous & (change > 0), change).otherwise(zero).alias("expansion"),
+        F.when(contiguous & (change < 0), -change).otherwise(zero).alias("contraction"),
+        zero.alias("churned"),
+        F.col("mrr").alias("ending"),
+        F.lit(1).alias("active"),
+        F.col("prev_month").isNull().cast("int").alias("new_accounts"),
+        F.lit(0).alias("churned_accounts"),
+    )
+    gone_month = F.add_months(F.col("month"), 1)
+    churn = flagged.where(
+        (F.col("next_month").isNull() | (F.col("next_month") != gone_month)) & (gone_month <= as_of_month)
+    ).select(
+        gone_month.alias("month"), zero.alias("new"), zero.alias("reactivation"), zero.alias("expansion"),
+        zero.alias("contraction"), F.col("mrr").alias("churned"), zero.alias("ending"), F.lit(0).alias("active"),
+        F.lit(0).alias("new_accounts"), F.lit(1).alias("churned_accounts"),
+    )
+    totals = movements.unionByName(churn).groupBy("month").agg(
+        *[F.sum(c).alias(c) for c in ("new", "reactivation", "expansion", "contraction", "churned", "ending")],
+        F.sum("active").cast("long").alias("active_accounts"),
+        F.sum("new_accounts").cast("long").alias("new_accounts"),
+        F.sum("churned_accounts").cast("long").alias("churned_accounts"),
+    )
+    first = monthly.agg(F.min("month").alias("first"))
+    grid = first.where(F.col("first").isNotNull()).select(
+        F.explode(F.sequence(F.col("first"), as_of_month, F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+    filled = grid.join(totals, "month", "left").select(
+        "month",
+        *[F.coalesce(F.col(c), zero).alias(c) for c in ("new", "reactivation", "expansion", "contraction",
+                                                         "churned", "ending")],
+        *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c)
+          for c in ("active_accounts", "new_accounts", "churned_accounts")],
+    )
+    starting = (F.col("ending") - F.col("new") - F.col("reactivation") - F.col("expansion")
+                + F.col("contraction") + F.col("churned"))
+
+    def money(c):
+        return rnd(exact_sum_of_scaled(c), 2)
+
+    return filled.select(
+        F.date_format("month", "yyyy-MM").alias("month"),
+        money(starting).alias("starting_mrr"),
+        money(F.col("new")).alias("new_mrr"),
+        money(F.col("reactivation")).alias("reactivation_mrr"),
+        money(F.col("expansion")).alias("expansion_mrr"),
+        money(F.col("contraction")).alias("contraction_mrr"),
+        money(F.col("churned")).alias("churned_mrr"),
+        money(F.col("ending")).alias("ending_mrr"),
+        "active_accounts", "new_accounts", "churned_accounts",
+    ).orderBy("month")

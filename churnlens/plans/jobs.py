@@ -422,3 +422,7 @@ def support_workload_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def cohort_age_retention(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cohort_age_retention(clean_accounts(spark, folder), clean_subscriptions(spark, folder), AS_OF_DEFAULT)
+
+
+def mrr_movements_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.mrr_movements_monthly(clean_subscriptions(spark, folder), AS_OF_DEFAULT)

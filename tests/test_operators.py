@@ -175,3 +175,77 @@ def test_cohort_age_retention_against_brute_force(spark):
             active = sum(1 for a in members if m in covered[a])
             expected[(c, age)] = (len(members), active, round(active / len(members) * 100, 2))
     assert got == expected
+
+
+def _months(first, last):
+    y, m = map(int, first.split("-"))
+    out = []
+    while f"{y:04d}-{m:02d}" <= last:
+        out.append(f"{y:04d}-{m:02d}")
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return out
+
+
+def test_mrr_movements_against_brute_force(spark):
+    from churnlens.operators.cleaning import clean_subscriptions
+
+    subs = [
+        sub(1, 1, start_date="2025-07-10", end_date="2025-08-20", mrr_amount=100.0),   # new, then churn in Sep
+        sub(2, 1, start_date="2025-08-01", end_date="2025-08-31", mrr_amount=50.25),   # expansion in Aug
+        sub(3, 1, start_date="2025-11-02", end_date=None, mrr_amount=80.0),            # reactivation in Nov
+        sub(4, 2, start_date="2025-09-05", end_date="2025-10-30", mrr_amount=200.0),   # new in Sep
+        sub(5, 2, start_date="2025-10-01", end_date="2025-12-31", mrr_amount=150.0),   # Oct up, Nov down
+        sub(6, 3, start_date="2025-12-15", end_date="2025-12-01", mrr_amount=10.0),    # negative span: Dec only
+        sub(7, None, start_date="2025-08-01", mrr_amount=999.0),                       # no account: ignored
+    ]
+    got = {r["month"]: r for r in reports.mrr_movements_monthly(
+        clean_subscriptions(table(spark, "subscriptions", subs)), "2025-12-31").collect()}
+    # Brute force over the covered months of each account.
+    mrr = {}
+    for s in subs:
+        if s["account_id"] is None:
+            continue
+        start = s["start_date"][:7]
+        end = (s["end_date"] or "2025-12-31")[:7]
+        for month in _months(start, max(start, end)):
+            if month <= "2025-12":
+                key = (s["account_id"], month)
+                mrr[key] = mrr.get(key, 0.0) + s["mrr_amount"]
+    months = _months("2025-07", "2025-12")
+    assert list(got) == months
+    for i, month in enumerate(months):
+        prev = months[i - 1] if i else None
+        new = react = exp = con = churned = ending = 0.0
+        for acc in {a for a, _ in mrr}:
+            cur, before = mrr.get((acc, month)), mrr.get((acc, prev))
+            earlier = any(mrr.get((acc, m)) is not None for m in months[:i])
+            if cur is not None:
+                ending += cur
+                if before is not None:
+                    exp += max(cur - before, 0.0)
+                    con += max(before - cur, 0.0)
+                elif earlier:
+                    react += cur
+                else:
+                    new += cur
+            elif before is not None:
+                churned += before
+        row = got[month]
+        assert (row["new_mrr"], row["reactivation_mrr"], row["expansion_mrr"], row["contraction_mrr"],
+                row["churned_mrr"], row["ending_mrr"]) == pytest.approx((new, react, exp, con, churned, ending)), month
+        assert row["starting_mrr"] == pytest.approx(
+            sum(v for (a, m), v in mrr.items() if m == prev) if prev else 0.0), month
+
+
+def test_mrr_bridge_holds_on_real_tables(spark, small_dir):
+    from churnlens.operators.cleaning import clean_subscriptions
+    from churnlens.sources.tables import read_raw_table
+
+    rows = reports.mrr_movements_monthly(
+        clean_subscriptions(read_raw_table(spark, small_dir, "subscriptions")), "2025-12-31").collect()
+    for before, after in zip(rows, rows[1:]):
+        assert after["starting_mrr"] == pytest.approx(before["ending_mrr"], abs=0.011)
+    for r in rows:
+        bridge = (r["starting_mrr"] + r["new_mrr"] + r["reactivation_mrr"] + r["expansion_mrr"]
+                  - r["contraction_mrr"] - r["churned_mrr"])
+        assert bridge == pytest.approx(r["ending_mrr"], abs=0.05)

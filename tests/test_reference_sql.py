@@ -58,6 +58,7 @@ PAIRS = {
     "join_fanout": (jobs.join_fanout, R.JOIN_FANOUT_SQL),
     "null_counts": (jobs.null_counts, R.NULL_COUNTS_SQL),
     "cohort_age_retention": (jobs.cohort_age_retention, R.COHORT_AGE_RETENTION_SQL),
+    "mrr_movements_monthly": (jobs.mrr_movements_monthly, R.MRR_MOVEMENTS_MONTHLY_SQL),
 }
 
 
