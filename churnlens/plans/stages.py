@@ -19,6 +19,7 @@ back from the written tables, which also cuts the lineage between stages.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 import json
 import os
 from dataclasses import dataclass
@@ -70,6 +71,23 @@ def _path(out: str, *parts: str) -> str:
     return os.path.join(out, *parts)
 
 
+# Independent tables of one stage are written by concurrent Spark jobs.
+WRITE_CONCURRENCY = 4
+
+
+def write_tables(outputs: list[tuple[DataFrame, str, bool]], concurrency: int = WRITE_CONCURRENCY) -> None:
+    """Write independent (frame, path, single_file) outputs as concurrent jobs.
+
+    Spark schedules jobs submitted from several threads side by side, so one
+    table's slow tasks do not leave the rest of the cluster idle. The call
+    returns when every write has finished and raises the first failure.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        futures = [pool.submit(write_table, df, path, single_file=single) for df, path, single in outputs]
+        for future in futures:
+            future.result()
+
+
 def _counts(spark: SparkSession, label: str, paths: list[tuple[str, str]]) -> DataFrame:
     """(label, row_count) rows counted from the written tables."""
     frames = [
@@ -125,14 +143,17 @@ def clean_stage(spark: SparkSession, raw: RawTables, out: str, as_of: str = AS_O
     is written under ``audit/`` and never stops the run; ``audit=False`` skips
     it when only the cleaned tables are wanted.
     """
+    outputs = []
     if audit:
         raw_dict = raw.as_dict()
-        write_table(quality.null_counts(raw_dict), _path(out, AUDIT_DIR, "null_counts"), single_file=True)
-        write_table(quality.duplicate_rows(raw_dict), _path(out, AUDIT_DIR, "duplicate_rows"), single_file=True)
-        write_table(quality.duplicate_keys(raw_dict), _path(out, AUDIT_DIR, "duplicate_keys"), single_file=True)
+        outputs += [
+            (quality.null_counts(raw_dict), _path(out, AUDIT_DIR, "null_counts"), True),
+            (quality.duplicate_rows(raw_dict), _path(out, AUDIT_DIR, "duplicate_rows"), True),
+            (quality.duplicate_keys(raw_dict), _path(out, AUDIT_DIR, "duplicate_keys"), True),
+        ]
     cleaned = clean_tables(raw, as_of).as_dict()
-    for name in CLEAN_OUTPUTS:
-        write_table(cleaned[name], _path(out, CLEAN_DIR, name))
+    outputs += [(cleaned[name], _path(out, CLEAN_DIR, name), False) for name in CLEAN_OUTPUTS]
+    write_tables(outputs)
     return _counts(spark, "table_name", [(n, _path(out, CLEAN_DIR, n)) for n in CLEAN_OUTPUTS])
 
 
@@ -157,8 +178,7 @@ def churn_metrics_stage(spark: SparkSession, out: str, raw_events: DataFrame) ->
         "engagement_comparison": engagement_comparison(master),
         "churn_reason_summary": churn_reason_summary(raw_events),
     }
-    for name, df in reports.items():
-        write_table(df, _path(out, name), single_file=True)
+    write_tables([(df, _path(out, name), True) for name, df in reports.items()])
     return _counts(spark, "report", [(n, _path(out, n)) for n in reports])
 
 
@@ -170,8 +190,7 @@ def cohort_stage(spark: SparkSession, out: str) -> DataFrame:
         "cohort_by_quarter": cohort_by_quarter(master),
         "churn_heatmap": churn_heatmap(master),
     }
-    for name, df in reports.items():
-        write_table(df, _path(out, name), single_file=True)
+    write_tables([(df, _path(out, name), True) for name, df in reports.items()])
     return _counts(spark, "report", [(n, _path(out, n)) for n in reports])
 
 
