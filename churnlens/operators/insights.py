@@ -196,6 +196,8 @@ def support_latency_by_seats_plan(tickets: DataFrame, accounts: DataFrame) -> Da
         .agg(
             F.count(F.lit(1)).alias("tickets"),
             rnd(safe_div(F.sum(frt), F.count(frt)), 2).alias("avg_first_response_mins"),
+            # Exact median: its buffer holds one count per distinct response time in the group,
+            # which stays small however many tickets share a group.
             F.median(frt.cast("double")).alias("median_first_response_mins"),
             rnd(F.try_divide(exact_sum("resolution_time_hours"), F.count("resolution_time_hours").cast("double")), 2)
             .alias("avg_resolution_hours"),

@@ -168,6 +168,7 @@ def preview_rows(tables: dict[str, DataFrame], keys: dict[str, str], n: int = 3)
     frames = []
     for name, df in tables.items():
         key = keys[name]
+        # A distributed top-n; the numbering window below sees only those n rows.
         top = df.orderBy(F.asc_nulls_last(key)).limit(n)
         frames.append(top.select(
             F.lit(name).alias("table_name"),
