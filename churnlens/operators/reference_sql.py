@@ -633,7 +633,7 @@ def _money(x: str) -> str:
     return rnd(f"{_d(x)} / {_d('1000000')}", 2)
 
 
-MRR_MOVEMENTS_MONTHLY_SQL = f"""{_CLEAN},
+MONTHLY_ACCOUNT_MRR_CTES = f"""
 spans AS (
   SELECT account_id, CAST(round_even({_d('mrr_amount')} * {_d('1000000')}, 0) AS DECIMAL(38,0)) AS mrr,
          date_trunc('month', start_date) AS m0, date_trunc('month', coalesce(end_date, {AS_OF})) AS m1
@@ -644,7 +644,9 @@ monthly AS (
     SELECT account_id, mrr, CAST(unnest(generate_series(m0, greatest(m0, m1), INTERVAL 1 MONTH)) AS DATE) AS month
     FROM spans)
   WHERE month <= {_AS_OF_MONTH} GROUP BY account_id, month
-),
+)"""
+
+MRR_MOVEMENTS_MONTHLY_SQL = f"""{_CLEAN},{MONTHLY_ACCOUNT_MRR_CTES},
 flagged AS (
   SELECT *, lag(month) OVER w AS prev_month, lag(mrr) OVER w AS prev_mrr, lead(month) OVER w AS next_month
   FROM monthly WINDOW w AS (PARTITION BY account_id ORDER BY month)
@@ -692,3 +694,31 @@ SELECT strftime(month, '%Y-%m') AS month,
        {_money('contraction')} AS contraction_mrr, {_money('churned')} AS churned_mrr, {_money('ending')} AS ending_mrr,
        active_accounts, new_accounts, churned_accounts
 FROM filled ORDER BY month"""
+
+
+def _age(month: str, cohort: str) -> str:
+    return f"((year({month}) * 12 + month({month})) - (year({cohort}) * 12 + month({cohort})))"
+
+
+NET_REVENUE_RETENTION_BY_COHORT_SQL = f"""{_CLEAN},{MONTHLY_ACCOUNT_MRR_CTES},
+firsts AS (
+  SELECT *, first_value(month) OVER w AS cohort, first_value(mrr) OVER w AS base
+  FROM monthly WINDOW w AS (PARTITION BY account_id ORDER BY month)
+),
+aged AS (
+  SELECT cohort, {_age('month', 'cohort')} AS age, sum(mrr) AS mrr, sum(least(mrr, base)) AS capped
+  FROM firsts GROUP BY 1, 2
+),
+sizes AS (SELECT cohort, count(*) AS accounts, sum(base) AS starting FROM firsts WHERE month = cohort GROUP BY cohort),
+grid AS (
+  SELECT cohort, accounts, starting, unnest(range(0, {_age(AS_OF, 'cohort')} + 1)) AS age FROM sizes
+),
+j AS (
+  SELECT g.cohort, g.age, g.accounts, {_d('g.starting')} / {_d('1000000')} AS s,
+         {_d('coalesce(a.mrr, 0)')} / {_d('1000000')} AS m, {_d('coalesce(a.capped, 0)')} / {_d('1000000')} AS c
+  FROM grid g LEFT JOIN aged a ON g.cohort = a.cohort AND g.age = a.age
+)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, CAST(age AS INTEGER) AS months_since_start,
+       CAST(accounts AS BIGINT) AS accounts, {rnd('s', 2)} AS starting_mrr, {rnd('m', 2)} AS mrr,
+       {rnd(f"{div('m', 's')} * {_d(100)}", 2)} AS nrr_pct, {rnd(f"{div('c', 's')} * {_d(100)}", 2)} AS grr_pct
+FROM j ORDER BY cohort_month, months_since_start"""

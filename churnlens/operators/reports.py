@@ -320,6 +320,31 @@ def cohort_age_retention(accounts: DataFrame, subscriptions: DataFrame, as_of: s
     )
 
 
+def monthly_account_mrr(subscriptions: DataFrame, as_of: str) -> DataFrame:
+    """(account_id, month, mrr) for every month an account has a subscription, MRR in millionths.
+
+    A subscription covers every calendar month from its start month to the
+    month of its end date (or of ``as_of`` while active); a span ending before
+    it starts covers its start month. Subscriptions expand to at most their
+    length in months and are summed exactly per (account, month).
+    """
+    as_of_month = F.trunc(F.lit(as_of).cast("date"), "month")
+    spans = subscriptions.where(
+        F.col("account_id").isNotNull() & F.col("start_date").isNotNull() & F.col("mrr_amount").isNotNull()
+    ).select(
+        "account_id",
+        scaled("mrr_amount").alias("mrr"),
+        F.trunc("start_date", "month").alias("m0"),
+        F.trunc(F.coalesce(F.col("end_date"), F.lit(as_of).cast("date")), "month").alias("m1"),
+    )
+    return (
+        spans.select("account_id", "mrr", F.explode(F.sequence(
+            F.col("m0"), F.greatest(F.col("m0"), F.col("m1")), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+        .where(F.col("month") <= as_of_month)
+        .groupBy("account_id", "month").agg(F.sum("mrr").alias("mrr"))
+    )
+
+
 def mrr_movements_monthly(subscriptions: DataFrame, as_of: str) -> DataFrame:
     """Monthly MRR bridge: starting MRR, new, reactivated, expanded, contracted and churned MRR, ending MRR.
 
@@ -338,20 +363,7 @@ def mrr_movements_monthly(subscriptions: DataFrame, as_of: str) -> DataFrame:
     hold one row per covered month.
     """
     as_of_month = F.trunc(F.lit(as_of).cast("date"), "month")
-    spans = subscriptions.where(
-        F.col("account_id").isNotNull() & F.col("start_date").isNotNull() & F.col("mrr_amount").isNotNull()
-    ).select(
-        "account_id",
-        scaled("mrr_amount").alias("mrr"),
-        F.trunc("start_date", "month").alias("m0"),
-        F.trunc(F.coalesce(F.col("end_date"), F.lit(as_of).cast("date")), "month").alias("m1"),
-    )
-    monthly = (
-        spans.select("account_id", "mrr", F.explode(F.sequence(
-            F.col("m0"), F.greatest(F.col("m0"), F.col("m1")), F.expr("INTERVAL 1 MONTH"))).alias("month"))
-        .where(F.col("month") <= as_of_month)
-        .groupBy("account_id", "month").agg(F.sum("mrr").alias("mrr"))
-    )
+    monthly = monthly_account_mrr(subscriptions, as_of)
     by_account = Window.partitionBy("account_id").orderBy("month")
     zero = F.lit(0).cast("decimal(38,0)")
     flagged = monthly.select(
@@ -416,3 +428,50 @@ def mrr_movements_monthly(subscriptions: DataFrame, as_of: str) -> DataFrame:
         money(F.col("ending")).alias("ending_mrr"),
         "active_accounts", "new_accounts", "churned_accounts",
     ).orderBy("month")
+
+
+def net_revenue_retention_by_cohort(subscriptions: DataFrame, as_of: str) -> DataFrame:
+    """Net and gross MRR retention of each first-revenue-month cohort by months since that month.
+
+    An account's cohort is its first month with a subscription and its
+    starting MRR is its MRR in that month. At age ``k`` the cohort's MRR is
+    its accounts' MRR ``k`` months later (0 for an account with no
+    subscription then); net retention divides it by the cohort's starting MRR,
+    and gross retention first caps each account at its own starting MRR, so
+    expansion cannot offset churn. Every age up to the ``as_of`` month is
+    listed; a cohort whose starting MRR is 0 has null percentages.
+    """
+    as_of_month = F.trunc(F.lit(as_of).cast("date"), "month")
+    monthly = monthly_account_mrr(subscriptions, as_of)
+    by_account = Window.partitionBy("account_id").orderBy("month")
+    first = monthly.select(
+        "account_id", "month", "mrr",
+        F.first("month").over(by_account).alias("cohort"),
+        F.first("mrr").over(by_account).alias("base"),
+    )
+    aged = first.select(
+        "cohort", (_month_index(F.col("month")) - _month_index(F.col("cohort"))).alias("age"),
+        "mrr", F.least(F.col("mrr"), F.col("base")).alias("capped"),
+    ).groupBy("cohort", "age").agg(F.sum("mrr").alias("mrr"), F.sum("capped").alias("capped"))
+    sizes = first.where(F.col("month") == F.col("cohort")).groupBy("cohort").agg(
+        F.count(F.lit(1)).alias("accounts"), F.sum("base").alias("starting")
+    )
+    grid = sizes.select(
+        "cohort", "accounts", "starting",
+        F.explode(F.sequence(F.lit(0), _month_index(as_of_month) - _month_index(F.col("cohort")))).alias("age"),
+    )
+    zero = F.lit(0).cast("decimal(38,0)")
+    joined = grid.join(aged, ["cohort", "age"], "left").select(
+        "cohort", "age", "accounts", "starting",
+        F.coalesce(F.col("mrr"), zero).alias("mrr"), F.coalesce(F.col("capped"), zero).alias("capped"),
+    )
+    starting, current, capped = (exact_sum_of_scaled(c) for c in ("starting", "mrr", "capped"))
+    return joined.select(
+        F.date_format("cohort", "yyyy-MM").alias("cohort_month"),
+        F.col("age").cast("int").alias("months_since_start"),
+        F.col("accounts").cast("long").alias("accounts"),
+        rnd(starting, 2).alias("starting_mrr"),
+        rnd(current, 2).alias("mrr"),
+        rnd(safe_div(current, starting) * F.lit(100.0), 2).alias("nrr_pct"),
+        rnd(safe_div(capped, starting) * F.lit(100.0), 2).alias("grr_pct"),
+    ).orderBy("cohort_month", "months_since_start")

@@ -426,3 +426,7 @@ def cohort_age_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def mrr_movements_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return reports.mrr_movements_monthly(clean_subscriptions(spark, folder), AS_OF_DEFAULT)
+
+
+def net_revenue_retention_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.net_revenue_retention_by_cohort(clean_subscriptions(spark, folder), AS_OF_DEFAULT)

@@ -249,3 +249,35 @@ def test_mrr_bridge_holds_on_real_tables(spark, small_dir):
         bridge = (r["starting_mrr"] + r["new_mrr"] + r["reactivation_mrr"] + r["expansion_mrr"]
                   - r["contraction_mrr"] - r["churned_mrr"])
         assert bridge == pytest.approx(r["ending_mrr"], abs=0.05)
+
+
+def test_net_revenue_retention_against_brute_force(spark):
+    from churnlens.operators.cleaning import clean_subscriptions
+
+    subs = [
+        sub(1, 1, start_date="2025-09-03", end_date="2025-11-10", mrr_amount=100.0),  # cohort Sep, base 100
+        sub(2, 1, start_date="2025-10-01", end_date="2025-10-31", mrr_amount=40.0),   # expansion in Oct
+        sub(3, 2, start_date="2025-09-20", end_date="2025-09-25", mrr_amount=60.0),   # cohort Sep, churns in Oct
+        sub(4, 2, start_date="2025-12-01", end_date=None, mrr_amount=30.0),           # comes back in Dec
+        sub(5, 3, start_date="2025-11-11", end_date=None, mrr_amount=0.0),            # cohort Nov, zero base
+    ]
+    got = {(r["cohort_month"], r["months_since_start"]): r for r in reports.net_revenue_retention_by_cohort(
+        clean_subscriptions(table(spark, "subscriptions", subs)), "2025-12-31").collect()}
+    mrr = {(1, "2025-09"): 100.0, (1, "2025-10"): 140.0, (1, "2025-11"): 100.0, (2, "2025-09"): 60.0,
+           (2, "2025-12"): 30.0, (3, "2025-11"): 0.0, (3, "2025-12"): 0.0}
+    cohorts = {1: "2025-09", 2: "2025-09", 3: "2025-11"}
+    months = ["2025-09", "2025-10", "2025-11", "2025-12"]
+    assert set(got) == {("2025-09", k) for k in range(4)} | {("2025-11", k) for k in range(2)}
+    for (cohort, age), row in got.items():
+        members = [a for a, c in cohorts.items() if c == cohort]
+        month = months[months.index(cohort) + age]
+        base = {a: mrr[(a, cohort)] for a in members}
+        now = {a: mrr.get((a, month), 0.0) for a in members}
+        start = sum(base.values())
+        assert row["accounts"] == len(members) and row["starting_mrr"] == start
+        assert row["mrr"] == sum(now.values())
+        if start:
+            assert row["nrr_pct"] == round(sum(now.values()) / start * 100, 2)
+            assert row["grr_pct"] == round(sum(min(now[a], base[a]) for a in members) / start * 100, 2)
+        else:
+            assert row["nrr_pct"] is None and row["grr_pct"] is None

@@ -59,6 +59,7 @@ PAIRS = {
     "null_counts": (jobs.null_counts, R.NULL_COUNTS_SQL),
     "cohort_age_retention": (jobs.cohort_age_retention, R.COHORT_AGE_RETENTION_SQL),
     "mrr_movements_monthly": (jobs.mrr_movements_monthly, R.MRR_MOVEMENTS_MONTHLY_SQL),
+    "net_revenue_retention_by_cohort": (jobs.net_revenue_retention_by_cohort, R.NET_REVENUE_RETENTION_BY_COHORT_SQL),
 }
 
 
