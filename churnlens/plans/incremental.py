@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnlens import AS_OF_DEFAULT
 from churnlens.operators.cleaning import clean_tables
