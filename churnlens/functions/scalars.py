@@ -1,0 +1,17 @@
+"""Attach whole-table figures (one-row aggregates) to every row of a table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of the one-row aggregate ``one_row`` to every row of ``df``.
+
+    ``one_row`` must be a global aggregate (exactly one row by construction).
+    It is broadcast and matched on a constant key, so the plan is a broadcast
+    hash join: no pairing of rows and no shuffle of ``df``.
+    """
+    key = "_scalar_key"
+    return df.withColumn(key, F.lit(0)).join(F.broadcast(one_row.withColumn(key, F.lit(0))), key).drop(key)

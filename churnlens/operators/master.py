@@ -21,6 +21,7 @@ from churnlens.functions import (
     safe_div,
     tenure_group,
 )
+from churnlens.functions.scalars import with_scalars
 from churnlens.operators.cleaning import CleanTables, account_churn_status
 from churnlens.operators.ranking import global_row_number
 from churnlens.operators.rollups import subscription_rollup, ticket_rollup, usage_rollup
@@ -58,7 +59,7 @@ def engagement_score(usage_rolled: DataFrame, weights: tuple[float, float] = ENG
     breadth = safe_div("unique_features_used", "_max_features") * F.lit(weights[0])
     volume = safe_div("total_usage_count", "_max_usage") * F.lit(weights[1])
     return (
-        usage_rolled.crossJoin(F.broadcast(maxima))
+        with_scalars(usage_rolled, maxima)
         .withColumn("engagement_score", rnd(breadth + volume, 2))
         .drop("_max_features", "_max_usage")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions import rnd, safe_div
+from churnlens.functions.scalars import with_scalars
 from churnlens.sources.schemas import RAW_KEYS, RAW_TABLES, declared_columns
 
 
@@ -145,7 +146,7 @@ def churn_label_reconciliation(accounts: DataFrame, events: DataFrame) -> DataFr
         F.count_if(in_log & ~known).alias("logged_unknown"),
     )
     rows = events.agg(F.count(F.lit(1)).alias("event_rows"))
-    return agg.crossJoin(rows).select(
+    return with_scalars(agg, rows).select(
         "flagged_accounts", "logged_accounts", "event_rows", "multi_event_accounts",
         "flagged_not_logged", "logged_not_flagged", "logged_unknown",
     )

@@ -14,6 +14,7 @@ def test_master_plan_has_no_python_and_no_unpartitioned_window(spark, small_dir)
     master = build_master(clean_tables(read_raw_tables(spark, small_dir)))
     plan = _plan(segment_summary(master))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert all("], [], [" not in line for line in windows)
 
