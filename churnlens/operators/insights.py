@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from churnlens.functions import exact_sum, rnd, safe_div
 from churnlens.functions.columns import exact_sum_of_scaled, scaled
-from churnlens.functions.scalars import with_scalars
 from churnlens.operators.reports import cleaned_reason, segment_summary
 from churnlens.operators.rollups import subscription_accounts
 from churnlens.sources.workspace import checkpoint_root
@@ -61,10 +60,10 @@ def reason_share(raw_events: DataFrame) -> DataFrame:
         .groupBy("reason_code")
         .agg(F.count(F.lit(1)).alias("events"))
     )
-    total = counts.agg(F.sum("events").alias("_all"))
+    total = counts.agg(F.sum("events")).scalar()
     return (
-        with_scalars(counts, total)
-        .select("reason_code", "events", rnd(safe_div("events", "_all") * F.lit(100.0), 1).alias("share_pct"))
+        counts.select("reason_code", "events",
+                      rnd(safe_div(F.col("events"), total) * F.lit(100.0), 1).alias("share_pct"))
         .orderBy(F.desc("events"), "reason_code")
     )
 

@@ -21,7 +21,6 @@ from churnlens.functions import (
     safe_div,
     tenure_group,
 )
-from churnlens.functions.scalars import with_scalars
 from churnlens.operators.cleaning import CleanTables, account_churn_status
 from churnlens.operators.ranking import global_row_number
 from churnlens.operators.rollups import subscription_rollup, ticket_rollup, usage_rollup
@@ -49,20 +48,14 @@ def engagement_score(usage_rolled: DataFrame, weights: tuple[float, float] = ENG
     """Add the 0-100 engagement score to the usage rollup: feature breadth and usage volume,
     each relative to the busiest account.
 
-    The maxima come from a one-row aggregate that is broadcast to every task.
-    A zero maximum or a null input gives a null score.
+    The maxima are scalar subqueries: computed once and used as constants by
+    every task. A zero maximum or a null input gives a null score.
     """
-    maxima = usage_rolled.agg(
-        F.max("unique_features_used").alias("_max_features"),
-        F.max("total_usage_count").alias("_max_usage"),
-    )
-    breadth = safe_div("unique_features_used", "_max_features") * F.lit(weights[0])
-    volume = safe_div("total_usage_count", "_max_usage") * F.lit(weights[1])
-    return (
-        with_scalars(usage_rolled, maxima)
-        .withColumn("engagement_score", rnd(breadth + volume, 2))
-        .drop("_max_features", "_max_usage")
-    )
+    max_features = usage_rolled.agg(F.max("unique_features_used")).scalar()
+    max_usage = usage_rolled.agg(F.max("total_usage_count")).scalar()
+    breadth = safe_div(F.col("unique_features_used"), max_features) * F.lit(weights[0])
+    volume = safe_div(F.col("total_usage_count"), max_usage) * F.lit(weights[1])
+    return usage_rolled.withColumn("engagement_score", rnd(breadth + volume, 2))
 
 
 def revenue_tiers(accounts: DataFrame, sub_rolled: DataFrame) -> DataFrame:

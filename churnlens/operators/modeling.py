@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions import rnd
-from churnlens.functions.scalars import with_scalars
 
 log = logging.getLogger(__name__)
 
@@ -141,11 +140,11 @@ def support_workload_forecast(tickets: DataFrame, days: int = FORECAST_DAYS,
         .groupBy(F.to_date("submitted_at").alias("day"), "priority")
         .agg(F.count_distinct("ticket_id").alias("tickets"))
     )
-    last = daily.agg(F.max("day").alias("last_day"))
+    last_day = daily.agg(F.max("day")).scalar()
     history_days = history_weeks * 7
     priorities = daily.select("priority").distinct()
     # One row per priority and history day: bounded by priorities x history_days.
-    calendar = with_scalars(priorities, last).select(
+    calendar = priorities.withColumn("last_day", last_day).select(
         "priority", "last_day",
         F.explode(F.sequence(F.date_sub("last_day", history_days - 1), F.col("last_day"))).alias("day"),
     )
@@ -159,7 +158,7 @@ def support_workload_forecast(tickets: DataFrame, days: int = FORECAST_DAYS,
     profile = history.groupBy("priority", "last_day", "dow").agg(
         F.avg("tickets").alias("mean"), F.stddev_samp("tickets").alias("sd")
     )
-    horizon = with_scalars(priorities, last).select(
+    horizon = priorities.withColumn("last_day", last_day).select(
         "priority", F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", days))).alias("day")
     ).withColumn("dow", F.dayofweek("day"))
     return (

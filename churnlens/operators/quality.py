@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions import rnd, safe_div
-from churnlens.functions.scalars import with_scalars
 from churnlens.sources.schemas import RAW_KEYS, RAW_TABLES, declared_columns
 
 
@@ -145,9 +144,9 @@ def churn_label_reconciliation(accounts: DataFrame, events: DataFrame) -> DataFr
         F.count_if(in_log & known & ~flagged).alias("logged_not_flagged"),
         F.count_if(in_log & ~known).alias("logged_unknown"),
     )
-    rows = events.agg(F.count(F.lit(1)).alias("event_rows"))
-    return with_scalars(agg, rows).select(
-        "flagged_accounts", "logged_accounts", "event_rows", "multi_event_accounts",
+    event_rows = events.agg(F.count(F.lit(1))).scalar()
+    return agg.select(
+        "flagged_accounts", "logged_accounts", event_rows.alias("event_rows"), "multi_event_accounts",
         "flagged_not_logged", "logged_not_flagged", "logged_unknown",
     )
 
