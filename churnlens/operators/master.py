@@ -24,6 +24,7 @@ from churnlens.functions import (
 from churnlens.operators.cleaning import CleanTables, account_churn_status
 from churnlens.operators.ranking import global_row_number
 from churnlens.operators.rollups import subscription_rollup, ticket_rollup, usage_rollup
+from churnlens.sources.workspace import checkpoint_root
 
 ENGAGEMENT_WEIGHTS = (50.0, 50.0)
 
@@ -48,13 +49,14 @@ def engagement_score(usage_rolled: DataFrame, weights: tuple[float, float] = ENG
     """Add the 0-100 engagement score to the usage rollup: feature breadth and usage volume,
     each relative to the busiest account.
 
-    The maxima are scalar subqueries: computed once and used as constants by
-    every task. A zero maximum or a null input gives a null score.
+    The maxima are one scalar subquery: computed once and used as constants
+    by every task. A zero maximum or a null input gives a null score.
     """
-    max_features = usage_rolled.agg(F.max("unique_features_used")).scalar()
-    max_usage = usage_rolled.agg(F.max("total_usage_count")).scalar()
-    breadth = safe_div(F.col("unique_features_used"), max_features) * F.lit(weights[0])
-    volume = safe_div(F.col("total_usage_count"), max_usage) * F.lit(weights[1])
+    maxima = usage_rolled.agg(
+        F.struct(F.max("unique_features_used").alias("features"), F.max("total_usage_count").alias("usage"))
+    ).scalar()
+    breadth = safe_div(F.col("unique_features_used"), maxima.getField("features")) * F.lit(weights[0])
+    volume = safe_div(F.col("total_usage_count"), maxima.getField("usage")) * F.lit(weights[1])
     return usage_rolled.withColumn("engagement_score", rnd(breadth + volume, 2))
 
 
@@ -106,7 +108,10 @@ def build_master(clean: CleanTables) -> DataFrame:
     """Assemble the 45-column account master from the cleaned tables."""
     status = account_churn_status(clean.accounts).withColumnRenamed("is_trial", "is_trial_x")
     subs = subscription_rollup(clean.subscriptions).withColumnRenamed("is_trial", "is_trial_y")
-    usage = engagement_score(usage_rollup(clean.feature_usage, clean.subscriptions))
+    # Usage is the largest input: roll it up once and checkpoint the account-grain
+    # result, which both the score's maxima and the join below then read.
+    checkpoint_root(status.sparkSession)
+    usage = engagement_score(usage_rollup(clean.feature_usage, clean.subscriptions).checkpoint(eager=True))
     tickets = ticket_rollup(clean.support_tickets)
     tiers = revenue_tiers(clean.accounts, subs).select("account_id", "RevenueTier")
     joined = (
