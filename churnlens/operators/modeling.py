@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions import rnd
+from churnlens.sources.workspace import checkpoint_root
 
 log = logging.getLogger(__name__)
 
@@ -135,10 +136,13 @@ def support_workload_forecast(tickets: DataFrame, days: int = FORECAST_DAYS,
     95% band) of the same weekday over the last ``history_weeks`` weeks,
     counting days without tickets as zero.
     """
+    # One row per day and priority; checkpointed because three branches below read it.
+    checkpoint_root(tickets.sparkSession)
     daily = (
         tickets.where(F.col("submitted_at").isNotNull())
         .groupBy(F.to_date("submitted_at").alias("day"), "priority")
         .agg(F.count_distinct("ticket_id").alias("tickets"))
+        .checkpoint(eager=True)
     )
     last_day = daily.agg(F.max("day")).scalar()
     history_days = history_weeks * 7

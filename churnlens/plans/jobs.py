@@ -135,7 +135,8 @@ def ticket_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def account_engagement_score(spark: SparkSession, folder: str) -> DataFrame:
-    return engagement_score(usage_rollup_job(spark, folder)).select(
+    # The score's maxima and the scored rows both read the checkpointed rollup, so usage is scanned once.
+    return engagement_score(usage_rollup_job(spark, folder).checkpoint(eager=True)).select(
         "account_id", "unique_features_used", "total_usage_count", "engagement_score"
     )
 
