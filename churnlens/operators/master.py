@@ -107,10 +107,11 @@ LABEL_COLUMNS = ["TenureGroup", "signup_month", "signup_year", "signup_quarter",
 def build_master(clean: CleanTables) -> DataFrame:
     """Assemble the 45-column account master from the cleaned tables."""
     status = account_churn_status(clean.accounts).withColumnRenamed("is_trial", "is_trial_x")
-    subs = subscription_rollup(clean.subscriptions).withColumnRenamed("is_trial", "is_trial_y")
-    # Usage is the largest input: roll it up once and checkpoint the account-grain
-    # result, which both the score's maxima and the join below then read.
+    # Rollups read by more than one branch are checkpointed at account grain, so
+    # each input table is scanned once: the subscription rollup feeds the join
+    # and the revenue rank; the usage rollup feeds the score's maxima and the join.
     checkpoint_root(status.sparkSession)
+    subs = subscription_rollup(clean.subscriptions).checkpoint(eager=True).withColumnRenamed("is_trial", "is_trial_y")
     usage = engagement_score(usage_rollup(clean.feature_usage, clean.subscriptions).checkpoint(eager=True))
     tickets = ticket_rollup(clean.support_tickets)
     tiers = revenue_tiers(clean.accounts, subs).select("account_id", "RevenueTier")
