@@ -182,27 +182,36 @@ def support_latency_by_seats_plan(tickets: DataFrame, accounts: DataFrame) -> Da
     """Ticket counts, mean and exact median first response, mean resolution and escalation rate
     per account plan and seat band.
 
-    Tickets are joined to a two-column projection of the accounts; a hot
-    account is split by adaptive skew-join handling.
+    Tickets are first reduced per (account, first response time), so an
+    account holding a large share of tickets becomes one row per distinct
+    response time before it meets the accounts; the median is then an exact
+    percentile over those values weighted by their ticket counts.
     """
     dims = accounts.where(F.col("plan_tier").isNotNull() & F.col("seats").isNotNull()).select(
         "account_id", "plan_tier", seat_band(F.col("seats")).alias("seat_band")
     )
+    per_value = (
+        tickets.where(F.col("account_id").isNotNull())
+        .groupBy("account_id", "first_response_time_minutes")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.sum(scaled("resolution_time_hours")).alias("resolution_scaled"),
+            F.count("resolution_time_hours").alias("resolution_n"),
+            F.count_if(F.col("escalation_flag")).alias("escalated"),
+        )
+    )
     frt = F.col("first_response_time_minutes")
+    answered = F.when(frt.isNotNull(), F.col("rows"))
     return (
-        tickets.where(F.col("account_id").isNotNull())
-        .join(dims, "account_id", "inner")
+        per_value.join(dims, "account_id", "inner")
         .groupBy("plan_tier", "seat_band")
         .agg(
-            F.count(F.lit(1)).alias("tickets"),
-            rnd(safe_div(F.sum(frt), F.count(frt)), 2).alias("avg_first_response_mins"),
-            # Exact median: its buffer holds one count per distinct response time in the group,
-            # which stays small however many tickets share a group.
-            F.median(frt.cast("double")).alias("median_first_response_mins"),
-            rnd(F.try_divide(exact_sum("resolution_time_hours"), F.count("resolution_time_hours").cast("double")), 2)
+            F.sum("rows").alias("tickets"),
+            rnd(safe_div(F.sum(frt * F.col("rows")), F.sum(answered)), 2).alias("avg_first_response_mins"),
+            F.percentile(frt.cast("double"), F.lit(0.5), F.col("rows")).alias("median_first_response_mins"),
+            rnd(F.try_divide(exact_sum_of_scaled(F.sum("resolution_scaled")), F.sum("resolution_n").cast("double")), 2)
             .alias("avg_resolution_hours"),
-            rnd(safe_div(F.count_if(F.col("escalation_flag")), F.count(F.lit(1))) * F.lit(100.0), 2)
-            .alias("escalation_rate_pct"),
+            rnd(safe_div(F.sum("escalated"), F.sum("rows")) * F.lit(100.0), 2).alias("escalation_rate_pct"),
         )
         .orderBy("plan_tier", "seat_band")
     )
