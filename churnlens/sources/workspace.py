@@ -1,13 +1,14 @@
 """The shared folder where jobs cut lineage and keep restart state.
 
-On a cluster this is the folder named by ``spark.checkpoint.dir``; it must be
-on storage every executor can reach. Jobs read the setting from the session
-and never fall back to a machine-local temporary folder.
+This is the folder named by ``spark.checkpoint.dir``; it must be on storage every
+executor can reach. Only a local session, whose tasks all run in one process, may
+leave it unset and gets a new temporary folder.
 """
 
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,6 +21,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and sc.master.split("[")[0] == "local":
+        configured = tempfile.mkdtemp(prefix="churnlens-")
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder on shared storage "
