@@ -78,7 +78,8 @@ def copy_groups(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         named = stored(pairs.join(names, ["left", "right"]).drop("left", "right"))
         whole = whole.unionByName(named.where("blocks = 1").select(*key, F.lit(level).alias("level"), "name"))
         rows = named.where("blocks > 1")
-    groups = whole.groupBy("level", "name").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Stored, so that the join reads both sides by a plain shuffle, of which Spark can split the part of a large group.
+    groups = stored(whole.groupBy("level", "name").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")))
     return whole.join(groups, ["level", "name"]).select(
         "doc_id", "keep_id", "group_size",
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256",
