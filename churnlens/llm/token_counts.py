@@ -21,6 +21,8 @@ from tokenizers import Tokenizer
 #: Pre-tokens that every task holds, and about how many documents are read to choose them. The counts don't depend on either.
 DICTIONARY = 200_000
 SAMPLED = 20_000
+#: Documents whose pre-tokens a task holds at once.
+SLICE = 256
 #: White space as the pre-tokenizer's pattern knows it: Unicode White_Space.
 _WHITE = r"\t-\r \x85\xa0  -     　"
 #: Words with the space before them, and white space up to the last one before a word. No pre-token crosses these borders.
@@ -93,30 +95,29 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, dictionary: int = DICTION
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per document with the tokens of its frequent pre-tokens, and a row for each other pre-token."""
         find = known.value.get
-        for batch in batches:
-            rows = batch.column(0).to_pylist()
-            tokens, sizes, owners, pieces, numbers = [], [], [], [], []
-            for row, text in zip(rows, batch.column(2)):
-                sizes.append(text.as_buffer().size)
-                found, total = pre_tokens(text.as_py(), special)
-                for piece, n in found.items():
-                    count = find(piece)
-                    if count is None:
-                        owners.append(row)
-                        pieces.append(piece)
-                        numbers.append(n)
-                    else:
-                        total += n * count
-                tokens.append(total)
-            names = ["row", "doc_id", "n_bytes", "piece", "n"]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.nulls(len(rows), pa.string()), pa.array(tokens, pa.int64())],
-                names,
-            )
-            empty = [pa.nulls(len(owners), batch.column(1).type), pa.nulls(len(owners), pa.int64())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(owners, pa.int64()), *empty, pa.array(pieces, pa.string()), pa.array(numbers, pa.int64())], names
-            )
+        for whole_batch in batches:
+            for start in range(0, whole_batch.num_rows, SLICE):
+                batch = whole_batch.slice(start, SLICE)
+                tokens, sizes, owners, pieces, numbers = [], [], [], [], []
+                for row, text in zip(batch.column(0).to_pylist(), batch.column(2)):
+                    sizes.append(text.as_buffer().size)
+                    found, total = pre_tokens(text.as_py(), special)
+                    for piece, n in found.items():
+                        count = find(piece)
+                        if count is None:
+                            owners.append(row)
+                            pieces.append(piece)
+                            numbers.append(n)
+                        else:
+                            total += n * count
+                    tokens.append(total)
+                no_id, no_size = pa.nulls(len(owners), batch.column(1).type), pa.nulls(len(owners), pa.int64())
+                columns = (
+                    [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.nulls(len(sizes), pa.string()), pa.array(tokens, pa.int64())],
+                    [pa.array(owners, pa.int64()), no_id, no_size, pa.array(pieces, pa.string()), pa.array(numbers, pa.int64())],
+                )
+                for made in columns:
+                    yield pa.RecordBatch.from_arrays(made, ["row", "doc_id", "n_bytes", "piece", "n"])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Replace the frequency of each pre-token by its tokens in the document; equal pre-tokens come one after another."""
