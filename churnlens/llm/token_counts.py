@@ -9,9 +9,11 @@ that every task holds; all others are shuffled to the task that counts them.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -53,8 +55,15 @@ def pre_tokens(text: str, special: re.Pattern[str] | None) -> tuple[Counter[str]
     return found, len(parts) - 1
 
 
-def _lengths(tokenizer: Tokenizer, pieces: list[str]) -> list[int]:
-    return [len(e) for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+@lru_cache(1)
+def _tokenizer(definition: str) -> Tokenizer:
+    """One tokenizer for each Python worker, without threads of its own: Spark runs a task on every core already."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Tokenizer.from_str(definition)
+
+
+def _lengths(definition: str, pieces: list[str]) -> list[int]:
+    return [len(e) for e in _tokenizer(definition).encode_batch_fast(pieces, add_special_tokens=False)]
 
 
 def _frequent(docs: DataFrame, definition, special: re.Pattern[str] | None, size: int) -> dict[str, int]:
@@ -66,9 +75,8 @@ def _frequent(docs: DataFrame, definition, special: re.Pattern[str] | None, size
         yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["piece", "n"])
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition.value)
         for batch in batches:
-            counts = _lengths(tokenizer, batch.column(0).to_pylist())
+            counts = _lengths(definition.value, batch.column(0).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int32())], ["piece", "tokens"])
 
     share = min(1.0, SAMPLED / max(docs.count(), 1))
@@ -121,10 +129,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, dictionary: int = DICTION
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Replace the frequency of each pre-token by its tokens in the document; equal pre-tokens come one after another."""
-        tokenizer = Tokenizer.from_str(definition.value)
         for batch in batches:
             runs = batch.column(3).dictionary_encode()
-            lengths = pa.array(_lengths(tokenizer, runs.dictionary.to_pylist()), pa.int64())
+            lengths = pa.array(_lengths(definition.value, runs.dictionary.to_pylist()), pa.int64())
             tokens = pc.multiply(batch.column(4), pc.fill_null(lengths.take(runs.indices), 1))
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], tokens], ["row", "doc_id", "n_bytes", "tokens"])
 
