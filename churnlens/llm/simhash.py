@@ -133,7 +133,8 @@ def _within(share: np.ndarray, most: int) -> np.ndarray:
 
 def allotted(both: np.ndarray, total: int, distance: int) -> list[tuple[list[int], int]]:
     """Choose the parts and their thresholds with the least estimated work: rows filed and pairs compared."""
-    share, best = np.diag(both) / max(total, 1), (float("inf"), [])
+    total = max(total, 1)
+    share, best = np.diag(both) / total, (float("inf"), [])
     for parts in range(1, distance + 2):
         groups, plans = grouped_bits(both, total, parts), {0: (0.0, [])}
         for group in groups:
@@ -264,7 +265,9 @@ def similar_groups(docs: DataFrame, shingle_words: int = 4, distance: int = 4, t
     rooted = distinct.join(roots.withColumnsRenamed({"a": "print", "b": "root"}), "print", "left").select(
         "print", "first", F.coalesce("root", "print").alias("root")
     )
-    named = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root")
+    # Stored, so that the join reads both sides by a plain shuffle, of which Spark can split the part of a large group.
+    names = stored(rooted.groupBy("root").agg(F.min("first").alias("component_id")))
+    named = rooted.join(names, "root")
     return prints.join(named.select("print", "component_id"), "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
