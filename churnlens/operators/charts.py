@@ -28,8 +28,8 @@ def churn_share(master: DataFrame) -> DataFrame:
 
 
 def _churn_rate_pct():
-    """Mean of the 0/1 label times 100 over labelled accounts, unrounded."""
-    return safe_div(F.count_if(F.col("is_churned")), F.count_if(F.col("is_churned").isNotNull())) * F.lit(100.0)
+    """100 times the churned accounts over the labelled ones, unrounded."""
+    return safe_div(F.count_if(F.col("is_churned")) * F.lit(100.0), F.count_if(F.col("is_churned").isNotNull()))
 
 
 def churn_rate_by_plan(master: DataFrame) -> DataFrame:

@@ -24,9 +24,6 @@ SEAT_BANDS = [(10, "1-10"), (50, "11-50"), (200, "51-200")]
 SEAT_BAND_LAST = "201+"
 # HyperLogLog sketch size (log2 of buckets): about 0.8% relative standard error.
 REACH_SKETCH_LG_K = 14
-QUANTILE_ACCURACY = 10_000
-# Below this many rows per feature, duration quantiles are computed exactly.
-EXACT_QUANTILE_ROWS = 200
 
 
 def _metric(core: DataFrame, label: str) -> Column:
@@ -341,43 +338,27 @@ def approx_feature_reach(usage: DataFrame, subscriptions: DataFrame, lg_k: int =
     )
 
 
-def approx_usage_duration_quantiles(usage: DataFrame, accuracy: int = QUANTILE_ACCURACY,
-                                    exact_below: int = EXACT_QUANTILE_ROWS) -> DataFrame:
-    """Row count and approximate p50, p90 and p99 of usage duration per feature.
+def approx_usage_duration_quantiles(usage: DataFrame) -> DataFrame:
+    """Row count, p50, p90 and p99 of usage duration per feature: the value at the rank nearest to q n.
 
-    Large features use ``percentile_approx``, whose answer has rank
-    ceil(q n) give or take n / accuracy, well inside 1% of n once n reaches a
-    few hundred rows. Features with fewer than ``exact_below`` rows, where one
-    rank is already more than 1% of n, get the exact value at the rank nearest
-    q n instead; their window partitions hold fewer than ``exact_below`` rows.
+    Rows are counted per (feature, duration) before anything is sorted, so a popular
+    feature costs as much as it has different durations, not as much as it has rows.
     """
-    quantiles = [0.5, 0.9, 0.99]
-    rows = usage.where(F.col("feature_name").isNotNull() & F.col("usage_duration_secs").isNotNull()).select(
-        "feature_name", "usage_duration_secs"
-    )
-    approx = rows.groupBy("feature_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("usage_duration_secs", quantiles, accuracy).alias("_q"),
+    counts = (
+        usage.where(F.col("feature_name").isNotNull() & F.col("usage_duration_secs").isNotNull())
+        .groupBy("feature_name", "usage_duration_secs")
+        .agg(F.count(F.lit(1)).alias("_rows"))
     )
-    small = approx.where(F.col("n") < exact_below).select("feature_name", "n")
-    ordered = Window.partitionBy("feature_name").orderBy("usage_duration_secs")
-    ranked = rows.join(small, "feature_name").withColumn(
-        "_rank", F.row_number().over(ordered)
+    feature = Window.partitionBy("feature_name")
+    ranked = counts.select(
+        "feature_name", "usage_duration_secs", F.sum("_rows").over(feature).alias("n"),
+        F.sum("_rows").over(feature.orderBy("usage_duration_secs")).alias("_rank"),
     )
-    nearest = [
-        F.greatest(F.lit(1), F.least(F.col("n"), F.round(F.col("n") * F.lit(q)).cast("long")))
-        for q in quantiles
-    ]
-    exact = ranked.groupBy("feature_name").agg(*[
-        F.max(F.when(F.col("_rank") == k, F.col("usage_duration_secs"))).alias(f"_e{i}")
-        for i, k in enumerate(nearest)
-    ])
     return (
-        approx.join(exact, "feature_name", "left")
-        .select(
-            "feature_name", "n",
-            *[F.coalesce(F.col(f"_e{i}"), F.col("_q")[i]).alias(name)
-              for i, name in enumerate(["p50", "p90", "p99"])],
-        )
+        ranked.groupBy("feature_name", "n")
+        .agg(*[
+            F.min(F.when(F.col("_rank") >= F.greatest(F.lit(1), F.round(F.col("n") * percent / 100)), F.col("usage_duration_secs"))).alias(f"p{percent}")
+            for percent in (50, 90, 99)
+        ])
         .orderBy("feature_name")
     )

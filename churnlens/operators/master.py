@@ -71,8 +71,8 @@ def revenue_tiers(accounts: DataFrame, sub_rolled: DataFrame) -> DataFrame:
         sub_rolled.select("account_id", "total_mrr"), "account_id", "left"
     )
     ranked_input = with_mrr.where(F.col("total_mrr").isNotNull())
-    n = ranked_input.count()
-    ranked = global_row_number(ranked_input, ["total_mrr", "account_id"], "revenue_rank", n_rows=n)
+    ranked = global_row_number(ranked_input, ["total_mrr", "account_id"], "revenue_rank")
+    n = ranked.count()
     if n <= 1:
         tier = F.lit(1)
     else:

@@ -37,7 +37,7 @@ MODEL_FEATURES = [
 HOLDOUT_MODULUS = 5
 SEED = 20240101
 FORECAST_DAYS = 28
-FORECAST_HISTORY_WEEKS = 8
+FORECAST_HALF_LIFE_WEEKS = 8
 
 
 def holdout_flag(account_id: F.Column) -> F.Column:
@@ -69,8 +69,12 @@ class ChurnModel:
 
 def train_churn_model(master: DataFrame, max_iter: int = 40, max_depth: int = 4) -> ChurnModel:
     """Train on labelled non-holdout accounts and score every account."""
+    # Rows are sampled by their place in a partition, so partitions and order must follow from the accounts alone.
+    checkpoint_root(master.sparkSession)
+    partitions = int(master.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = model_features(master).repartition(partitions, "account_id").sortWithinPartitions("account_id")
     # Cut the lineage once: training makes many passes over the features.
-    features = model_features(master).checkpoint(eager=True)
+    features = placed.checkpoint(eager=True)
     inputs = [c for c in features.columns if c not in ("account_id", "is_churned", "in_holdout")]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth,
@@ -129,12 +133,12 @@ def churn_driver_importance(master: DataFrame, trained: ChurnModel | None = None
 
 
 def support_workload_forecast(tickets: DataFrame, days: int = FORECAST_DAYS,
-                              history_weeks: int = FORECAST_HISTORY_WEEKS) -> DataFrame:
+                              half_life_weeks: float = FORECAST_HALF_LIFE_WEEKS) -> DataFrame:
     """Daily distinct tickets per priority for the ``days`` after the last submitted day.
 
     A seasonal-average forecast: each future day gets the mean (and a normal
-    95% band) of the same weekday over the last ``history_weeks`` weeks,
-    counting days without tickets as zero.
+    95% band) of the same weekday over the whole history, counting days without
+    tickets as zero. A week weighs half as much as one ``half_life_weeks`` later.
     """
     # One row per day and priority; checkpointed because three branches below read it.
     checkpoint_root(tickets.sparkSession)
@@ -144,24 +148,26 @@ def support_workload_forecast(tickets: DataFrame, days: int = FORECAST_DAYS,
         .agg(F.count_distinct("ticket_id").alias("tickets"))
         .checkpoint(eager=True)
     )
-    last_day = daily.agg(F.max("day")).scalar()
-    history_days = history_weeks * 7
+    first_day, last_day = daily.agg(F.min("day")).scalar(), daily.agg(F.max("day")).scalar()
     priorities = daily.select("priority").distinct()
-    # One row per priority and history day: bounded by priorities x history_days.
-    calendar = priorities.withColumn("last_day", last_day).select(
-        "priority", "last_day",
-        F.explode(F.sequence(F.date_sub("last_day", history_days - 1), F.col("last_day"))).alias("day"),
+    # One row per priority and day of the history.
+    calendar = priorities.withColumn("first_day", first_day).withColumn("last_day", last_day).select(
+        "priority", "last_day", F.explode(F.sequence("first_day", "last_day")).alias("day"),
     )
     # Null priority is a series of its own, so the joins compare priorities null-safely.
     history = calendar.join(
         daily.withColumnRenamed("priority", "_p").withColumnRenamed("day", "_d"),
         (F.col("day") == F.col("_d")) & F.col("priority").eqNullSafe(F.col("_p")), "left",
     ).select(
-        "priority", "last_day", F.dayofweek("day").alias("dow"), F.coalesce("tickets", F.lit(0)).alias("tickets")
+        "priority", F.dayofweek("day").alias("dow"), F.coalesce("tickets", F.lit(0)).alias("tickets"),
+        F.pow(F.lit(0.5), F.floor(F.date_diff("last_day", "day") / 7) / half_life_weeks).alias("weight"),
     )
-    profile = history.groupBy("priority", "last_day", "dow").agg(
-        F.avg("tickets").alias("mean"), F.stddev_samp("tickets").alias("sd")
+    means = history.groupBy("priority", "dow").agg(
+        (F.sum(F.col("weight") * F.col("tickets")) / F.sum("weight")).alias("mean"),
+        (F.sum(F.col("weight") * F.col("tickets") * F.col("tickets")) / F.sum("weight")).alias("square"),
     )
+    spread = F.sqrt(F.greatest(F.lit(0.0), F.col("square") - F.col("mean") * F.col("mean")))
+    profile = means.select("priority", "dow", "mean", spread.alias("sd"))
     horizon = priorities.withColumn("last_day", last_day).select(
         "priority", F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", days))).alias("day")
     ).withColumn("dow", F.dayofweek("day"))

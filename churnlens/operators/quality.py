@@ -173,7 +173,7 @@ def preview_rows(tables: dict[str, DataFrame], keys: dict[str, str], n: int = 3)
         frames.append(top.select(
             F.lit(name).alias("table_name"),
             F.col(key).cast("long").alias("key_value"),
-            F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row_json"),
+            F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}).alias("row_json"),
         ).withColumn("position", F.row_number().over(Window.orderBy("key_value", "row_json")).cast("int")))
     return _union(frames).select("table_name", "position", "key_value", "row_json")
 

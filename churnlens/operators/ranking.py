@@ -1,12 +1,10 @@
 """Exact global ranks and quantiles without a single-task window.
 
-An unpartitioned ``Window`` moves every row to one task. Instead, rows are
-split into ordered ranges of the sort key, each range is numbered by a
-partitioned window, and the count of all earlier ranges is added as an
-offset. Range boundaries come from a small seeded sample of the key and only
-balance the work; they never change the result. Keys are whole sort tuples
-(for example revenue then account id), so a value shared by a large share of
-the rows is still split across ranges.
+An unpartitioned ``Window`` moves every row to one task. Instead, Spark deals the
+rows into ordered ranges of the sort key, each range is summed up by a
+partitioned window, and the total of all earlier ranges is added as an offset.
+Keys are whole sort tuples (for example revenue then account id), so a value
+shared by a large share of the rows is still split across ranges.
 """
 
 from __future__ import annotations
@@ -14,165 +12,60 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_RANGE = 1_000_000
-MAX_RANGES = 1024
-SAMPLES_PER_RANGE = 16
-_SEED = 20231
-
-
-def _literal_key(values: Sequence, fields) -> Column:
-    return F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, fields)])
-
-
-def _range_index(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Number of boundaries <= key, known to lie in [lo, hi]: a balanced CASE tree, log2 deep."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(key >= bounds[mid - 1], _range_index(key, bounds, mid, hi)).otherwise(
-        _range_index(key, bounds, lo, mid - 1)
-    )
-
-
-def range_boundaries(df: DataFrame, order_cols: Sequence[str], n_rows: int,
-                     rows_per_range: int = ROWS_PER_RANGE) -> list[tuple]:
-    """Sorted boundary tuples splitting ``df`` into ranges of about ``rows_per_range`` rows.
-
-    At most ``MAX_RANGES * SAMPLES_PER_RANGE`` sampled keys (in expectation) reach
-    the driver, whatever the table size.
-    """
-    ranges = min(MAX_RANGES, math.ceil(n_rows / rows_per_range)) if n_rows else 1
-    if ranges <= 1:
-        return []
-    fraction = min(1.0, ranges * SAMPLES_PER_RANGE / n_rows)
-    sample = sorted(tuple(r) for r in df.select(*order_cols).sample(False, fraction, _SEED).collect())
-    if not sample:
-        return []
-    step = len(sample) / ranges
-    picked = sorted({sample[min(len(sample) - 1, int(i * step))] for i in range(1, ranges)})
-    return picked
-
-
-def with_range(df: DataFrame, order_cols: Sequence[str], bounds: list[tuple], name: str = "_range") -> DataFrame:
-    """Add the ordered range index (0..len(bounds)) of every row."""
-    if not bounds:
-        return df.withColumn(name, F.lit(0))
-    fields = [df.schema[c] for c in order_cols]
-    key = F.struct(*[F.col(c) for c in order_cols])
-    lits = [_literal_key(b, fields) for b in bounds]
-    return df.withColumn(name, _range_index(key, lits, 0, len(bounds)))
+from churnlens.sources.workspace import checkpoint_root
 
 
 def global_cumulative_sum(df: DataFrame, order_cols: Sequence[str], weight: str,
-                          out: str = "weight_before", n_rows: int | None = None,
-                          rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+                          out: str = "weight_before") -> DataFrame:
     """Add ``out``: the sum of ``weight`` over all rows strictly before each row.
 
     Rows are ordered by ``order_cols``, which must be non-null and unique
-    together. ``n_rows`` (if known) saves one count.
+    together. There are as many ranges as shuffle partitions. The ranged rows are
+    checkpointed, so that a row's range is the same for its sum and its offset.
     """
-    n = df.count() if n_rows is None else n_rows
-    bounds = range_boundaries(df, order_cols, n, rows_per_range)
-    ranged = with_range(df, order_cols, bounds)
-    within = Window.partitionBy("_range").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local_before", F.coalesce(F.sum(weight).over(within), F.lit(0)))
-    if not bounds:
-        return local.withColumn(out, F.col("_local_before")).drop("_range", "_local_before")
-    # One row per range (at most MAX_RANGES + 1), so the offset table is small by construction.
-    totals = ranged.groupBy("_range").agg(F.sum(weight).alias("_range_weight"))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_range", F.coalesce(F.sum("_range_weight").over(earlier), F.lit(0)).alias("_offset"))
+    checkpoint_root(df.sparkSession)
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(ranges, *order_cols).withColumn("_range", F.spark_partition_id()).checkpoint()
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    within = before.partitionBy("_range").orderBy(*order_cols)
+    # One row per range, so the offset table is as small as the number of shuffle partitions.
+    totals = ranged.groupBy("_range").agg(F.sum(weight).alias("_total"))
+    offsets = totals.select("_range", F.coalesce(F.sum("_total").over(before.orderBy("_range")), F.lit(0)).alias("_offset"))
     return (
-        local.join(F.broadcast(offsets), "_range")
-        .withColumn(out, F.col("_local_before") + F.col("_offset"))
-        .drop("_range", "_local_before", "_offset")
+        ranged.withColumn("_before", F.coalesce(F.sum(weight).over(within), F.lit(0)))
+        .join(F.broadcast(offsets), "_range")
+        .withColumn(out, F.col("_before") + F.col("_offset"))
+        .drop("_range", "_before", "_offset")
     )
 
 
-def global_row_number(df: DataFrame, order_cols: Sequence[str], out: str = "row_number",
-                      n_rows: int | None = None, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def global_row_number(df: DataFrame, order_cols: Sequence[str], out: str = "row_number") -> DataFrame:
     """Add ``out``: the exact 1-based position of each row in ``order_cols`` order."""
-    ones = df.withColumn("_one", F.lit(1).cast("long"))
-    ranked = global_cumulative_sum(ones, order_cols, "_one", "_before", n_rows, rows_per_range)
-    return ranked.withColumn(out, (F.col("_before") + 1).cast("long")).drop("_one", "_before")
+    ranked = global_cumulative_sum(df.withColumn("_one", F.lit(1).cast("long")), order_cols, "_one", "_rows_before")
+    return ranked.withColumn(out, (F.col("_rows_before") + 1).cast("long")).drop("_one", "_rows_before")
 
 
-# A column with at most this many distinct values has its (value, count) pairs
-# brought to the driver in one job; more distinct values use distributed ranges.
-SMALL_DISTINCT_VALUES = 10_000
-
-
-def _interpolate(pairs: Sequence[tuple[float, int]], quantiles: Sequence[float]) -> list[float | None]:
-    """Linear-interpolated quantiles from sorted (value, count) pairs."""
-    n = sum(c for _, c in pairs)
-    if n == 0:
-        return [None for _ in quantiles]
-    starts, total = [], 0
-    for _, c in pairs:
-        starts.append(total)
-        total += c
-
-    def value_at(k: int) -> float:
-        lo, hi = 0, len(pairs) - 1
-        while lo < hi:
-            mid = (lo + hi + 1) // 2
-            if starts[mid] <= k:
-                lo = mid
-            else:
-                hi = mid - 1
-        return pairs[lo][0]
-
-    out = []
-    for q in quantiles:
-        h = q * (n - 1)
-        lo_k, hi_k = math.floor(h), math.ceil(h)
-        out.append(value_at(lo_k) + (h - lo_k) * (value_at(hi_k) - value_at(lo_k)))
-    return out
-
-
-def exact_quantiles(df: DataFrame, column: str, quantiles: Sequence[float],
-                    small_distinct: int = SMALL_DISTINCT_VALUES) -> list[float | None]:
+def exact_quantiles(df: DataFrame, column: str, quantiles: Sequence[float]) -> list[float | None]:
     """Exact, linearly interpolated quantiles of the non-null values of ``column``.
 
     With the n values sorted as v[0..n-1] and h = q * (n - 1), the quantile is
     v[floor(h)] + (h - floor(h)) * (v[ceil(h)] - v[floor(h)]), the same rule as
     NumPy's default. Values are counted per distinct value first (a map-side
-    combined aggregate). When there are at most ``small_distinct`` distinct
-    values, those pairs are fetched in the same job and the quantile is read
-    off them; otherwise the distinct values are ranked in ordered ranges on
-    the cluster and only the rows at the wanted ranks are fetched.
+    combined aggregate), the distinct values are ranked on the cluster, and only
+    those at the wanted ranks are fetched.
     """
     values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
     counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("w"))
-    few = counts.limit(small_distinct + 1).collect()
-    if len(few) <= small_distinct:
-        return _interpolate(sorted((r["v"], r["w"]) for r in few), quantiles)
-    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stats = counts.agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("d")).first()
-        n, distinct = stats["n"], stats["d"]
-        wanted = []
-        for q in quantiles:
-            h = q * (n - 1)
-            wanted.append((h, math.floor(h), math.ceil(h)))
-        ranks = sorted({k for _, lo, hi in wanted for k in (lo, hi)})
-        cum = global_cumulative_sum(counts, ["v"], "w", "before", n_rows=distinct)
-        hit = None
-        for k in ranks:
-            cond = (F.col("before") <= k) & (F.lit(k) < F.col("before") + F.col("w"))
-            hit = cond if hit is None else hit | cond
-        rows = cum.where(hit).select("v", "before", "w").collect()
-
-        def value_at(k: int) -> float:
-            for r in rows:
-                if r["before"] <= k < r["before"] + r["w"]:
-                    return r["v"]
-            raise AssertionError(f"rank {k} not found")
-
-        return [value_at(lo) + (h - lo) * (value_at(hi) - value_at(lo)) for h, lo, hi in wanted]
-    finally:
-        counts.unpersist()
+    ranked = global_cumulative_sum(counts, ["v"], "w", "before")
+    n = ranked.agg(F.sum("w")).first()[0]
+    if not n:
+        return [None for _ in quantiles]
+    places = [q * (n - 1) for q in quantiles]
+    ranks = sorted({k for h in places for k in (math.floor(h), math.ceil(h))})
+    wanted = F.exists(F.array(*[F.lit(k) for k in ranks]), lambda k: (k >= F.col("before")) & (k < F.col("before") + F.col("w")))
+    found = ranked.where(wanted).collect()
+    at = {k: next(r["v"] for r in found if r["before"] <= k < r["before"] + r["w"]) for k in ranks}
+    return [at[math.floor(h)] + (h - math.floor(h)) * (at[math.ceil(h)] - at[math.floor(h)]) for h in places]

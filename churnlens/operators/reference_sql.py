@@ -372,8 +372,6 @@ FROM master WHERE plan_tier IS NOT NULL AND TenureGroup IS NOT NULL AND {_LABELL
 GROUP BY plan_tier, TenureGroup
 ORDER BY plan_tier, list_position(['0-3 Months', '4-6 Months', '7-12 Months', '13-24 Months', '24+ Months'], TenureGroup)"""
 
-_RATE = f"{div(cnt_if('is_churned'), cnt_if(_LABELLED))} * {_d(100)}"
-
 CHURN_SHARE_SQL = f"""{_MASTER},
 k AS (SELECT count(*) AS total, {cnt_if('is_churned')} AS churned FROM master)
 SELECT label, accounts, {rnd(f"{div('accounts', 'total')} * {_d(100)}", 1)} AS share_pct FROM (
@@ -381,12 +379,14 @@ SELECT label, accounts, {rnd(f"{div('accounts', 'total')} * {_d(100)}", 1)} AS s
   UNION ALL SELECT 1, 'Churned', churned, total FROM k
 ) ORDER BY p"""
 
+_RATE_PCT = "CAST(100 * count(*) FILTER (is_churned) AS DOUBLE) / nullif(count(is_churned), 0)"
+
 CHURN_RATE_BY_PLAN_SQL = f"""{_MASTER}
-SELECT plan_tier, {_RATE} AS churn_rate_pct FROM master WHERE plan_tier IS NOT NULL
+SELECT plan_tier, {_RATE_PCT} AS churn_rate_pct FROM master WHERE plan_tier IS NOT NULL
 GROUP BY plan_tier ORDER BY churn_rate_pct NULLS LAST, plan_tier"""
 
 CHURN_RATE_BY_TENURE_SQL = f"""{_MASTER},
-g AS (SELECT TenureGroup, {_RATE} AS churn_rate_pct FROM master GROUP BY TenureGroup),
+g AS (SELECT TenureGroup, {_RATE_PCT} AS churn_rate_pct FROM master GROUP BY TenureGroup),
 labels AS (SELECT unnest(['0-3 Months', '4-6 Months', '7-12 Months', '13-24 Months', '24+ Months']) AS TenureGroup,
                   unnest([1, 2, 3, 4, 5]) AS p)
 SELECT l.TenureGroup, g.churn_rate_pct FROM labels l LEFT JOIN g ON l.TenureGroup = g.TenureGroup ORDER BY l.p"""

@@ -18,9 +18,9 @@ from churnlens.operators.master import LABEL_COLUMNS, build_master, engagement_s
 from churnlens.operators.rollups import subscription_rollup, ticket_rollup, usage_rollup
 from churnlens.plans import stages
 from churnlens.sources.schemas import RAW_TABLES
-from churnlens.sources.tables import read_raw_table, read_raw_tables
+from churnlens.sources.tables import input_files, read_raw_table, read_raw_tables, read_table
 from churnlens.sources.sinks import write_table
-from churnlens.sources.workspace import scratch_path
+from churnlens.sources.workspace import checkpoint_root, scratch_path
 from churnlens.streaming import jobs as streaming_jobs
 from churnlens.streaming import kpis as streaming_kpis
 
@@ -40,17 +40,15 @@ def _stored_dict(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 # Whole-table statistics and the account master of one input snapshot, kept for
 # the life of a Spark application so that reports share one build. The key holds
-# the application id, the folder, as_of and the exact list of input files, so new
-# or replaced files give a new snapshot.
+# the application id, the folder, as_of and the path, size and time of change of
+# every input file, so new or replaced files give a new snapshot.
 _SNAPSHOTS: dict[tuple, dict] = {}
 
 
 def _snapshot(spark: SparkSession, folder: str) -> dict:
-    raw = read_raw_tables(spark, folder)
-    files = tuple(sorted(f for df in raw.as_dict().values() for f in df.inputFiles()))
-    key = (spark.sparkContext.applicationId, folder, AS_OF_DEFAULT, files)
+    key = (spark.sparkContext.applicationId, folder, AS_OF_DEFAULT, tuple(input_files(spark, folder)))
     if key not in _SNAPSHOTS:
-        _SNAPSHOTS[key] = {"raw": raw}
+        _SNAPSHOTS[key] = {"raw": read_raw_tables(spark, folder)}
     return _SNAPSHOTS[key]
 
 
@@ -112,12 +110,26 @@ def clean_support_tickets(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_support_tickets(_raw(spark, folder, "support_tickets"), _satisfaction_median(spark, folder))
 
 
+def _usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned usage without error counts, which spares reports that don't need them the scan for their cap."""
+    return cleaning.clean_feature_usage(_raw(spark, folder, "feature_usage"), float("inf")).drop("error_count")
+
+
+def _tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned tickets without satisfaction, which spares reports that don't need it the scan for its median."""
+    tickets = cleaning.clean_support_tickets(_raw(spark, folder, "support_tickets"), 0.0)
+    return tickets.drop("satisfaction_score_filled")
+
+
 def clean_churn_events(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_churn_events(_raw(spark, folder, "churn_events"))
 
 
 def account_churn_status(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.account_churn_status(clean_accounts(spark, folder))
+    """Write the status table and return it as written."""
+    path = scratch_path(spark, "account-churn-status")
+    write_table(cleaning.account_churn_status(clean_accounts(spark, folder)), path)
+    return read_table(spark, path)
 
 
 # Rollups and features ------------------------------------------------------
@@ -135,6 +147,7 @@ def ticket_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def account_engagement_score(spark: SparkSession, folder: str) -> DataFrame:
+    checkpoint_root(spark)
     # The score's maxima and the scored rows both read the checkpointed rollup, so usage is scanned once.
     return engagement_score(usage_rollup_job(spark, folder).checkpoint(eager=True)).select(
         "account_id", "unique_features_used", "total_usage_count", "engagement_score"
@@ -142,7 +155,9 @@ def account_engagement_score(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def account_revenue_tier(spark: SparkSession, folder: str) -> DataFrame:
-    return revenue_tiers(clean_accounts(spark, folder), subscription_rollup_job(spark, folder))
+    # The ranking and the table of all accounts both read the checkpointed rollup, so subscriptions are scanned once.
+    checkpoint_root(spark)
+    return revenue_tiers(clean_accounts(spark, folder), subscription_rollup_job(spark, folder).checkpoint())
 
 
 def account_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,15 +260,15 @@ def beta_feature_adoption(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def support_latency_by_seats_plan(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.support_latency_by_seats_plan(clean_support_tickets(spark, folder), clean_accounts(spark, folder))
+    return insights.support_latency_by_seats_plan(_tickets(spark, folder), clean_accounts(spark, folder))
 
 
 def ticket_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.ticket_volume_daily(clean_support_tickets(spark, folder))
+    return insights.ticket_volume_daily(_tickets(spark, folder))
 
 
 def feature_adoption_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.feature_adoption_monthly(clean_feature_usage(spark, folder), clean_subscriptions(spark, folder))
+    return insights.feature_adoption_monthly(_usage(spark, folder), clean_subscriptions(spark, folder))
 
 
 def high_risk_accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,16 +277,16 @@ def high_risk_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_features_by_plan(spark: SparkSession, folder: str) -> DataFrame:
     return insights.top_features_by_plan(
-        clean_feature_usage(spark, folder), clean_subscriptions(spark, folder), clean_accounts(spark, folder)
+        _usage(spark, folder), clean_subscriptions(spark, folder), clean_accounts(spark, folder)
     )
 
 
 def approx_feature_reach(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.approx_feature_reach(clean_feature_usage(spark, folder), clean_subscriptions(spark, folder))
+    return insights.approx_feature_reach(_usage(spark, folder), clean_subscriptions(spark, folder))
 
 
 def approx_usage_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.approx_usage_duration_quantiles(clean_feature_usage(spark, folder))
+    return insights.approx_usage_duration_quantiles(_usage(spark, folder))
 
 
 # Data quality --------------------------------------------------------------
@@ -330,9 +345,9 @@ def clean_stage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_master(spark: SparkSession, folder: str, name: str) -> str:
+    """An output folder that holds the shared account master."""
     out = scratch_path(spark, name)
-    stages.clean_stage(spark, read_raw_tables(spark, folder), out, AS_OF_DEFAULT, audit=False).collect()
-    stages.build_master_stage(spark, out)
+    write_table(_master(spark, folder), f"{out}/{stages.MASTER_TABLE}")
     return out
 
 
@@ -418,7 +433,7 @@ def churn_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def support_workload_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.support_workload_forecast(clean_support_tickets(spark, folder))
+    return modeling.support_workload_forecast(_tickets(spark, folder))
 
 
 def cohort_age_retention(spark: SparkSession, folder: str) -> DataFrame:

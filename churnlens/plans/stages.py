@@ -44,7 +44,7 @@ from churnlens.operators.reports import (
 )
 from churnlens.sources.schemas import RAW_KEYS, RAW_TABLES
 from churnlens.sources.sinks import table_exists, write_table
-from churnlens.sources.tables import RawTables, read_raw_table, read_raw_tables, read_table
+from churnlens.sources.tables import RawTables, input_files, read_raw_table, read_raw_tables, read_table
 
 CLEAN_DIR = "clean"
 AUDIT_DIR = "audit"
@@ -107,9 +107,7 @@ class RunParams:
     input_format: str = "parquet"
 
     def fingerprint(self, spark: SparkSession) -> str:
-        files = []
-        for name in RAW_TABLES:
-            files.extend(sorted(read_raw_table(spark, self.input_folder, name, self.input_format).inputFiles()))
+        files = input_files(spark, self.input_folder, self.input_format)
         payload = json.dumps({"in": self.input_folder, "out": self.output_folder, "as_of": self.as_of,
                               "fmt": self.input_format, "files": files}, sort_keys=True)
         return hashlib.sha256(payload.encode()).hexdigest()
@@ -241,9 +239,13 @@ def monthly_refresh_run(spark: SparkSession, input_folder: str, output_folder: s
         ("churn_metrics", lambda: churn_metrics_stage(spark, out, stored["churn_events"])),
         ("cohort", lambda: cohort_stage(spark, out)),
     ]
-    for stage, run in stages:
+    for i, (stage, run) in enumerate(stages):
         token = _stage_token(fingerprint, stage, upstream)
         if read_marker(spark, out, stage) != token:
+            # Void this and all later markers first: if the stage stops half way, no earlier run's marker may vouch for its tables.
+            for name, _ in stages[i:]:
+                if read_marker(spark, out, name):
+                    write_marker(spark, out, name, "")
             run()
             write_marker(spark, out, stage, token)
         upstream = token

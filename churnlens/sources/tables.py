@@ -46,6 +46,13 @@ def read_raw_table(spark: SparkSession, folder: str, table: str, fmt: str = "par
     return df
 
 
+def input_files(spark: SparkSession, folder: str, fmt: str = "parquet") -> list[tuple[str, int, str]]:
+    """(path, size, time of change) of every raw file, so that a file replaced under its old name is noticed."""
+    paths = [table_path(folder, name, fmt) for name in RAW_TABLES]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return sorted(tuple(r) for r in files.selectExpr("path", "length", "string(modificationTime)").collect())
+
+
 @dataclass(frozen=True)
 class RawTables:
     """The five raw inputs of one refresh."""
