@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from churnlens.llm import (
     exact_copies, leaks, packing, personal_data, quality, repeated_lines, simhash, token_counts, web_archive,
@@ -28,7 +28,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return leaks.contained_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
-def held_out() -> F.Column:
+def held_out() -> Column:
     """A third of the documents, chosen by a checksum of doc_id, whose labels no model learns from."""
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 

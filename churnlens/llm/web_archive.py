@@ -14,6 +14,7 @@ import io
 import struct
 import uuid
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -125,10 +126,7 @@ def seek_table(path: str) -> list[tuple[int, int]]:
             raise ValueError(f"{path} has no seek table")
         file.seek(file.size() - 9 - 8 * count)
         sizes = [a for a, _ in struct.iter_unpack("<II", file.read(8 * count))]
-    starts = [sum(sizes[:0])]
-    for size in sizes[:-1]:
-        starts.append(starts[-1] + size)
-    return list(zip(starts, sizes))
+    return list(zip(accumulate(sizes, initial=0), sizes))
 
 
 def read_frame(path: str, start: int, size: int) -> bytes:
