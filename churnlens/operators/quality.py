@@ -186,15 +186,17 @@ def validate_raw_schema(spark: SparkSession, stored: dict[str, DataFrame]) -> Da
         actual = {f.name: f.dataType.simpleString() for f in df.schema.fields}
         declared = declared_columns(name)
         present = [c for c, _ in declared if c in actual]
-        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_n_{c}") for c in present]) if present else None
-        for i, (column, dtype) in enumerate(declared):
-            null_count = F.col(f"_n_{column}") if column in actual else F.lit(None).cast("long")
-            base = counts if counts is not None else spark.range(1)
-            frames.append(base.select(
+        # One scan per table: all its null counts in one row, then unfolded into a row per column.
+        counts = df.agg(F.count(F.lit(1)), *[F.count_if(F.col(c).isNull()).alias(f"_n_{c}") for c in present])
+        frames.append(counts.select(F.inline(F.array(*[
+            F.struct(
                 F.lit(name).alias("table_name"), F.lit(column).alias("column_name"),
                 F.lit(dtype).alias("declared_type"), F.lit(column in actual).alias("present"),
-                F.lit(actual.get(column) == dtype).alias("type_ok"), null_count.cast("long").alias("null_count"),
-            ))
+                F.lit(actual.get(column) == dtype).alias("type_ok"),
+                (F.col(f"_n_{column}") if column in actual else F.lit(None)).cast("long").alias("null_count"),
+            )
+            for column, dtype in declared
+        ]))))
     return _union(frames)
 
 

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from churnlens.operators.cleaning import clean_tables
 from churnlens.operators.insights import approx_feature_reach, approx_usage_duration_quantiles
 from churnlens.operators.master import build_master
-from churnlens.operators.modeling import train_churn_model
+from churnlens.operators.modeling import (
+    MODEL_FEATURES, churn_driver_importance, churn_model_evaluation, train_churn_model,
+)
 from churnlens.operators.rollups import link_usage_to_accounts
 from churnlens.sources.tables import read_raw_tables
 
@@ -65,3 +67,19 @@ def test_churn_model_scores_every_account_and_beats_chance_on_holdout(spark, dat
                        | (F.col("churn_probability") > 1)).count() == 0
     assert preds.where(F.col("in_holdout") != (F.pmod("account_id", F.lit(5)) == 0)).count() == 0
     assert model.holdout_auc is not None and not math.isnan(model.holdout_auc) and model.holdout_auc >= 0.6
+
+
+def test_drivers_and_evaluation_describe_the_trained_model(spark, small_dir):
+    master = build_master(clean_tables(read_raw_tables(spark, small_dir)))
+    model = train_churn_model(master, max_iter=5)
+    drivers = churn_driver_importance(master, model).collect()
+    assert [r["feature"] for r in drivers] and {r["feature"] for r in drivers} == set(MODEL_FEATURES)
+    assert sum(r["importance"] for r in drivers) == pytest.approx(1.0)
+    assert [r["importance"] for r in drivers] == sorted((r["importance"] for r in drivers), reverse=True)
+    churned = master.where("is_churned").agg(F.avg("total_mrr")).first()[0]
+    assert next(r["mean_churned"] for r in drivers if r["feature"] == "total_mrr") == pytest.approx(churned)
+    found = {r["metric"]: r["value"] for r in churn_model_evaluation(master, model).collect()}
+    labelled = master.where("is_churned is not null")
+    assert found["holdout_accounts"] == labelled.where("account_id % 5 = 0").count() > 0
+    assert found["train_accounts"] == labelled.where("account_id % 5 <> 0").count()
+    assert found["holdout_auc"] == model.holdout_auc and found["holdout_log_loss"] > 0
