@@ -724,3 +724,127 @@ SELECT strftime(cohort, '%Y-%m') AS cohort_month, CAST(age AS INTEGER) AS months
        CAST(accounts AS BIGINT) AS accounts, {rnd('s', 2)} AS starting_mrr, {rnd('m', 2)} AS mrr,
        {rnd(f"{div('m', 's')} * {_d(100)}", 2)} AS nrr_pct, {rnd(f"{div('c', 's')} * {_d(100)}", 2)} AS grr_pct
 FROM j ORDER BY cohort_month, months_since_start"""
+
+SUBSCRIPTION_SURVIVAL_SQL = f"""
+WITH {CLEANED_TABLES_CTES},
+spans AS (
+  SELECT plan_tier, coalesce(end_date <= {AS_OF}, false) AS has_ended,
+         (CASE WHEN end_date <= {AS_OF} THEN end_date ELSE {AS_OF} END) - start_date AS days
+  FROM c_subscriptions WHERE plan_tier IS NOT NULL
+),
+ages AS (SELECT plan_tier, has_ended, CAST(days // 30 AS INTEGER) AS age FROM spans WHERE days >= 0),
+grid AS (SELECT plan_tier, CAST(unnest(range(0, max(age) + 1)) AS INTEGER) AS age_months FROM ages GROUP BY plan_tier),
+steps AS (
+  SELECT g.plan_tier, g.age_months, {cnt_if('a.age >= g.age_months')} AS at_risk,
+         {cnt_if('a.age = g.age_months AND a.has_ended')} AS ended
+  FROM grid g JOIN ages a ON a.plan_tier = g.plan_tier GROUP BY ALL
+)
+SELECT s.plan_tier, s.age_months, s.at_risk, s.ended,
+       list_reduce(list({_d('1')} - {_d('p.ended')} / {_d('p.at_risk')} ORDER BY p.age_months),
+                   lambda x, y: x * y) AS survival
+FROM steps s JOIN steps p ON p.plan_tier = s.plan_tier AND p.age_months <= s.age_months
+GROUP BY s.plan_tier, s.age_months, s.at_risk, s.ended
+"""
+
+WINBACK_CAMPAIGN_LIST_SQL = f"""
+WITH {CLEANED_TABLES_CTES},
+last_event AS (
+  SELECT * FROM c_churn_events WHERE churn_date <= {AS_OF}
+  QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY churn_date DESC, churn_event_id DESC) = 1
+)
+SELECT a.account_id, a.account_name, a.plan_tier, e.churn_date, e.reason_code, e.feedback_text,
+       (SELECT {xsum('s.mrr_amount')} FROM c_subscriptions s WHERE s.account_id = a.account_id) AS total_mrr
+FROM c_accounts a JOIN last_event e ON e.account_id = a.account_id
+WHERE e.reason_code IN ('budget', 'pricing') AND NOT EXISTS (
+  SELECT 1 FROM c_subscriptions s WHERE s.account_id = a.account_id
+  AND (s.start_date IS NULL OR s.start_date <= {AS_OF}) AND (s.end_date IS NULL OR s.end_date > {AS_OF})
+)
+"""
+
+USAGE_BEFORE_CHURN_SQL = f"""
+WITH {CLEANED_TABLES_CTES},
+linked AS (
+  SELECT s.account_id, u.usage_date, u.usage_count
+  FROM c_feature_usage u JOIN c_subscriptions s ON s.subscription_id = u.subscription_id
+),
+cancelled AS (
+  SELECT churn_event_id, account_id, churn_date, reason_code FROM c_churn_events
+  WHERE churn_date IS NOT NULL AND account_id IS NOT NULL AND reason_code IS NOT NULL
+),
+weekly AS (
+  SELECT e.reason_code, e.churn_event_id, CAST(w.k AS INTEGER) AS weeks_before, count(u.account_id) AS uses,
+         coalesce(sum(u.usage_count), 0) AS used
+  FROM cancelled e CROSS JOIN range(1, 13) w(k)
+  LEFT JOIN linked u ON u.account_id = e.account_id
+       AND u.usage_date BETWEEN e.churn_date - CAST(7 * w.k AS INTEGER) AND e.churn_date - CAST(7 * w.k - 6 AS INTEGER)
+  GROUP BY ALL
+)
+SELECT reason_code, weeks_before, count(*) AS events, {cnt_if('uses > 0')} AS active_events,
+       {_big('sum(used)')} AS usage_count, {div('sum(used)', 'count(*)')} AS avg_usage_count
+FROM weekly GROUP BY reason_code, weeks_before
+"""
+
+FEATURE_RETENTION_LIFT_SQL = f"""
+WITH {CLEANED_TABLES_CTES},
+labelled AS (SELECT account_id, churn_flag FROM c_accounts WHERE churn_flag IS NOT NULL),
+uses AS (
+  SELECT DISTINCT s.account_id, u.feature_name
+  FROM c_feature_usage u JOIN c_subscriptions s ON s.subscription_id = u.subscription_id
+  WHERE u.feature_name IS NOT NULL
+),
+features AS (SELECT DISTINCT feature_name FROM uses JOIN labelled USING (account_id)),
+counts AS (
+  SELECT f.feature_name, {cnt_if('u.account_id IS NOT NULL')} AS users, {cnt_if('u.account_id IS NULL')} AS non_users,
+         {cnt_if('u.account_id IS NOT NULL AND l.churn_flag')} AS churned_users,
+         {cnt_if('u.account_id IS NULL AND l.churn_flag')} AS churned_non_users
+  FROM features f CROSS JOIN labelled l
+  LEFT JOIN uses u ON u.account_id = l.account_id AND u.feature_name = f.feature_name
+  GROUP BY f.feature_name
+),
+rates AS (
+  SELECT *, {rnd(f"{div('churned_users', 'users')} * {_d('100')}", 2)} AS user_churn_pct,
+         {rnd(f"{div('churned_non_users', 'non_users')} * {_d('100')}", 2)} AS non_user_churn_pct
+  FROM counts
+)
+SELECT *, {rnd('user_churn_pct - non_user_churn_pct', 2)} AS gap_pct FROM rates
+"""
+
+CHURN_FEEDBACK_TERMS_SQL = rf"""
+WITH feedback AS (
+  SELECT churn_event_id, lower({trim('reason_code')}) AS reason_code, {trim('feedback_text')} AS feedback_text
+  FROM churn_events WHERE {trim('reason_code')} IS NOT NULL AND {trim('feedback_text')} IS NOT NULL
+),
+words AS (
+  SELECT DISTINCT churn_event_id, reason_code,
+         lower(unnest(regexp_extract_all(feedback_text, '[\pL\pM\p{{Nd}}]+'))) AS word
+  FROM feedback
+),
+counts AS (SELECT reason_code, word, count(*) AS events FROM words GROUP BY ALL)
+SELECT c.reason_code, c.word, c.events, r.feedback_events,
+       {_d('c.events')} / r.feedback_events
+       / ({_d('(SELECT count(*) FROM words w WHERE w.word = c.word)')} / (SELECT count(*) FROM feedback)) AS lift
+FROM counts c
+JOIN (SELECT reason_code, count(*) AS feedback_events FROM feedback GROUP BY reason_code) r USING (reason_code)
+"""
+
+SUPPORT_SLA_BREACHES_SQL = f"""
+WITH {CLEANED_TABLES_CTES},
+targets(priority, minutes) AS (VALUES ('urgent', 60), ('high', 240), ('medium', 480), ('low', 1440)),
+answered AS (
+  SELECT DISTINCT t.ticket_id, t.account_id, CAST(date_trunc('week', t.submitted_at) AS DATE) AS week_start, a.plan_tier,
+         CASE WHEN a.seats <= 10 THEN '1-10' WHEN a.seats <= 50 THEN '11-50' WHEN a.seats <= 200 THEN '51-200'
+              ELSE '201+' END AS seat_band,
+         t.first_response_time_minutes > g.minutes AS late
+  FROM c_support_tickets t JOIN targets g ON g.priority = t.priority JOIN c_accounts a ON a.account_id = t.account_id
+  WHERE t.submitted_at IS NOT NULL AND t.first_response_time_minutes IS NOT NULL
+        AND a.plan_tier IS NOT NULL AND a.seats IS NOT NULL
+),
+per_account AS (
+  SELECT week_start, plan_tier, seat_band, account_id, count(*) AS tickets, {cnt_if('late')} AS breaches
+  FROM answered GROUP BY ALL
+)
+SELECT week_start, plan_tier, seat_band, {_big('sum(tickets)')} AS tickets, {_big('sum(breaches)')} AS breaches,
+       {rnd(f"{div('sum(breaches)', 'sum(tickets)')} * {_d('100')}", 2)} AS breach_rate_pct,
+       coalesce(list(account_id ORDER BY breaches DESC, account_id) FILTER (WHERE breaches > 0), [])[1:5] AS most_affected
+FROM per_account GROUP BY week_start, plan_tier, seat_band
+"""

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens import AS_OF_DEFAULT
-from churnlens.operators import charts, cleaning, insights, modeling, quality, reports
+from churnlens.operators import charts, cleaning, insights, modeling, quality, reports, retention, support
 from churnlens.operators.cleaning import CleanTables
 from churnlens.operators.master import LABEL_COLUMNS, build_master, engagement_score, revenue_tiers
 from churnlens.operators.rollups import subscription_rollup, ticket_rollup, usage_rollup
-from churnlens.plans import stages
+from churnlens.plans import quarantine, stages
 from churnlens.sources.schemas import RAW_TABLES
 from churnlens.sources.tables import input_files, read_raw_table, read_raw_tables, read_table
 from churnlens.sources.sinks import write_table
@@ -289,8 +289,50 @@ def approx_usage_duration_quantiles(spark: SparkSession, folder: str) -> DataFra
     return insights.approx_usage_duration_quantiles(_usage(spark, folder))
 
 
+# Retention and support -------------------------------------------------------
+
+def subscription_survival(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.subscription_survival(clean_subscriptions(spark, folder))
+
+
+def winback_campaign_list(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.winback_campaign_list(
+        clean_accounts(spark, folder), clean_subscriptions(spark, folder), clean_churn_events(spark, folder)
+    )
+
+
+def usage_before_churn(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.usage_before_churn(
+        _usage(spark, folder), clean_subscriptions(spark, folder), clean_churn_events(spark, folder)
+    )
+
+
+def feature_retention_lift(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.feature_retention_lift(
+        _usage(spark, folder), clean_subscriptions(spark, folder), clean_accounts(spark, folder)
+    )
+
+
+def churn_feedback_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.churn_feedback_terms(_raw(spark, folder, "churn_events"))
+
+
+def account_label_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.account_label_changes(
+        clean_accounts(spark, folder), clean_subscriptions(spark, folder), _usage(spark, folder)
+    )
+
+
+def support_sla_breaches(spark: SparkSession, folder: str) -> DataFrame:
+    return support.support_sla_breaches(_tickets(spark, folder), clean_accounts(spark, folder))
+
+
 # Data quality --------------------------------------------------------------
 
+def quarantine_broken_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quarantine.quarantine_broken_rows(read_raw_tables(spark, folder), scratch_path(spark, "quarantine"))
+
+
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.table_profile(_stored_dict(spark, folder))
 
@@ -403,6 +445,16 @@ def usage_stream_account_totals(spark: SparkSession, folder: str) -> DataFrame:
     return streaming_jobs.usage_account_totals(spark, folder, _raw(spark, folder, "subscriptions"), out, ckpt)
 
 
+def ticket_error_context(spark: SparkSession, folder: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "ticket-error-context")
+    usage = cleaning.clean_feature_usage(_raw(spark, folder, "feature_usage"), float("inf")).withColumn(
+        "error_count", F.col("error_count").cast("bigint")
+    )
+    # Every micro-batch reads the reduced errors, so they are stored once.
+    errors = support.daily_errors(usage, clean_subscriptions(spark, folder)).checkpoint()
+    return streaming_jobs.ticket_error_context(spark, folder, errors, out, ckpt)
+
+
 def live_churn_kpis(spark: SparkSession, folder: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "live-churn-kpis")
     return streaming_kpis.live_churn_kpis(

@@ -60,6 +60,12 @@ PAIRS = {
     "cohort_age_retention": (jobs.cohort_age_retention, R.COHORT_AGE_RETENTION_SQL),
     "mrr_movements_monthly": (jobs.mrr_movements_monthly, R.MRR_MOVEMENTS_MONTHLY_SQL),
     "net_revenue_retention_by_cohort": (jobs.net_revenue_retention_by_cohort, R.NET_REVENUE_RETENTION_BY_COHORT_SQL),
+    "subscription_survival": (jobs.subscription_survival, R.SUBSCRIPTION_SURVIVAL_SQL),
+    "winback_campaign_list": (jobs.winback_campaign_list, R.WINBACK_CAMPAIGN_LIST_SQL),
+    "usage_before_churn": (jobs.usage_before_churn, R.USAGE_BEFORE_CHURN_SQL),
+    "feature_retention_lift": (jobs.feature_retention_lift, R.FEATURE_RETENTION_LIFT_SQL),
+    "churn_feedback_terms": (jobs.churn_feedback_terms, R.CHURN_FEEDBACK_TERMS_SQL),
+    "support_sla_breaches": (jobs.support_sla_breaches, R.SUPPORT_SLA_BREACHES_SQL),
 }
 
 
