@@ -205,14 +205,14 @@ class RawSchemaError(ValueError):
 
 
 def assert_raw_schema(stored: dict[str, DataFrame]) -> None:
-    """Stop the run when a declared raw column is missing or mistyped."""
+    """Stop the run when a declared raw column is missing or mistyped; ids may also be text."""
     problems = []
     for name in RAW_TABLES:
         actual = {f.name: f.dataType.simpleString() for f in stored[name].schema.fields}
         for column, dtype in declared_columns(name):
             if column not in actual:
                 problems.append(f"{name}.{column} is missing")
-            elif actual[column] != dtype:
+            elif actual[column] != dtype and not (column.endswith("_id") and actual[column] == "string"):
                 problems.append(f"{name}.{column} is {actual[column]}, expected {dtype}")
     if problems:
         raise RawSchemaError("; ".join(problems))

@@ -19,10 +19,11 @@ back from the written tables, which also cuts the lineage between stages.
 from __future__ import annotations
 
 import hashlib
-from concurrent.futures import ThreadPoolExecutor
 import json
 import os
-from dataclasses import dataclass
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -44,7 +45,7 @@ from churnlens.operators.reports import (
 )
 from churnlens.sources.schemas import RAW_KEYS, RAW_TABLES
 from churnlens.sources.sinks import table_exists, write_table
-from churnlens.sources.tables import RawTables, input_files, read_raw_table, read_raw_tables, read_table
+from churnlens.sources.tables import RawTables, input_files, read_raw_tables, read_table
 
 CLEAN_DIR = "clean"
 AUDIT_DIR = "audit"
@@ -75,7 +76,8 @@ def _path(out: str, *parts: str) -> str:
 WRITE_CONCURRENCY = 4
 
 
-def write_tables(outputs: list[tuple[DataFrame, str, bool]], concurrency: int = WRITE_CONCURRENCY) -> None:
+def write_tables(outputs: list[tuple[DataFrame, str, bool]], fmt: str = "parquet",
+                 concurrency: int = WRITE_CONCURRENCY) -> None:
     """Write independent (frame, path, single_file) outputs as concurrent jobs.
 
     Spark schedules jobs submitted from several threads side by side, so one
@@ -83,15 +85,15 @@ def write_tables(outputs: list[tuple[DataFrame, str, bool]], concurrency: int =
     returns when every write has finished and raises the first failure.
     """
     with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
-        futures = [pool.submit(write_table, df, path, single_file=single) for df, path, single in outputs]
+        futures = [pool.submit(write_table, df, path, fmt, single) for df, path, single in outputs]
         for future in futures:
             future.result()
 
 
-def _counts(spark: SparkSession, label: str, paths: list[tuple[str, str]]) -> DataFrame:
+def _counts(spark: SparkSession, label: str, paths: list[tuple[str, str]], fmt: str) -> DataFrame:
     """(label, row_count) rows counted from the written tables."""
     frames = [
-        read_table(spark, p).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias(label), "row_count")
+        read_table(spark, p, fmt).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias(label), "row_count")
         for name, p in paths
     ]
     return reduce(DataFrame.unionByName, frames)
@@ -105,11 +107,13 @@ class RunParams:
     output_folder: str
     as_of: str = AS_OF_DEFAULT
     input_format: str = "parquet"
+    output_format: str = "parquet"
+    text_ids: bool = False
+    null_tokens: tuple[str, ...] = ()
 
     def fingerprint(self, spark: SparkSession) -> str:
         files = input_files(spark, self.input_folder, self.input_format)
-        payload = json.dumps({"in": self.input_folder, "out": self.output_folder, "as_of": self.as_of,
-                              "fmt": self.input_format, "files": files}, sort_keys=True)
+        payload = json.dumps({**asdict(self), "files": files}, sort_keys=True)
         return hashlib.sha256(payload.encode()).hexdigest()
 
 
@@ -134,7 +138,7 @@ def write_marker(spark: SparkSession, out: str, stage: str, token: str) -> None:
 
 
 def clean_stage(spark: SparkSession, raw: RawTables, out: str, as_of: str = AS_OF_DEFAULT,
-                audit: bool = True) -> DataFrame:
+                audit: bool = True, fmt: str = "parquet") -> DataFrame:
     """Clean the raw tables, audit them and write six tables; returns (table_name, row_count).
 
     The audit (null counts, repeated rows and repeated keys of each raw table)
@@ -151,55 +155,55 @@ def clean_stage(spark: SparkSession, raw: RawTables, out: str, as_of: str = AS_O
         ]
     cleaned = clean_tables(raw, as_of).as_dict()
     outputs += [(cleaned[name], _path(out, CLEAN_DIR, name), False) for name in CLEAN_OUTPUTS]
-    write_tables(outputs)
-    return _counts(spark, "table_name", [(n, _path(out, CLEAN_DIR, n)) for n in CLEAN_OUTPUTS])
+    write_tables(outputs, fmt)
+    return _counts(spark, "table_name", [(n, _path(out, CLEAN_DIR, n)) for n in CLEAN_OUTPUTS], fmt)
 
 
-def read_clean_tables(spark: SparkSession, out: str) -> CleanTables:
+def read_clean_tables(spark: SparkSession, out: str, fmt: str = "parquet") -> CleanTables:
     """The cleaned tables written by :func:`clean_stage`."""
-    return CleanTables(**{n: read_table(spark, _path(out, CLEAN_DIR, n)) for n in CLEAN_OUTPUTS[:5]})
+    return CleanTables(**{n: read_table(spark, _path(out, CLEAN_DIR, n), fmt) for n in CLEAN_OUTPUTS[:5]})
 
 
-def build_master_stage(spark: SparkSession, out: str) -> DataFrame:
+def build_master_stage(spark: SparkSession, out: str, fmt: str = "parquet") -> DataFrame:
     """Build the account master from the cleaned tables and write it; returns the written master."""
-    master = build_master(read_clean_tables(spark, out))
-    write_table(master, _path(out, MASTER_TABLE))
-    return read_table(spark, _path(out, MASTER_TABLE))
+    master = build_master(read_clean_tables(spark, out, fmt))
+    write_table(master, _path(out, MASTER_TABLE), fmt)
+    return read_table(spark, _path(out, MASTER_TABLE), fmt)
 
 
-def churn_metrics_stage(spark: SparkSession, out: str, raw_events: DataFrame) -> DataFrame:
+def churn_metrics_stage(spark: SparkSession, out: str, raw_events: DataFrame, fmt: str = "parquet") -> DataFrame:
     """Write the KPI, segment, engagement and reason reports; returns (report, row_count)."""
-    master = read_table(spark, _path(out, MASTER_TABLE))
+    master = read_table(spark, _path(out, MASTER_TABLE), fmt)
     reports = {
         "core_metrics": core_metrics(master),
         "segment_summary": segment_summary(master),
         "engagement_comparison": engagement_comparison(master),
         "churn_reason_summary": churn_reason_summary(raw_events),
     }
-    write_tables([(df, _path(out, name), True) for name, df in reports.items()])
-    return _counts(spark, "report", [(n, _path(out, n)) for n in reports])
+    write_tables([(df, _path(out, name), True) for name, df in reports.items()], fmt)
+    return _counts(spark, "report", [(n, _path(out, n)) for n in reports], fmt)
 
 
-def cohort_stage(spark: SparkSession, out: str) -> DataFrame:
+def cohort_stage(spark: SparkSession, out: str, fmt: str = "parquet") -> DataFrame:
     """Write the monthly cohort, quarterly cohort and heatmap reports; returns (report, row_count)."""
-    master = read_table(spark, _path(out, MASTER_TABLE))
+    master = read_table(spark, _path(out, MASTER_TABLE), fmt)
     reports = {
         "cohort_retention": cohort_retention(master),
         "cohort_by_quarter": cohort_by_quarter(master),
         "churn_heatmap": churn_heatmap(master),
     }
-    write_tables([(df, _path(out, name), True) for name, df in reports.items()])
-    return _counts(spark, "report", [(n, _path(out, n)) for n in reports])
+    write_tables([(df, _path(out, name), True) for name, df in reports.items()], fmt)
+    return _counts(spark, "report", [(n, _path(out, n)) for n in reports], fmt)
 
 
-def export_manifest(spark: SparkSession, out: str) -> DataFrame:
+def export_manifest(spark: SparkSession, out: str, fmt: str = "parquet") -> DataFrame:
     """Presence, size and columns of the eight dashboard tables in ``out``; never raises on a missing table."""
-    present = {name: table_exists(spark, _path(out, name)) for name, _ in DASHBOARD_TABLES}
+    present = {name: table_exists(spark, _path(out, name), fmt) for name, _ in DASHBOARD_TABLES}
     all_present = all(present.values())
     frames = []
     for i, (name, purpose) in enumerate(DASHBOARD_TABLES):
         if present[name]:
-            df = read_table(spark, _path(out, name))
+            df = read_table(spark, _path(out, name), fmt)
             base = df.agg(F.count(F.lit(1)).alias("row_count")).select(
                 "row_count", F.lit(len(df.columns)).cast("long").alias("column_count"),
                 F.lit(",".join(df.columns)).alias("column_names"),
@@ -218,26 +222,28 @@ def export_manifest(spark: SparkSession, out: str) -> DataFrame:
 
 
 def monthly_refresh_run(spark: SparkSession, input_folder: str, output_folder: str,
-                        as_of: str = AS_OF_DEFAULT, input_format: str = "parquet") -> DataFrame:
+                        as_of: str = AS_OF_DEFAULT, input_format: str = "parquet", output_format: str = "parquet",
+                        text_ids: bool = False, null_tokens: Sequence[str] = ()) -> DataFrame:
     """Raw tables to cleaned tables, master, seven reports and a manifest; safe to restart.
 
+    Both formats are ``parquet`` or ``csv``; ``text_ids`` and ``null_tokens`` say how CSV input is read.
+
     The raw schemas are checked first and a missing or mistyped column stops
     the run before anything is written.
     """
-    params = RunParams(input_folder, output_folder, as_of, input_format)
+    params = RunParams(input_folder, output_folder, as_of, input_format, output_format, text_ids, tuple(null_tokens))
     if input_format == "parquet":
         quality.assert_raw_schema({n: spark.read.parquet(os.path.join(input_folder, f"{n}.parquet"))
                                    for n in RAW_TABLES})
-    stored = {n: read_raw_table(spark, input_folder, n, input_format) for n in RAW_TABLES}
-    raw = read_raw_tables(spark, input_folder, input_format)
+    raw = read_raw_tables(spark, input_folder, input_format, text_ids, null_tokens)
     fingerprint = params.fingerprint(spark)
-    out = output_folder
+    out, fmt = output_folder, output_format
     upstream = None
     stages = [
-        ("clean", lambda: clean_stage(spark, raw, out, as_of)),
-        ("master", lambda: build_master_stage(spark, out)),
-        ("churn_metrics", lambda: churn_metrics_stage(spark, out, stored["churn_events"])),
-        ("cohort", lambda: cohort_stage(spark, out)),
+        ("clean", lambda: clean_stage(spark, raw, out, as_of, fmt=fmt)),
+        ("master", lambda: build_master_stage(spark, out, fmt)),
+        ("churn_metrics", lambda: churn_metrics_stage(spark, out, raw.churn_events, fmt)),
+        ("cohort", lambda: cohort_stage(spark, out, fmt)),
     ]
     for i, (stage, run) in enumerate(stages):
         token = _stage_token(fingerprint, stage, upstream)
@@ -249,9 +255,8 @@ def monthly_refresh_run(spark: SparkSession, input_folder: str, output_folder: s
             run()
             write_marker(spark, out, stage, token)
         upstream = token
-    manifest = export_manifest(spark, out)
-    write_table(manifest, _path(out, "manifest"), single_file=True)
-    return read_table(spark, _path(out, "manifest"))
+    write_table(export_manifest(spark, out, fmt), _path(out, "manifest"), fmt, single_file=True)
+    return read_table(spark, _path(out, "manifest"), fmt)
 
 
 def preview_clean_tables(spark: SparkSession, clean: CleanTables) -> DataFrame:

@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 
+# Holds the schema of a CSV table, inside its folder; Spark skips names with a leading underscore.
+SCHEMA_FOLDER = "_schema"
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", single_file: bool = False) -> None:
     """Replace the table at ``path`` with ``df``.
@@ -21,8 +24,12 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", single_file: boo
     if fmt == "csv":
         # Keep text exactly as it is: the CSV writer strips outer white space by default.
         writer = (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
-                  .option("ignoreTrailingWhiteSpace", False))
+                  .option("ignoreTrailingWhiteSpace", False).option("escape", '"'))
     writer.format(fmt).save(path)
+    if fmt == "csv":
+        df.sparkSession.createDataFrame([(df.schema.json(),)], "value string").coalesce(1).write.text(
+            f"{path}/{SCHEMA_FOLDER}"
+        )
 
 
 def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:

@@ -2,14 +2,15 @@
 
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from churnlens.functions import TENURE_GROUPS
 from churnlens.operators.reports import churn_by, segment_summary
 from churnlens.operators.shaping import filter_by_churn, sort_by_ordinal, sort_report, stack_segments
-from churnlens.sources.schemas import RAW_TABLES
+from churnlens.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 from churnlens.sources.sinks import write_table
-from churnlens.sources.tables import read_raw_table
+from churnlens.sources.tables import read_raw_table, read_table
 from tests.builders import table
 
 
@@ -58,3 +59,23 @@ def test_country_code_na_is_not_null_in_csv(spark, scratch):
     write_table(df, os.path.join(scratch, "accounts.csv"), fmt="csv")
     back = read_raw_table(spark, scratch, "accounts", fmt="csv").orderBy("account_id").collect()
     assert [r["country"] for r in back] == ["NA", None]
+
+
+def test_a_csv_written_by_pandas_is_read_with_its_types(spark, scratch):
+    rows = pd.DataFrame({
+        "seats": [4.0, None, 12345678.0], "account_id": ["A17", "A2", "A3"], "account_name": ['a "b", c', "x\ny", "n/a"],
+        "is_trial": [True, False, None], "signup_date": ["2024-01-02", None, "é"],
+    }).reindex(columns=["seats"] + [f.name for f in RAW_SCHEMAS["accounts"].fields if f.name != "seats"])
+    rows.to_csv(os.path.join(scratch, "accounts.csv"), index=False)
+    back = read_raw_table(spark, scratch, "accounts", "csv", text_ids=True, null_tokens=["n/a"])
+    assert [tuple(r) for r in back.select("account_id", "seats", "account_name", "is_trial", "signup_date").collect()] == [
+        ("A17", 4, 'a "b", c', True, "2024-01-02"), ("A2", None, "x\ny", False, None), ("A3", 12345678, None, None, "é"),
+    ]
+
+
+def test_csv_tables_keep_their_types_when_empty_too(spark, scratch):
+    df = spark.sql("SELECT 'A1' AS id, date'2024-01-02' AS day, 0.1D AS x, timestamp_ntz'2024-03-10 02:30:00' AS t, 'q\"\\\\' AS s")
+    for name, rows in {"full": df, "empty": df.where("x > 1")}.items():
+        write_table(rows, os.path.join(scratch, name), "csv")
+        back = read_table(spark, os.path.join(scratch, name), "csv")
+        assert back.dtypes == df.dtypes and back.collect() == rows.collect()
