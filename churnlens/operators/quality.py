@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions import rnd, safe_div
@@ -76,6 +76,43 @@ def duplicate_keys(tables: dict[str, DataFrame], keys: dict[str, str] = RAW_KEYS
     return _union(frames)
 
 
+def raw_audit(tables: dict[str, DataFrame], keys: dict[str, str] = RAW_KEYS) -> dict[str, DataFrame]:
+    """The tables of ``null_counts``, ``duplicate_rows`` and ``duplicate_keys`` from one scan per table.
+
+    Whole rows are counted first; their counts are then summed per key, nulls included, and in
+    the end over the table, which leaves one row per table to store.
+    """
+    frames = []
+    for name, df in tables.items():
+        key, n, nulls = keys[name], F.col("_n"), [f"_null{i}" for i in range(len(df.columns))]
+        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        per_key = per_row.groupBy(F.col(key).alias("_key")).agg(
+            F.count(F.lit(1)).alias("_distinct"), F.sum("_n").alias("_n"),
+            *[F.sum(F.when(F.col(c).isNull(), F.col("_n")).otherwise(0)).alias(a) for c, a in zip(df.columns, nulls)],
+        )
+        total = per_key.agg(
+            *[F.coalesce(F.sum(value), F.lit(0)).alias(c) for c, value in {
+                "rows": n, "distinct_rows": F.col("_distinct"), "duplicate_rows": n - F.col("_distinct"),
+                "duplicate_keys": F.when(F.col("_key").isNotNull(), n - 1), **{a: F.col(a) for a in nulls},
+            }.items()],
+            F.count("_key").alias("distinct_keys"),
+            F.count_if(F.col("_key").isNotNull() & (n > 1)).alias("keys_repeated"),
+        )
+        frames.append(total.select(
+            F.lit(name).alias("table_name"), F.lit(key).alias("key_column"), "rows", "distinct_rows", "duplicate_rows",
+            "distinct_keys", "duplicate_keys", "keys_repeated",
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(a).alias("null_count"))
+                      for c, a in zip(df.columns, nulls)]).alias("nulls"),
+        ))
+    audit = _union(frames).checkpoint()
+    return {
+        "null_counts": audit.select("table_name", "rows", F.inline("nulls")).select(
+            "table_name", "column_name", "null_count", (F.col("rows") - F.col("null_count")).alias("non_null_count")),
+        "duplicate_rows": audit.select("table_name", "distinct_rows", "duplicate_rows"),
+        "duplicate_keys": audit.select("table_name", "key_column", "distinct_keys", "duplicate_keys", "keys_repeated"),
+    }
+
+
 def distinct_reason_codes(raw_events: DataFrame) -> DataFrame:
     """Every raw reason code exactly as stored, null included, with its event count."""
     return (
@@ -90,23 +127,28 @@ def key_cardinality(accounts: DataFrame, subscriptions: DataFrame, usage: DataFr
     def distinct_accounts(df: DataFrame) -> DataFrame:
         return df.agg(F.count_distinct("account_id").alias("v"))
 
+    def metrics(df: DataFrame, values: dict[tuple[int, str], str | Column]) -> DataFrame:
+        """One row per (position, metric), unfolded from a table's single row of figures."""
+        return df.select(F.inline(F.array(*[
+            F.struct(F.lit(i).alias("_pos"), F.lit(metric).alias("metric"),
+                     (F.col(v) if isinstance(v, str) else v).cast("double").alias("value"))
+            for (i, metric), v in values.items()
+        ])))
+
     subs = subscriptions.agg(
         F.count_distinct("account_id").alias("accounts"),
         F.count("account_id").alias("linked_rows"),
         F.count_distinct("subscription_id").alias("subs"),
     )
-    parts = [
-        ("accounts_in_accounts", distinct_accounts(accounts)),
-        ("accounts_in_subscriptions", subs.select(F.col("accounts").alias("v"))),
-        ("accounts_in_support_tickets", distinct_accounts(tickets)),
-        ("accounts_in_churn_events", distinct_accounts(events)),
-        ("subscriptions_in_usage", usage.agg(F.count_distinct("subscription_id").alias("v"))),
-        ("subscriptions_in_subscriptions", subs.select(F.col("subs").alias("v"))),
-        ("subs_per_account", subs.select(rnd(safe_div("linked_rows", "accounts"), 2).alias("v"))),
-    ]
     return _union([
-        df.select(F.lit(i).alias("_pos"), F.lit(metric).alias("metric"), F.col("v").cast("double").alias("value"))
-        for i, (metric, df) in enumerate(parts)
+        metrics(distinct_accounts(accounts), {(0, "accounts_in_accounts"): "v"}),
+        metrics(subs, {
+            (1, "accounts_in_subscriptions"): "accounts", (5, "subscriptions_in_subscriptions"): "subs",
+            (6, "subs_per_account"): rnd(safe_div("linked_rows", "accounts"), 2),
+        }),
+        metrics(distinct_accounts(tickets), {(2, "accounts_in_support_tickets"): "v"}),
+        metrics(distinct_accounts(events), {(3, "accounts_in_churn_events"): "v"}),
+        metrics(usage.agg(F.count_distinct("subscription_id").alias("v")), {(4, "subscriptions_in_usage"): "v"}),
     ]).orderBy("_pos").drop("_pos")
 
 

@@ -21,6 +21,8 @@ from churnlens.functions import (
     trim_text,
 )
 from churnlens.functions.columns import exact_sum_of_scaled, scaled
+from churnlens.sources.workspace import checkpoint_root
+
 
 def _churned() -> Column:
     return F.col("is_churned")
@@ -374,33 +376,33 @@ def mrr_movements_monthly(subscriptions: DataFrame, as_of: str) -> DataFrame:
     )
     contiguous = F.col("prev_month") == F.add_months(F.col("month"), -1)
     change = F.col("mrr") - F.col("prev_mrr")
-    movements = flagged.select(
-        "month",
-        F.when(F.col("prev_month").isNull(), F.col("mrr")).otherwise(zero).alias("new"),
-        F.when(F.col("prev_month").isNotNull() & ~contiguous, F.col("mrr")).otherwise(zero).alias("reactivation"),
-        F.when(contiguous & (change > 0), change).otherwise(zero).alias("expansion"),
-        F.when(contiguous & (change < 0), -change).otherwise(zero).alias("contraction"),
-        zero.alias("churned"),
-        F.col("mrr").alias("ending"),
-        F.lit(1).alias("active"),
-        F.col("prev_month").isNull().cast("int").alias("new_accounts"),
-        F.lit(0).alias("churned_accounts"),
-    )
+    movement = {
+        "month": F.col("month"),
+        "new": F.when(F.col("prev_month").isNull(), F.col("mrr")).otherwise(zero),
+        "reactivation": F.when(F.col("prev_month").isNotNull() & ~contiguous, F.col("mrr")).otherwise(zero),
+        "expansion": F.when(contiguous & (change > 0), change).otherwise(zero),
+        "contraction": F.when(contiguous & (change < 0), -change).otherwise(zero),
+        "churned": zero,
+        "ending": F.col("mrr"),
+        "active_accounts": F.lit(1),
+        "new_accounts": F.col("prev_month").isNull().cast("int"),
+        "churned_accounts": F.lit(0),
+    }
     gone_month = F.add_months(F.col("month"), 1)
-    churn = flagged.where(
-        (F.col("next_month").isNull() | (F.col("next_month") != gone_month)) & (gone_month <= as_of_month)
-    ).select(
-        gone_month.alias("month"), zero.alias("new"), zero.alias("reactivation"), zero.alias("expansion"),
-        zero.alias("contraction"), F.col("mrr").alias("churned"), zero.alias("ending"), F.lit(0).alias("active"),
-        F.lit(0).alias("new_accounts"), F.lit(1).alias("churned_accounts"),
-    )
-    totals = movements.unionByName(churn).groupBy("month").agg(
-        *[F.sum(c).alias(c) for c in ("new", "reactivation", "expansion", "contraction", "churned", "ending")],
-        F.sum("active").cast("long").alias("active_accounts"),
-        F.sum("new_accounts").cast("long").alias("new_accounts"),
-        F.sum("churned_accounts").cast("long").alias("churned_accounts"),
-    )
-    first = monthly.agg(F.min("month").alias("first"))
+    left = (F.col("next_month").isNull() | (F.col("next_month") != gone_month)) & (gone_month <= as_of_month)
+    churn = {**dict.fromkeys(["new", "reactivation", "expansion", "contraction", "ending"], zero),
+             **dict.fromkeys(["active_accounts", "new_accounts"], F.lit(0)),
+             "month": gone_month, "churned": F.col("mrr"), "churned_accounts": F.lit(1)}
+    # A covered month gives a movement and, if the account then leaves, a churn row of the month after.
+    rows = F.array_compact(F.array(
+        F.struct(*[value.alias(c) for c, value in movement.items()]),
+        F.when(left, F.struct(*[churn[c].alias(c) for c in movement])),
+    ))
+    checkpoint_root(subscriptions.sparkSession)
+    totals = flagged.select(F.inline(rows)).groupBy("month").agg(
+        *[F.sum(c).alias(c) for c in movement if c != "month"]
+    ).checkpoint()
+    first = totals.agg(F.min("month").alias("first"))
     grid = first.where(F.col("first").isNotNull()).select(
         F.explode(F.sequence(F.col("first"), as_of_month, F.expr("INTERVAL 1 MONTH"))).alias("month")
     )

@@ -46,6 +46,7 @@ from churnlens.operators.reports import (
 from churnlens.sources.schemas import RAW_KEYS, RAW_TABLES
 from churnlens.sources.sinks import table_exists, write_table
 from churnlens.sources.tables import RawTables, input_files, read_raw_tables, read_table
+from churnlens.sources.workspace import checkpoint_root
 
 CLEAN_DIR = "clean"
 AUDIT_DIR = "audit"
@@ -147,12 +148,8 @@ def clean_stage(spark: SparkSession, raw: RawTables, out: str, as_of: str = AS_O
     """
     outputs = []
     if audit:
-        raw_dict = raw.as_dict()
-        outputs += [
-            (quality.null_counts(raw_dict), _path(out, AUDIT_DIR, "null_counts"), True),
-            (quality.duplicate_rows(raw_dict), _path(out, AUDIT_DIR, "duplicate_rows"), True),
-            (quality.duplicate_keys(raw_dict), _path(out, AUDIT_DIR, "duplicate_keys"), True),
-        ]
+        checkpoint_root(spark)
+        outputs += [(df, _path(out, AUDIT_DIR, name), True) for name, df in quality.raw_audit(raw.as_dict()).items()]
     cleaned = clean_tables(raw, as_of).as_dict()
     outputs += [(cleaned[name], _path(out, CLEAN_DIR, name), False) for name in CLEAN_OUTPUTS]
     write_tables(outputs, fmt)

@@ -7,6 +7,7 @@ from churnlens.operators import quality
 from churnlens.operators.cleaning import clean_tables
 from churnlens.sources.schemas import RAW_KEYS, RAW_TABLES, declared_columns
 from churnlens.sources.tables import read_raw_tables
+from churnlens.sources.workspace import checkpoint_root
 
 
 def test_preview_shows_the_three_smallest_keys_as_json(spark, small_dir):
@@ -32,3 +33,12 @@ def test_table_profile_lists_stored_columns_and_rows(spark, small_dir):
         assert rows[name]["column_types"] == expected
         assert rows[name]["column_count"] == len(declared_columns(name))
         assert rows[name]["row_count"] == stored[name].count()
+
+
+def test_one_scan_audit_equals_the_single_reports(spark, data_root):
+    checkpoint_root(spark)
+    tables = read_raw_tables(spark, os.path.join(data_root, "odd")).as_dict()
+    for name, found in quality.raw_audit(tables).items():
+        expected = getattr(quality, name)(tables)
+        assert found.dtypes == expected.dtypes
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect())), name
