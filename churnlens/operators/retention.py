@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,6 @@ from churnlens.sources.workspace import checkpoint_root
 
 WINBACK_REASONS = ("budget", "pricing")
 WEEKS_BEFORE_CHURN = 12
-PREVIOUS_QUARTER_END = "2025-09-30"
 
 # A word is a run of letters, combining marks and digits of any script.
 WORD_PATTERN = r"[\p{L}\p{M}\p{Nd}]+"
@@ -39,13 +39,14 @@ def subscription_survival(subscriptions: DataFrame, as_of: str = AS_OF_DEFAULT)
         .groupBy("plan_tier", F.floor(F.col("days") / DAYS_PER_MONTH).cast("int").alias("age_months"))
         .agg(F.count(F.lit(1)).alias("subscriptions"), F.count_if("has_ended").alias("ended"))
     )
-    # Fill the gaps: each age also stands for the ages between the next lower one and itself.
+    # Fill the gaps: ages at which no subscription stands get zero counts.
     by_age = Window.partitionBy("plan_tier").orderBy("age_months")
     previous = F.coalesce(F.lag("age_months").over(by_age), F.lit(-1))
     gaps = counts.withColumn("first", previous + 1)
+    counted = F.col("age") == F.col("age_months")
     every_age = gaps.withColumn("age", F.explode(F.sequence("first", "age_months"))).select(
         "plan_tier", F.col("age").alias("age_months"),
-        *[F.when(F.col("age") == F.col("age_months"), F.col(c)).otherwise(0).alias(c) for c in ["subscriptions", "ended"]],
+        *[F.when(counted, F.col(c)).otherwise(0).alias(c) for c in ["subscriptions", "ended"]],
     )
     at_risk = F.sum("subscriptions").over(by_age.rowsBetween(Window.currentRow, Window.unboundedFollowing))
     kept = F.lit(1.0) - F.col("ended") / F.col("at_risk")
@@ -212,16 +213,23 @@ def _labels_on(accounts: DataFrame, subscriptions: DataFrame, usage: DataFrame,
     )
 
 
+def quarter_end_before(day: str) -> str:
+    year, month = int(day[:4]), int(day[5:7])
+    return str(date(year, month - (month - 1) % 3, 1) - timedelta(days=1))
+
+
 def account_label_changes(accounts: DataFrame, subscriptions: DataFrame, usage: DataFrame,
-                          as_of: str = AS_OF_DEFAULT, previous: str = PREVIOUS_QUARTER_END) -> DataFrame:
+                          as_of: str = AS_OF_DEFAULT, previous: str | None = None) -> DataFrame:
     """Accounts whose tenure group, engagement tier, revenue tier or risk flag differs between two days.
 
+    ``previous`` is by default the end of the quarter before ``as_of``.
+
     The labels of each day use only what was known on it: later signups, subscriptions and usage
     are left out, and an end that was still to come counts as none. Usage is scanned once and
     reduced per subscription and feature, apart for rows known on one day and on both.
     """
     checkpoint_root(accounts.sparkSession)
-    days = {"before": previous, "after": as_of}
+    days = {"before": previous or quarter_end_before(as_of), "after": as_of}
     reduced = (
         usage.where(F.col("subscription_id").isNotNull())
         .groupBy("subscription_id", "feature_name", *[_known_on("usage_date", d).alias(n) for n, d in days.items()])

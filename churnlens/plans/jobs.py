@@ -1,5 +1,6 @@
 """One runnable job per query: each takes a SparkSession and the folder of raw
-tables and returns the result DataFrame.
+tables and returns the result DataFrame. Jobs whose figures depend on the day
+of the report also take it as ``as_of``.
 
 Jobs that write (the stages, the refresh run) put their outputs in a fresh
 folder under the session's checkpoint folder, which on a cluster is shared
@@ -40,13 +41,13 @@ def _stored_dict(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 # Whole-table statistics and the account master of one input snapshot, kept for
 # the life of a Spark application so that reports share one build. The key holds
-# the application id, the folder, as_of and the path, size and time of change of
-# every input file, so new or replaced files give a new snapshot.
+# the application id, the folder and the path, size and time of change of every
+# input file, so new or replaced files give a new snapshot.
 _SNAPSHOTS: dict[tuple, dict] = {}
 
 
 def _snapshot(spark: SparkSession, folder: str) -> dict:
-    key = (spark.sparkContext.applicationId, folder, AS_OF_DEFAULT, tuple(input_files(spark, folder)))
+    key = (spark.sparkContext.applicationId, folder, tuple(input_files(spark, folder)))
     if key not in _SNAPSHOTS:
         _SNAPSHOTS[key] = {"raw": read_raw_tables(spark, folder)}
     return _SNAPSHOTS[key]
@@ -66,18 +67,18 @@ def _satisfaction_median(spark: SparkSession, folder: str) -> float | None:
     return snap["median"]
 
 
-def _clean(spark: SparkSession, folder: str) -> CleanTables:
+def _clean(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> CleanTables:
     raw = _snapshot(spark, folder)["raw"]
     return CleanTables(
         accounts=cleaning.clean_accounts(raw.accounts),
-        subscriptions=cleaning.clean_subscriptions(raw.subscriptions, AS_OF_DEFAULT),
+        subscriptions=cleaning.clean_subscriptions(raw.subscriptions, as_of),
         feature_usage=cleaning.clean_feature_usage(raw.feature_usage, _error_cap(spark, folder)),
         support_tickets=cleaning.clean_support_tickets(raw.support_tickets, _satisfaction_median(spark, folder)),
         churn_events=cleaning.clean_churn_events(raw.churn_events),
     )
 
 
-def _master(spark: SparkSession, folder: str) -> DataFrame:
+def _master(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     """The account master of the folder's current files, built once and written as Parquet.
 
     The table lives under the session's shared checkpoint folder, so it
@@ -85,11 +86,12 @@ def _master(spark: SparkSession, folder: str) -> DataFrame:
     and lets each report read only the columns it needs.
     """
     snap = _snapshot(spark, folder)
-    if "master" not in snap:
+    key = f"master of {as_of}"
+    if key not in snap:
         path = scratch_path(spark, "account-master-snapshot")
-        write_table(build_master(_clean(spark, folder)), path)
-        snap["master"] = spark.read.parquet(path)
-    return snap["master"]
+        write_table(build_master(_clean(spark, folder, as_of)), path)
+        snap[key] = spark.read.parquet(path)
+    return snap[key]
 
 
 # Cleaning ------------------------------------------------------------------
@@ -98,8 +100,8 @@ def clean_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_accounts(_raw(spark, folder, "accounts"))
 
 
-def clean_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_subscriptions(_raw(spark, folder, "subscriptions"), AS_OF_DEFAULT)
+def clean_subscriptions(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return cleaning.clean_subscriptions(_raw(spark, folder, "subscriptions"), as_of)
 
 
 def clean_feature_usage(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,129 +136,129 @@ def account_churn_status(spark: SparkSession, folder: str) -> DataFrame:
 
 # Rollups and features ------------------------------------------------------
 
-def subscription_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
-    return subscription_rollup(clean_subscriptions(spark, folder))
+def subscription_rollup_job(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return subscription_rollup(clean_subscriptions(spark, folder, as_of))
 
 
-def usage_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
-    return usage_rollup(clean_feature_usage(spark, folder), clean_subscriptions(spark, folder))
+def usage_rollup_job(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return usage_rollup(clean_feature_usage(spark, folder), clean_subscriptions(spark, folder, as_of))
 
 
 def ticket_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
     return ticket_rollup(clean_support_tickets(spark, folder))
 
 
-def account_engagement_score(spark: SparkSession, folder: str) -> DataFrame:
+def account_engagement_score(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     checkpoint_root(spark)
     # The score's maxima and the scored rows both read the checkpointed rollup, so usage is scanned once.
-    return engagement_score(usage_rollup_job(spark, folder).checkpoint(eager=True)).select(
+    return engagement_score(usage_rollup_job(spark, folder, as_of).checkpoint(eager=True)).select(
         "account_id", "unique_features_used", "total_usage_count", "engagement_score"
     )
 
 
-def account_revenue_tier(spark: SparkSession, folder: str) -> DataFrame:
+def account_revenue_tier(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     # The ranking and the table of all accounts both read the checkpointed rollup, so subscriptions are scanned once.
     checkpoint_root(spark)
-    return revenue_tiers(clean_accounts(spark, folder), subscription_rollup_job(spark, folder).checkpoint())
+    return revenue_tiers(clean_accounts(spark, folder), subscription_rollup_job(spark, folder, as_of).checkpoint())
 
 
-def account_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return _master(spark, folder).select("account_id", *LABEL_COLUMNS)
+def account_labels(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return _master(spark, folder, as_of).select("account_id", *LABEL_COLUMNS)
 
 
-def build_account_master(spark: SparkSession, folder: str) -> DataFrame:
+def build_account_master(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     """Write the cleaned tables and the master, and return the written master."""
     out = scratch_path(spark, "account-master")
-    stages.clean_stage(spark, read_raw_tables(spark, folder), out, AS_OF_DEFAULT, audit=False).collect()
+    stages.clean_stage(spark, read_raw_tables(spark, folder), out, as_of, audit=False).collect()
     return stages.build_master_stage(spark, out)
 
 
 # Reports -------------------------------------------------------------------
 
-def core_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.core_metrics(_master(spark, folder))
+def core_metrics(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return reports.core_metrics(_master(spark, folder, as_of))
 
 
-def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.segment_summary(_master(spark, folder))
+def segment_summary(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return reports.segment_summary(_master(spark, folder, as_of))
 
 
-def engagement_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.engagement_comparison(_master(spark, folder))
+def engagement_comparison(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return reports.engagement_comparison(_master(spark, folder, as_of))
 
 
 def churn_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.churn_reason_summary(_raw(spark, folder, "churn_events"))
 
 
-def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.cohort_retention(_master(spark, folder))
+def cohort_retention(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return reports.cohort_retention(_master(spark, folder, as_of))
 
 
-def cohort_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.cohort_by_quarter(_master(spark, folder))
+def cohort_by_quarter(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return reports.cohort_by_quarter(_master(spark, folder, as_of))
 
 
-def churn_heatmap(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.churn_heatmap(_master(spark, folder))
+def churn_heatmap(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return reports.churn_heatmap(_master(spark, folder, as_of))
 
 
-def churn_by(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.churn_by(_master(spark, folder), "plan_tier")
+def churn_by(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return reports.churn_by(_master(spark, folder, as_of), "plan_tier")
 
 
 # Charts and insights -------------------------------------------------------
 
-def churn_share(spark: SparkSession, folder: str) -> DataFrame:
-    return charts.churn_share(_master(spark, folder))
+def churn_share(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return charts.churn_share(_master(spark, folder, as_of))
 
 
-def churn_rate_by_plan(spark: SparkSession, folder: str) -> DataFrame:
-    return charts.churn_rate_by_plan(_master(spark, folder))
+def churn_rate_by_plan(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return charts.churn_rate_by_plan(_master(spark, folder, as_of))
 
 
-def churn_rate_by_tenure(spark: SparkSession, folder: str) -> DataFrame:
-    return charts.churn_rate_by_tenure(_master(spark, folder))
+def churn_rate_by_tenure(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return charts.churn_rate_by_tenure(_master(spark, folder, as_of))
 
 
-def engagement_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return charts.engagement_histogram(_master(spark, folder))
+def engagement_histogram(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return charts.engagement_histogram(_master(spark, folder, as_of))
 
 
 def reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     return charts.reason_counts(_raw(spark, folder, "churn_events"))
 
 
-def retention_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return charts.retention_trend(cohort_retention(spark, folder))
+def retention_trend(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return charts.retention_trend(cohort_retention(spark, folder, as_of))
 
 
-def revenue_impact(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.revenue_impact(core_metrics(spark, folder))
+def revenue_impact(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return insights.revenue_impact(core_metrics(spark, folder, as_of))
 
 
 def reason_share(spark: SparkSession, folder: str) -> DataFrame:
     return insights.reason_share(_raw(spark, folder, "churn_events"))
 
 
-def cohort_extremes(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.cohort_extremes(cohort_retention(spark, folder))
+def cohort_extremes(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return insights.cohort_extremes(cohort_retention(spark, folder, as_of))
 
 
-def segment_drilldown(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.segment_drilldown(_master(spark, folder), F.col("signup_month") == F.lit("2023-02"))
+def segment_drilldown(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return insights.segment_drilldown(_master(spark, folder, as_of), F.col("signup_month") == F.lit("2023-02"))
 
 
-def referral_cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.referral_cohort_revenue(_master(spark, folder))
+def referral_cohort_revenue(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return insights.referral_cohort_revenue(_master(spark, folder, as_of))
 
 
-def upgrade_funnel_by_industry(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.upgrade_funnel_by_industry(clean_subscriptions(spark, folder), clean_accounts(spark, folder))
+def upgrade_funnel_by_industry(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return insights.upgrade_funnel_by_industry(clean_subscriptions(spark, folder, as_of), clean_accounts(spark, folder))
 
 
-def beta_feature_adoption(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.beta_feature_adoption(clean_feature_usage(spark, folder), clean_subscriptions(spark, folder))
+def beta_feature_adoption(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return insights.beta_feature_adoption(clean_feature_usage(spark, folder), clean_subscriptions(spark, folder, as_of))
 
 
 def support_latency_by_seats_plan(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,22 +269,22 @@ def ticket_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
     return insights.ticket_volume_daily(_tickets(spark, folder))
 
 
-def feature_adoption_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.feature_adoption_monthly(_usage(spark, folder), clean_subscriptions(spark, folder))
+def feature_adoption_monthly(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return insights.feature_adoption_monthly(_usage(spark, folder), clean_subscriptions(spark, folder, as_of))
 
 
-def high_risk_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.high_risk_accounts(_master(spark, folder))
+def high_risk_accounts(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return insights.high_risk_accounts(_master(spark, folder, as_of))
 
 
-def top_features_by_plan(spark: SparkSession, folder: str) -> DataFrame:
+def top_features_by_plan(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     return insights.top_features_by_plan(
-        _usage(spark, folder), clean_subscriptions(spark, folder), clean_accounts(spark, folder)
+        _usage(spark, folder), clean_subscriptions(spark, folder, as_of), clean_accounts(spark, folder)
     )
 
 
-def approx_feature_reach(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.approx_feature_reach(_usage(spark, folder), clean_subscriptions(spark, folder))
+def approx_feature_reach(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return insights.approx_feature_reach(_usage(spark, folder), clean_subscriptions(spark, folder, as_of))
 
 
 def approx_usage_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,25 +293,26 @@ def approx_usage_duration_quantiles(spark: SparkSession, folder: str) -> DataFra
 
 # Retention and support -------------------------------------------------------
 
-def subscription_survival(spark: SparkSession, folder: str) -> DataFrame:
-    return retention.subscription_survival(clean_subscriptions(spark, folder))
+def subscription_survival(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return retention.subscription_survival(clean_subscriptions(spark, folder, as_of), as_of)
 
 
-def winback_campaign_list(spark: SparkSession, folder: str) -> DataFrame:
+def winback_campaign_list(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     return retention.winback_campaign_list(
-        clean_accounts(spark, folder), clean_subscriptions(spark, folder), clean_churn_events(spark, folder)
+        clean_accounts(spark, folder), clean_subscriptions(spark, folder, as_of), clean_churn_events(spark, folder),
+        as_of,
     )
 
 
-def usage_before_churn(spark: SparkSession, folder: str) -> DataFrame:
+def usage_before_churn(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     return retention.usage_before_churn(
-        _usage(spark, folder), clean_subscriptions(spark, folder), clean_churn_events(spark, folder)
+        _usage(spark, folder), clean_subscriptions(spark, folder, as_of), clean_churn_events(spark, folder)
     )
 
 
-def feature_retention_lift(spark: SparkSession, folder: str) -> DataFrame:
+def feature_retention_lift(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     return retention.feature_retention_lift(
-        _usage(spark, folder), clean_subscriptions(spark, folder), clean_accounts(spark, folder)
+        _usage(spark, folder), clean_subscriptions(spark, folder, as_of), clean_accounts(spark, folder)
     )
 
 
@@ -317,9 +320,9 @@ def churn_feedback_terms(spark: SparkSession, folder: str) -> DataFrame:
     return retention.churn_feedback_terms(_raw(spark, folder, "churn_events"))
 
 
-def account_label_changes(spark: SparkSession, folder: str) -> DataFrame:
+def account_label_changes(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     return retention.account_label_changes(
-        clean_accounts(spark, folder), clean_subscriptions(spark, folder), _usage(spark, folder)
+        clean_accounts(spark, folder), clean_subscriptions(spark, folder, as_of), _usage(spark, folder), as_of
     )
 
 
@@ -371,8 +374,8 @@ def join_fanout(spark: SparkSession, folder: str) -> DataFrame:
     return quality.join_fanout(_raw(spark, folder, "accounts"), _raw(spark, folder, "subscriptions"))
 
 
-def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return stages.preview_clean_tables(spark, _clean(spark, folder))
+def preview_rows(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return stages.preview_clean_tables(spark, _clean(spark, folder, as_of))
 
 
 def validate_raw_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -381,15 +384,15 @@ def validate_raw_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 # Stages --------------------------------------------------------------------
 
-def clean_stage(spark: SparkSession, folder: str) -> DataFrame:
+def clean_stage(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     out = scratch_path(spark, "clean-stage")
-    return stages.clean_stage(spark, read_raw_tables(spark, folder), out, AS_OF_DEFAULT)
+    return stages.clean_stage(spark, read_raw_tables(spark, folder), out, as_of)
 
 
 def _with_master(spark: SparkSession, folder: str, name: str) -> str:
     """An output folder that holds the shared account master."""
     out = scratch_path(spark, name)
-    write_table(_master(spark, folder), f"{out}/{stages.MASTER_TABLE}")
+    write_table(_master(spark, folder, as_of), f"{out}/{stages.MASTER_TABLE}")
     return out
 
 
@@ -403,13 +406,13 @@ def cohort_stage(spark: SparkSession, folder: str) -> DataFrame:
     return stages.cohort_stage(spark, out)
 
 
-def monthly_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
-    return stages.monthly_refresh_run(spark, folder, scratch_path(spark, "monthly-refresh"), AS_OF_DEFAULT)
+def monthly_refresh_run(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return stages.monthly_refresh_run(spark, folder, scratch_path(spark, "monthly-refresh"), as_of)
 
 
-def export_manifest(spark: SparkSession, folder: str) -> DataFrame:
+def export_manifest(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     out = scratch_path(spark, "export-manifest")
-    stages.monthly_refresh_run(spark, folder, out, AS_OF_DEFAULT).collect()
+    stages.monthly_refresh_run(spark, folder, out, as_of).collect()
     return stages.export_manifest(spark, out)
 
 
@@ -445,13 +448,13 @@ def usage_stream_account_totals(spark: SparkSession, folder: str) -> DataFrame:
     return streaming_jobs.usage_account_totals(spark, folder, _raw(spark, folder, "subscriptions"), out, ckpt)
 
 
-def ticket_error_context(spark: SparkSession, folder: str) -> DataFrame:
+def ticket_error_context(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "ticket-error-context")
     usage = cleaning.clean_feature_usage(_raw(spark, folder, "feature_usage"), float("inf")).withColumn(
         "error_count", F.col("error_count").cast("bigint")
     )
     # Every micro-batch reads the reduced errors, so they are stored once.
-    errors = support.daily_errors(usage, clean_subscriptions(spark, folder)).checkpoint()
+    errors = support.daily_errors(usage, clean_subscriptions(spark, folder, as_of)).checkpoint()
     return streaming_jobs.ticket_error_context(spark, folder, errors, out, ckpt)
 
 
@@ -465,36 +468,37 @@ def live_churn_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 # Models --------------------------------------------------------------------
 
-def _churn_model(spark: SparkSession, folder: str) -> modeling.ChurnModel:
+def _churn_model(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> modeling.ChurnModel:
     snap = _snapshot(spark, folder)
-    if "churn_model" not in snap:
-        snap["churn_model"] = modeling.train_churn_model(_master(spark, folder))
-    return snap["churn_model"]
+    key = f"churn model of {as_of}"
+    if key not in snap:
+        snap[key] = modeling.train_churn_model(_master(spark, folder, as_of))
+    return snap[key]
 
 
-def churn_prediction_model(spark: SparkSession, folder: str) -> DataFrame:
-    return _churn_model(spark, folder).predictions
+def churn_prediction_model(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return _churn_model(spark, folder, as_of).predictions
 
 
-def churn_driver_importance(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.churn_driver_importance(_master(spark, folder), _churn_model(spark, folder))
+def churn_driver_importance(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return modeling.churn_driver_importance(_master(spark, folder, as_of), _churn_model(spark, folder, as_of))
 
 
-def churn_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.churn_model_evaluation(_master(spark, folder), _churn_model(spark, folder))
+def churn_model_evaluation(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return modeling.churn_model_evaluation(_master(spark, folder, as_of), _churn_model(spark, folder, as_of))
 
 
 def support_workload_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return modeling.support_workload_forecast(_tickets(spark, folder))
 
 
-def cohort_age_retention(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.cohort_age_retention(clean_accounts(spark, folder), clean_subscriptions(spark, folder), AS_OF_DEFAULT)
+def cohort_age_retention(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return reports.cohort_age_retention(clean_accounts(spark, folder), clean_subscriptions(spark, folder, as_of), as_of)
 
 
-def mrr_movements_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.mrr_movements_monthly(clean_subscriptions(spark, folder), AS_OF_DEFAULT)
+def mrr_movements_monthly(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return reports.mrr_movements_monthly(clean_subscriptions(spark, folder, as_of), as_of)
 
 
-def net_revenue_retention_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.net_revenue_retention_by_cohort(clean_subscriptions(spark, folder), AS_OF_DEFAULT)
+def net_revenue_retention_by_cohort(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return reports.net_revenue_retention_by_cohort(clean_subscriptions(spark, folder, as_of), as_of)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from churnlens.functions import parse_date
 from churnlens.operators.cleaning import clean_tables
 from churnlens.operators.master import build_master
-from churnlens.operators.retention import account_label_changes
+from churnlens.operators.retention import account_label_changes, quarter_end_before
 from churnlens.operators.support import daily_errors
 from churnlens.plans.quarantine import quarantine_broken_rows
 from churnlens.sources.schemas import RAW_TABLES
@@ -45,6 +45,11 @@ def test_label_changes_equal_those_of_two_masters(spark, small_dir):
     assert not changes(previous="2025-12-31")
 
 
+def test_quarter_end_before():
+    days = ["2025-12-31", "2025-10-01", "2025-09-30", "2025-01-15"]
+    assert [quarter_end_before(d) for d in days] == ["2025-09-30", "2025-09-30", "2025-06-30", "2024-12-31"]
+
+
 def test_quarantine_names_each_broken_rule_once_per_id(spark, scratch):
     use = {"usage_id": 1, "subscription_id": 1, "usage_date": "2024-01-05", "feature_name": "a"}
     raw = raw_tables(
