@@ -70,9 +70,12 @@ def clean_subscriptions(raw: DataFrame, as_of: str = AS_OF_DEFAULT) -> DataFrame
     ).withColumn("tenure_months", subscription_tenure(F.col("start_date"), F.col("end_date"), as_of))
 
 
-def error_cap(raw_usage: DataFrame, quantile: float = ERROR_CAP_QUANTILE) -> float | None:
-    """Exact, interpolated quantile of all non-null raw error counts, repeats included."""
-    return exact_quantiles(raw_usage, "error_count", [quantile])[0]
+def error_cap(raw_usage: DataFrame, quantile: float = ERROR_CAP_QUANTILE, weight: str | None = None) -> float | None:
+    """Exact, interpolated quantile of all non-null raw error counts, repeats included.
+
+    ``weight`` names a column that says how many usage rows each row stands for.
+    """
+    return exact_quantiles(raw_usage, "error_count", [quantile], weight)[0]
 
 
 def clean_feature_usage(raw: DataFrame, cap: float | None = None) -> DataFrame:
@@ -97,9 +100,10 @@ def clean_feature_usage(raw: DataFrame, cap: float | None = None) -> DataFrame:
     )
 
 
-def satisfaction_median(raw_tickets: DataFrame) -> float | None:
-    """Exact median of all non-null satisfaction scores, copies included."""
-    return exact_quantiles(raw_tickets, "satisfaction_score", [0.5])[0]
+def satisfaction_median(raw_tickets: DataFrame, score: str = "satisfaction_score",
+                        weight: str | None = None) -> float | None:
+    """Exact median of all non-null satisfaction scores, copies included; ``weight`` as in :func:`error_cap`."""
+    return exact_quantiles(raw_tickets, score, [0.5], weight)[0]
 
 
 def clean_support_tickets(raw: DataFrame, median: float | None = None) -> DataFrame:

@@ -106,19 +106,25 @@ LABEL_COLUMNS = ["TenureGroup", "signup_month", "signup_year", "signup_quarter",
 
 def build_master(clean: CleanTables) -> DataFrame:
     """Assemble the 45-column account master from the cleaned tables."""
-    status = account_churn_status(clean.accounts).withColumnRenamed("is_trial", "is_trial_x")
+    usage = usage_rollup(clean.feature_usage, clean.subscriptions)
+    return master_of_rollups(clean.accounts, clean.subscriptions, usage, ticket_rollup(clean.support_tickets))
+
+
+def master_of_rollups(accounts: DataFrame, subscriptions: DataFrame, usage_rolled: DataFrame,
+                      tickets_rolled: DataFrame) -> DataFrame:
+    """Assemble the master from cleaned accounts and subscriptions and the rollups of usage and tickets."""
+    status = account_churn_status(accounts).withColumnRenamed("is_trial", "is_trial_x")
     # Rollups read by more than one branch are checkpointed at account grain, so
     # each input table is scanned once: the subscription rollup feeds the join
     # and the revenue rank; the usage rollup feeds the score's maxima and the join.
     checkpoint_root(status.sparkSession)
-    subs = subscription_rollup(clean.subscriptions).checkpoint(eager=True).withColumnRenamed("is_trial", "is_trial_y")
-    usage = engagement_score(usage_rollup(clean.feature_usage, clean.subscriptions).checkpoint(eager=True))
-    tickets = ticket_rollup(clean.support_tickets)
-    tiers = revenue_tiers(clean.accounts, subs).select("account_id", "RevenueTier")
+    subs = subscription_rollup(subscriptions).checkpoint(eager=True).withColumnRenamed("is_trial", "is_trial_y")
+    usage = engagement_score(usage_rolled.checkpoint(eager=True))
+    tiers = revenue_tiers(accounts, subs).select("account_id", "RevenueTier")
     joined = (
         status.join(subs, "account_id", "left")
         .join(usage, "account_id", "left")
-        .join(tickets, "account_id", "left")
+        .join(tickets_rolled, "account_id", "left")
         .join(tiers, "account_id", "left")
     )
     filled = joined.fillna(0, subset=ZERO_FILLED)

@@ -48,17 +48,19 @@ def global_row_number(df: DataFrame, order_cols: Sequence[str], out: str = "row_
     return ranked.withColumn(out, (F.col("_rows_before") + 1).cast("long")).drop("_one", "_rows_before")
 
 
-def exact_quantiles(df: DataFrame, column: str, quantiles: Sequence[float]) -> list[float | None]:
+def exact_quantiles(df: DataFrame, column: str, quantiles: Sequence[float],
+                    weight: str | None = None) -> list[float | None]:
     """Exact, linearly interpolated quantiles of the non-null values of ``column``.
 
     With the n values sorted as v[0..n-1] and h = q * (n - 1), the quantile is
     v[floor(h)] + (h - floor(h)) * (v[ceil(h)] - v[floor(h)]), the same rule as
     NumPy's default. Values are counted per distinct value first (a map-side
     combined aggregate), the distinct values are ranked on the cluster, and only
-    those at the wanted ranks are fetched.
+    those at the wanted ranks are fetched. With ``weight``, each row stands for that many values.
     """
-    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("w"))
+    times = F.lit(1).cast("long") if weight is None else F.col(weight)
+    values = df.select(F.col(column).cast("double").alias("v"), times.alias("w")).where(F.col("v").isNotNull())
+    counts = values.groupBy("v").agg(F.sum("w").alias("w"))
     ranked = global_cumulative_sum(counts, ["v"], "w", "before")
     n = ranked.agg(F.sum("w")).first()[0]
     if not n:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions import exact_mean, exact_sum, rnd, safe_div
-from churnlens.functions.columns import exact_sum_of_scaled, int_mean, scaled
+from churnlens.functions.columns import exact_sum_of_scaled, scaled
 
 
 def subscription_rollup(subscriptions: DataFrame) -> DataFrame:
@@ -77,8 +77,13 @@ def link_usage_to_accounts(usage: DataFrame, subscriptions: DataFrame) -> DataFr
 
 def usage_rollup(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Usage events, counts, duration, errors, distinct features and beta use per account."""
+    return roll_up_features(usage_by_subscription_feature(usage), subscriptions)
+
+
+def roll_up_features(partial: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """The usage rollup from partial totals, of which a subscription and feature may have several rows."""
     per_feature = (
-        usage_by_subscription_feature(usage)
+        partial
         .join(subscription_accounts(subscriptions), "subscription_id", "inner")
         .groupBy("account_id", "feature_name")
         .agg(
@@ -107,16 +112,37 @@ def ticket_rollup(tickets: DataFrame) -> DataFrame:
     ``escalation_rate`` is rounded to three decimals and then to two, so one
     escalation in 22 tickets gives 0.04.
     """
+    return roll_up_scores(tickets_by_score(tickets, "satisfaction_score_filled"))
+
+
+def tickets_by_score(tickets: DataFrame, score: str) -> DataFrame:
+    """Partial ticket totals per account and satisfaction score."""
+    return tickets.groupBy("account_id", F.col(score).alias("score")).agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count_if(F.col("escalation_flag")).alias("escalated"),
+        F.count_if(F.col("priority") == F.lit("urgent")).alias("urgent"),
+        F.sum(scaled("resolution_time_hours")).alias("resolution_scaled"),
+        F.count("resolution_time_hours").alias("resolution_n"),
+        F.sum("first_response_time_minutes").alias("response"),
+        F.count("first_response_time_minutes").alias("response_n"),
+    )
+
+
+def roll_up_scores(partial: DataFrame) -> DataFrame:
+    """The ticket rollup from partial totals, of which an account and score may have several rows."""
+    rated = F.sum(F.when(F.col("score").isNotNull(), F.col("tickets")))
+    rating = exact_sum_of_scaled(F.sum(scaled("score") * F.col("tickets")))
     rolled = (
-        tickets.where(F.col("account_id").isNotNull())
+        partial.where(F.col("account_id").isNotNull())
         .groupBy("account_id")
         .agg(
-            F.count(F.lit(1)).alias("total_tickets"),
-            F.count_if(F.col("escalation_flag")).alias("escalated_tickets"),
-            F.count_if(F.col("priority") == F.lit("urgent")).alias("urgent_tickets"),
-            rnd(exact_mean("resolution_time_hours"), 2).alias("avg_resolution_hours"),
-            rnd(int_mean("first_response_time_minutes"), 2).alias("avg_first_response_mins"),
-            rnd(exact_mean("satisfaction_score_filled"), 2).alias("avg_satisfaction"),
+            F.sum("tickets").alias("total_tickets"),
+            F.sum("escalated").alias("escalated_tickets"),
+            F.sum("urgent").alias("urgent_tickets"),
+            rnd(safe_div(exact_sum_of_scaled(F.sum("resolution_scaled")), F.sum("resolution_n")), 2)
+            .alias("avg_resolution_hours"),
+            rnd(safe_div(F.sum("response"), F.sum("response_n")), 2).alias("avg_first_response_mins"),
+            rnd(safe_div(rating, rated), 2).alias("avg_satisfaction"),
         )
     )
     return rolled.withColumn(

@@ -25,7 +25,7 @@ def table_path(folder: str, table: str, fmt: str = "parquet") -> str:
     return os.path.join(folder, f"{table}.{fmt}")
 
 
-def _read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def _read_csv(spark: SparkSession, path: str | list[str], schema: StructType | None = None) -> DataFrame:
     """Headed CSV with doubled quotes. Quoted text may hold line breaks, so Spark reads each file in one task."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return (
@@ -45,35 +45,36 @@ def _from_text(column: str, dtype: DataType, null_tokens: Sequence[str]) -> Colu
 
 
 def read_raw_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet", text_ids: bool = False,
-                   null_tokens: Sequence[str] = ()) -> DataFrame:
-    """Read one raw table with its declared schema.
+                   null_tokens: Sequence[str] = (), files: Sequence[str] | None = None) -> DataFrame:
+    """Read one raw table, or only the given ``files`` of it, with its declared schema.
 
     ``fmt`` is ``parquet`` or ``csv``. CSV columns are found by their header. Only empty fields are
     null, so the country code ``NA`` survives, unless ``null_tokens`` names further texts. Ids are
     whole numbers; ``text_ids`` keeps those of CSV files as text (``A17``), and Parquet ids
     stored as text always stay text.
     """
-    path = table_path(folder, table, fmt)
+    paths = [table_path(folder, table, fmt)] if files is None else list(files)
     fields = RAW_SCHEMAS[table].fields
     is_id = {f.name: f.name.endswith("_id") for f in fields}
     if fmt == "parquet":
-        df = spark.read.parquet(path)
+        df = spark.read.parquet(*paths)
         return df.select(*[
             df[f.name] if is_id[f.name] and df.schema[f.name].dataType == StringType()
             else df[f.name].cast(f.dataType).alias(f.name)
             for f in fields
         ])
     if fmt == "csv":
-        return _read_csv(spark, path).select(*[
+        return _read_csv(spark, paths).select(*[
             _from_text(f.name, StringType() if text_ids and is_id[f.name] else f.dataType, null_tokens).alias(f.name)
             for f in fields
         ])
     raise ValueError(f"unsupported raw format: {fmt}")
 
 
-def input_files(spark: SparkSession, folder: str, fmt: str = "parquet") -> list[tuple[str, int, str]]:
+def input_files(spark: SparkSession, folder: str, fmt: str = "parquet",
+                tables: Sequence[str] = RAW_TABLES) -> list[tuple[str, int, str]]:
     """(path, size, time of change) of every raw file, so that a file replaced under its old name is noticed."""
-    paths = [table_path(folder, name, fmt) for name in RAW_TABLES]
+    paths = [table_path(folder, name, fmt) for name in tables]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     return sorted(tuple(r) for r in files.selectExpr("path", "length", "string(modificationTime)").collect())
 
