@@ -8,6 +8,7 @@ from churnlens.operators.rollups import usage_rollup
 from churnlens.operators.cleaning import clean_tables
 from churnlens.sources.tables import read_raw_table, read_raw_tables
 from churnlens.streaming import jobs as streaming
+from churnlens.streaming.results import add_by_key, read_results, read_results_before
 
 
 def _rows(df):
@@ -69,3 +70,13 @@ def test_live_kpis_survive_a_restart_and_equal_the_batch_kpis(spark, small_dir,
     got = run()
     expected = core_metrics(build_master(clean_tables(raw)))
     assert _rows(got) == _rows(expected)
+
+
+def test_results_repeat_a_batch_and_keep_two_copies(spark, scratch):
+    add = lambda i, n: add_by_key(spark.createDataFrame([("x", n)], "k string, n bigint"), i, scratch, ["k"], ["n"])
+    for i in range(5):
+        add(i, 10**i)
+    add(4, 10**4)  # as after a stop between the write and the end of the batch
+    assert _rows(read_results(spark, scratch)) == [("x", 11111)]
+    assert _rows(read_results_before(spark, scratch, 4, "k string, n bigint")) == [("x", 1111)]
+    assert len(os.listdir(os.path.join(scratch, "data"))) == 2
