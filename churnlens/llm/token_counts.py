@@ -23,6 +23,9 @@ from tokenizers import Tokenizer
 #: Pre-tokens that every task holds, and about how many documents are read to choose them. The counts don't depend on either.
 DICTIONARY = 200_000
 SAMPLED = 20_000
+#: Longer pre-tokens, such as rulers and encoded data, are only held if they occur this often in those documents, so
+#: their total size is below that of the documents divided by this number.
+LONG_BYTES, LONG_LEAST = 64, SAMPLED // 100
 #: Documents whose pre-tokens a task holds at once.
 SLICE = 256
 #: White space as the pre-tokenizer's pattern knows it: Unicode White_Space.
@@ -81,7 +84,9 @@ def _frequent(docs: DataFrame, definition, special: re.Pattern[str] | None, size
 
     share = min(1.0, SAMPLED / max(docs.count(), 1))
     counted = docs.sample(share, seed=1).select("text").mapInArrow(pieces, "piece string, n bigint")
-    top = counted.groupBy("piece").agg(F.sum("n").alias("n")).where("octet_length(piece) <= 64").orderBy(F.desc("n")).limit(size)
+    top = counted.groupBy("piece").agg(F.sum("n").alias("n")).where(
+        (F.octet_length("piece") <= LONG_BYTES) | (F.col("n") >= LONG_LEAST)
+    ).orderBy(F.desc("n")).limit(size)
     return {r["piece"]: r["tokens"] for r in top.select("piece").mapInArrow(lengths, "piece string, tokens int").collect()}
 
 
