@@ -111,6 +111,7 @@ class RunParams:
     output_format: str = "parquet"
     text_ids: bool = False
     null_tokens: tuple[str, ...] = ()
+    line_breaks: bool = True
 
     def fingerprint(self, spark: SparkSession) -> str:
         files = input_files(spark, self.input_folder, self.input_format)
@@ -220,19 +221,21 @@ def export_manifest(spark: SparkSession, out: str, fmt: str = "parquet") -> Data
 
 def monthly_refresh_run(spark: SparkSession, input_folder: str, output_folder: str,
                         as_of: str = AS_OF_DEFAULT, input_format: str = "parquet", output_format: str = "parquet",
-                        text_ids: bool = False, null_tokens: Sequence[str] = ()) -> DataFrame:
+                        text_ids: bool = False, null_tokens: Sequence[str] = (),
+                        line_breaks: bool = True) -> DataFrame:
     """Raw tables to cleaned tables, master, seven reports and a manifest; safe to restart.
 
-    Both formats are ``parquet`` or ``csv``; ``text_ids`` and ``null_tokens`` say how CSV input is read.
+    Both formats are ``parquet`` or ``csv``; the last three options say how CSV input is read.
 
     The raw schemas are checked first and a missing or mistyped column stops
     the run before anything is written.
     """
-    params = RunParams(input_folder, output_folder, as_of, input_format, output_format, text_ids, tuple(null_tokens))
+    params = RunParams(input_folder, output_folder, as_of, input_format, output_format, text_ids,
+                       tuple(null_tokens), line_breaks)
     if input_format == "parquet":
         quality.assert_raw_schema({n: spark.read.parquet(os.path.join(input_folder, f"{n}.parquet"))
                                    for n in RAW_TABLES})
-    raw = read_raw_tables(spark, input_folder, input_format, text_ids, null_tokens)
+    raw = read_raw_tables(spark, input_folder, input_format, text_ids, null_tokens, line_breaks)
     fingerprint = params.fingerprint(spark)
     out, fmt = output_folder, output_format
     upstream = None

@@ -25,11 +25,12 @@ def table_path(folder: str, table: str, fmt: str = "parquet") -> str:
     return os.path.join(folder, f"{table}.{fmt}")
 
 
-def _read_csv(spark: SparkSession, path: str | list[str], schema: StructType | None = None) -> DataFrame:
-    """Headed CSV with doubled quotes. Quoted text may hold line breaks, so Spark reads each file in one task."""
+def _read_csv(spark: SparkSession, path: str | list[str], schema: StructType | None = None,
+              line_breaks: bool = True) -> DataFrame:
+    """Headed CSV with doubled quotes. If quoted text may hold line breaks, Spark reads each file in one task."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return (
-        reader.option("header", True).option("escape", '"').option("multiLine", True)
+        reader.option("header", True).option("escape", '"').option("multiLine", line_breaks)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     )
 
@@ -45,13 +46,14 @@ def _from_text(column: str, dtype: DataType, null_tokens: Sequence[str]) -> Colu
 
 
 def read_raw_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet", text_ids: bool = False,
-                   null_tokens: Sequence[str] = (), files: Sequence[str] | None = None) -> DataFrame:
+                   null_tokens: Sequence[str] = (), line_breaks: bool = True,
+                   files: Sequence[str] | None = None) -> DataFrame:
     """Read one raw table, or only the given ``files`` of it, with its declared schema.
 
     ``fmt`` is ``parquet`` or ``csv``. CSV columns are found by their header. Only empty fields are
     null, so the country code ``NA`` survives, unless ``null_tokens`` names further texts. Ids are
     whole numbers; ``text_ids`` keeps those of CSV files as text (``A17``), and Parquet ids
-    stored as text always stay text.
+    stored as text always stay text. Without ``line_breaks`` in CSV text, large files are split among tasks.
     """
     paths = [table_path(folder, table, fmt)] if files is None else list(files)
     fields = RAW_SCHEMAS[table].fields
@@ -64,7 +66,7 @@ def read_raw_table(spark: SparkSession, folder: str, table: str, fmt: str = "par
             for f in fields
         ])
     if fmt == "csv":
-        return _read_csv(spark, paths).select(*[
+        return _read_csv(spark, paths, line_breaks=line_breaks).select(*[
             _from_text(f.name, StringType() if text_ids and is_id[f.name] else f.dataType, null_tokens).alias(f.name)
             for f in fields
         ])
@@ -94,9 +96,11 @@ class RawTables:
 
 
 def read_raw_tables(spark: SparkSession, folder: str, fmt: str = "parquet", text_ids: bool = False,
-                    null_tokens: Sequence[str] = ()) -> RawTables:
+                    null_tokens: Sequence[str] = (), line_breaks: bool = True) -> RawTables:
     """Read all five raw tables from ``folder``; the options are those of :func:`read_raw_table`."""
-    return RawTables(**{name: read_raw_table(spark, folder, name, fmt, text_ids, null_tokens) for name in RAW_TABLES})
+    return RawTables(**{
+        name: read_raw_table(spark, folder, name, fmt, text_ids, null_tokens, line_breaks) for name in RAW_TABLES
+    })
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

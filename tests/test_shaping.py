@@ -79,3 +79,17 @@ def test_csv_tables_keep_their_types_when_empty_too(spark, scratch):
         write_table(rows, os.path.join(scratch, name), "csv")
         back = read_table(spark, os.path.join(scratch, name), "csv")
         assert back.dtypes == df.dtypes and back.collect() == rows.collect()
+
+
+def test_csv_files_without_line_breaks_are_split(spark, scratch):
+    df = table(spark, "accounts", [{"account_id": i, "account_name": f'a "{i}", b'} for i in range(2000)])
+    write_table(df, os.path.join(scratch, "accounts.csv"), "csv", single_file=True)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        whole, split = (read_raw_table(spark, scratch, "accounts", "csv", line_breaks=b) for b in (True, False))
+        assert sorted(whole.collect()) == sorted(split.collect()) and len(split.collect()) == 2000
+        tasks = [d.select(F.spark_partition_id()).distinct().count() for d in (whole, split)]
+        assert tasks[0] == 1 < tasks[1]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
