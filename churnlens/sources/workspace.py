@@ -13,6 +13,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Scratch folders that this process has named.
+_MADE: set[str] = set()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, registered with the SparkContext."""
@@ -34,5 +37,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the checkpoint folder for one job's intermediate output."""
-    root = checkpoint_root(spark)
-    return os.path.join(root, "churnlens", f"{name}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(checkpoint_root(spark), "churnlens", f"{name}-{uuid.uuid4().hex[:12]}")
+    _MADE.add(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`scratch_path` has named in this process; any other path is refused."""
+    if path not in _MADE:
+        raise ValueError(f"{path} is not a scratch folder of this run")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _MADE.remove(path)
