@@ -1,7 +1,8 @@
 """Prepare a training corpus: documents in, packed training sequences out.
 
 Each stage works on all documents that the stage before has kept. Between stages the documents
-are written as Parquet and read again, so that a lost executor never repeats an earlier stage.
+are written as Parquet and read again, so that a lost executor never repeats an earlier stage. A
+stage's table is deleted once the next one is written, so at most two copies of the corpus exist.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.llm import exact_copies, leaks, packing, quality, simhash
 from churnlens.llm.common import read_table
-from churnlens.sources.workspace import scratch_path
+from churnlens.sources.workspace import remove_scratch, scratch_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,9 +50,11 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in ``folder``."""
-    docs = read_table(spark, folder, "documents")
+    docs, last = read_table(spark, folder, "documents"), None
     for _, stage in STAGES:
         path = scratch_path(spark, "corpus")
         stage(spark, docs, folder).write.parquet(path)
-        docs = spark.read.parquet(path)
+        if last is not None:
+            remove_scratch(spark, last)
+        docs, last = spark.read.parquet(path), path
     return docs
