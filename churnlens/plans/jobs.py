@@ -389,20 +389,20 @@ def clean_stage(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) ->
     return stages.clean_stage(spark, read_raw_tables(spark, folder), out, as_of)
 
 
-def _with_master(spark: SparkSession, folder: str, name: str) -> str:
+def _with_master(spark: SparkSession, folder: str, name: str, as_of: str) -> str:
     """An output folder that holds the shared account master."""
     out = scratch_path(spark, name)
     write_table(_master(spark, folder, as_of), f"{out}/{stages.MASTER_TABLE}")
     return out
 
 
-def churn_metrics_stage(spark: SparkSession, folder: str) -> DataFrame:
-    out = _with_master(spark, folder, "churn-metrics-stage")
+def churn_metrics_stage(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    out = _with_master(spark, folder, "churn-metrics-stage", as_of)
     return stages.churn_metrics_stage(spark, out, _raw(spark, folder, "churn_events"))
 
 
-def cohort_stage(spark: SparkSession, folder: str) -> DataFrame:
-    out = _with_master(spark, folder, "cohort-stage")
+def cohort_stage(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    out = _with_master(spark, folder, "cohort-stage", as_of)
     return stages.cohort_stage(spark, out)
 
 

@@ -58,6 +58,13 @@ def test_refresh_runs_again_for_a_replaced_file_and_after_a_stopped_run(spark, c
     assert len(master()) == half
 
 
+def test_report_stages_start_from_the_master_of_their_day(spark, small_dir):
+    for stage, reports in ((jobs.churn_metrics_stage, 4), (jobs.cohort_stage, 3)):
+        for day in ({}, {"as_of": "2025-06-30"}):
+            rows = stage(spark, small_dir, **day).collect()
+            assert len(rows) == reports and all(r["row_count"] > 0 for r in rows)
+
+
 def test_streams_read_tables_stored_as_folders(spark, small_dir, scratch):
     for name in ("support_tickets", "churn_events", "feature_usage"):
         table = spark.read.parquet(os.path.join(small_dir, f"{name}.parquet"))
