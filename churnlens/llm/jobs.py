@@ -5,8 +5,6 @@ Every job takes the session and the folder that holds the tables, and returns a
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from churnlens.llm import (
@@ -18,9 +16,12 @@ from churnlens.sources.workspace import scratch_path
 TOKEN_LIMIT = 1024
 
 
-def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Cut all documents into training sequences, in buckets with the least padding and batches of a token budget."""
-    return packing.packed_sequences(read_table(spark, folder, "documents"))
+def packed_documents(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Cut all documents into training sequences, in buckets with the least padding and batches of a token budget.
+
+    ``tokenizer_file`` defaults to byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
+    """
+    return packing.packed_tokens(read_table(spark, folder, "documents"), tokenizer_file or token_counts.default_tokenizer())
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +57,7 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_file: str | None
 
     ``tokenizer_file`` defaults to byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
     """
-    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = tokenizer_file or token_counts.default_tokenizer()
     counts = token_counts.count_tokens(read_table(spark, folder, "documents"), path)
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 

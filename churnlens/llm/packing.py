@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.window import Window
 
 from churnlens.llm.common import stored
+from churnlens.llm.token_counts import count_tokens
 
 MAX_LENGTH = 2048
 BUCKETS = 8
@@ -102,3 +103,14 @@ def packed_sequences(
             (F.col("bucket_length") - F.col("n_tokens")).alias("padding"),
         )
     )
+
+
+def packed_tokens(
+    docs: DataFrame, tokenizer_file: str, max_length: int = MAX_LENGTH, buckets: int = BUCKETS, token_budget: int = TOKEN_BUDGET,
+) -> DataFrame:
+    """Pack every row of ``docs`` by the tokens that the tokenizer gives for its whole text.
+
+    Returns what :func:`packed_sequences` does; first_token is an offset into the text's tokens.
+    """
+    counts = count_tokens(docs, tokenizer_file)
+    return packed_sequences(counts, F.col("n_tokens"), max_length, buckets, token_budget)

@@ -34,6 +34,11 @@ _WHITE = r"\t-\r \x85\xa0  -     　"
 _PIECES = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 
 
+def default_tokenizer() -> str:
+    """The path of byte_bpe_50k.json in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def special_strings(definition: str) -> re.Pattern[str] | None:
     """A pattern for the added tokens, which split a text before anything else does.
 

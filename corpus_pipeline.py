@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.llm import exact_copies, leaks, packing, quality, simhash
 from churnlens.llm.common import read_table
+from churnlens.llm.token_counts import default_tokenizer
 from churnlens.sources.workspace import remove_scratch, scratch_path
 
 
@@ -35,8 +36,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut the documents into sequences and form batches."""
-    return packing.packed_sequences(docs)
+    """Cut the documents into sequences of tokens and form batches."""
+    return packing.packed_tokens(docs, default_tokenizer())
 
 
 STAGES = [

@@ -3,6 +3,7 @@ import os
 
 import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from churnlens.llm import jobs, leaks, packing, quality
 from tests.llm.texts import documents, odd_rows, sentence
@@ -78,6 +79,19 @@ def test_boundaries_have_the_least_padding():
             assert len(found) <= k and padding(found) == min(padding([*o, lengths[-1]]) for o in options)
 
 
+def test_sequences_fit_the_limit_in_tokens(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rows = [(i, sentence(i, 10 + 17 * i)) for i in range(20)] + [(20, None), (21, "")]
+    tokenizer = Tokenizer.from_file(path)
+    tokens = {i: len(tokenizer.encode(t or "", add_special_tokens=False)) for i, t in rows}
+    got = {}
+    for r in packing.packed_tokens(documents(spark, rows), path, max_length=100).collect():
+        got.setdefault(r["doc_id"], []).append((r["first_token"], r["n_tokens"]))
+    assert {i: sorted(x) for i, x in got.items()} == {
+        i: [(a, min(100, n - a)) for a in range(0, n, 100)] for i, n in tokens.items() if n
+    }
+
+
 def test_packing_keeps_every_token_once(spark):
     rows = odd_rows() + [(200 + i, sentence(i, 5 + 13 * i % 90)) for i in range(300)]
     packed = packing.packed_sequences(documents(spark, rows), max_length=50, buckets=3, token_budget=120).collect()
