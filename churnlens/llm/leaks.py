@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
 from math import ceil
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +30,26 @@ SIMILARITY = 0.8
 PASS_ITEMS = 50_000
 _CHUNK = 1 << 16
 _SPACES = re.compile(rb"  +")
-#: ASCII letters and digits count as words, capitals as small letters; bytes of other letters stay.
+#: ASCII letters and digits count as words, capitals as small letters; other bytes stay, as their case and signs are folded before.
 _WORD_BYTES = bytes(
     c + 32 if 65 <= c < 91 else c if c >= 128 or 97 <= c < 123 or 48 <= c < 58 else 32 for c in range(256)
 )
 _FILTER_BITS = 20
 
 
+def _folded(text: bytes) -> bytes:
+    """Fold the case of all letters by Unicode's full rules, and make a space of every punctuation mark, symbol and space outside ASCII."""
+    folded = text.decode("utf-8", "surrogateescape").casefold()
+    for sign in set(folded):
+        if sign > "\x7f" and (category(sign)[0] in "PSZ" or category(sign) == "Cc"):
+            folded = folded.replace(sign, " ")
+    return folded.encode("utf-8", "surrogateescape")
+
+
 def plain_words(text: bytes) -> bytes:
-    """The words of a text in lower case with one space before, between and after them."""
+    """The words of a text without their case, with one space before, between and after them."""
+    if not text.isascii():
+        text = _folded(text)
     return _SPACES.sub(b" ", b" " + text.translate(_WORD_BYTES) + b" ")
 
 
@@ -122,8 +134,8 @@ def contained_items(
     """Find the benchmark items of which a document holds at least ``similarity`` of the word shingles.
 
     Returns doc_id, item_id, shared and shingles (how many of the item's distinct shingles the
-    document holds, and how many there are) and containment, their quotient. Case, punctuation
-    and white space don't count. An item of fewer words is one shingle; an item or text that is
+    document holds, and how many there are) and containment, their quotient. Case, punctuation,
+    symbols and white space of any script don't count. An item of fewer words is one shingle; an item or text that is
     null or has no words matches nothing. Items are sent to the tasks ``pass_items`` at a time.
     """
     id_kind, item_kind = (t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"), (benchmark, "item_id")))

@@ -66,6 +66,15 @@ def test_leaks_equal_comparing_all_pairs(spark):
     assert leaks.contained_items(documents(spark, docs), benchmark.limit(0)).isEmpty()
 
 
+def test_leaks_are_found_in_any_case_and_punctuation(spark):
+    passage = "Été à la plage où l'élève naïf goûte une crème brûlée très légère près du château, größer als Straße"
+    quoted = "\u201c" + passage.replace(" ", "\u00a0").replace(",", "\u2026") + "\u201d"
+    docs = [(1, f"x {passage.upper()} y"), (2, quoted.replace("'", "\u2019")), (3, passage.replace("é", "o").replace("è", "o"))]
+    benchmark = spark.createDataFrame([(7, passage)], "item_id bigint, text string")
+    got = leaks.contained_items(documents(spark, docs), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"], r["containment"]) for r in got} == {(1, 7, 1.0), (2, 7, 1.0)}
+
+
 def test_boundaries_have_the_least_padding():
     draw = np.random.default_rng(0)
     for _ in range(60):
