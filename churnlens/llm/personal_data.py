@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 #: Kinds in the order in which spans are listed. The last two are web addresses with a login and announced identifiers.
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "login_address", "account")
-#: Words that announce an identifier when a colon or an equals sign follows.
+#: Words that announce an identifier, in any case.
 CUES = ("account", "acct", "api_key", "apikey", "iban", "passport", "password", "secret", "ssn", "token", "user_id")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -30,15 +30,21 @@ _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"[^\s/?#@:]+(?::[^\s/?#@]*)?@[A-Za-z0-9.-]+(?::[0-9]+)?")
-_IDENTIFIER = re.compile(r"""[ \t]*[:=][ \t]*["']?((?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{6,})""")
+#: Between a cue and its identifier: a colon or an equals sign, a short word such as "number" or "no.", or both.
+_SHORT = r"(?:[ \t_-]*(?:number|num|nr|no|id|key)(?![A-Za-z])\.?|[ \t]*#)"
+_LINK = re.compile(rf"""(?:{_SHORT}?["']?[ \t]*[:=]|{_SHORT})[ \t]*["']?""", re.IGNORECASE)
+_IDENTIFIER = re.compile(r"(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{6,}")
+#: Identifiers in groups, whose form alone is enough after a cue.
+_SPACE = re.compile(r"[ \t]+")
+_SSN = re.compile(r"[0-9]{3}([ -])[0-9]{2}\1[0-9]{4}(?![A-Za-z0-9_-])")
+_IBAN = re.compile(r"[A-Za-z]{2}[0-9]{2}(?:[ -]?[A-Za-z0-9]){11,30}")
 
 
 @lru_cache(1)
 def _anchors() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
     for word in CUES:
-        for form in {word, word.upper(), word.capitalize()}:
-            automaton.add_word(form, "account")
+        automaton.add_word(word, "account")
     for sign, kind in (("@", "email"), ("+", "phone"), ("://", "login_address")):
         automaton.add_word(sign, kind)
     for digit in _DIGITS:
@@ -65,11 +71,42 @@ def _valid(kind: str, found: str) -> bool:
     return 13 <= len(digits) <= 19 and passes_luhn(digits) if kind == "card" else 9 <= len(digits) <= 15
 
 
+def _iban_end(text: str, start: int) -> int:
+    """Where an IBAN with right check digits ends that starts here, or -1; words after it may look like more groups."""
+    found = _IBAN.match(text, start)
+    end = found.end() if found else start
+    while end - start >= 15:
+        if not text[end : end + 1].isalnum():
+            plain = text[start:end].replace(" ", "").replace("-", "")
+            if len(plain) >= 15 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1:
+                return end
+        end -= 1
+        while text[end - 1] in " -":
+            end -= 1
+    return -1
+
+
+def _identifier(text: str, start: int) -> tuple[int, int] | None:
+    """The span of the identifier that a cue ending at ``start`` announces."""
+    link = _LINK.match(text, start)
+    if gap := link or _SPACE.match(text, start):
+        if (end := _iban_end(text, gap.end())) > 0:
+            return gap.end(), end
+        if found := _SSN.match(text, gap.end()) or link and _IDENTIFIER.match(text, gap.end()):
+            return found.span()
+    return None
+
+
+def _lowered(text: str) -> str:
+    """The text in lower case, each character at its place; only the capital I with a dot would become two."""
+    return text.replace("\u0130", "i").lower()
+
+
 def find_spans(text: str) -> dict[str, list[tuple[int, int]]]:
     """(start, end) in code points by kind, in order and without overlaps inside a kind; the end is exclusive."""
     spans: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
     free = dict.fromkeys(KINDS, 0)  # where the next match of a kind may start; failed candidates count as read
-    for last, anchor in _anchors().iter(text):
+    for last, anchor in _anchors().iter(_lowered(text)):
         if anchor == "digit":
             if last and text[last - 1] in _DIGITS:
                 continue
@@ -93,9 +130,9 @@ def find_spans(text: str) -> dict[str, list[tuple[int, int]]]:
             if start < last - 2 and (found := _LOGIN.match(text, last + 1)):
                 free[anchor] = found.end()
                 spans[anchor].append((start, found.end()))
-        elif last >= free["account"] and (found := _IDENTIFIER.match(text, last + 1)):
-            free["account"] = found.end()
-            spans["account"].append(found.span(1))
+        elif last >= free["account"] and (span := _identifier(text, last + 1)):
+            free["account"] = span[1]
+            spans["account"].append(span)
     return spans
 
 

@@ -45,6 +45,18 @@ def test_anchors_find_what_a_full_search_finds():
         assert {kind: spans[kind] for kind in BASE} == plain_spans(text), text
 
 
+def test_announced_identifiers_in_their_usual_forms():
+    # All identifiers are invented for this test or are published examples.
+    wanted = {
+        "Account number: 12345678": "12345678", "IBAN: DE89 3704 0044 0532 0130 00": "DE89 3704 0044 0532 0130 00",
+        "iban GB82 WEST 1234 5698 7654 32 BIC ABCDEF": "GB82 WEST 1234 5698 7654 32", '{"password": "hunter22"}': "hunter22",
+        "SSN 078-05-1120.": "078-05-1120", "apiKey=abc12345": "abc12345", "\u0130 Passport No. X1234567": "X1234567", "token = 'ab12cd34'": "ab12cd34",
+        "account notes: 12345678": None, "the account 12345678": None, "IBAN DE88 3704 0044 0532 0130 00": None, "password: letters": None,
+    }
+    for text, found in wanted.items():
+        assert [text[a:b] for a, b in personal_data.find_spans(text)["account"]] == ([found] if found else []), text
+
+
 def test_personal_data_of_odd_rows(spark):
     # The address, the number and the token are invented for this test.
     text = 'é x@mail.example https://joe:pw@host.example/a 4242 4242 4242 4242 token = "ab12cd34"'
