@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from churnlens.sources.workspace import checkpoint_root
 
+#: The column with the key of a row, by which rows are dropped: doc_id may be missing or repeated.
+ROW_KEY = "_row_key"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -27,6 +29,16 @@ def fold_ascii(text: Column) -> Column:
     )
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is not in ``dropped``; a row without doc_id stays."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def with_keys(docs: DataFrame) -> DataFrame:
+    """Give every row a key of its own. The keys last once the table is written; before that, each use may draw others."""
+    return docs.withColumn(ROW_KEY, F.monotonically_increasing_id())
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with lasting keys; a table without keys is stored with new ones."""
+    return docs if ROW_KEY in docs.columns else stored(with_keys(docs))
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of a keyed table whose keys are not in ``dropped``."""
+    return rows.join(dropped.select(ROW_KEY), ROW_KEY, "left_anti")

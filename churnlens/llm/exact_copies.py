@@ -13,7 +13,7 @@ from itertools import count
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from churnlens.llm.common import fold_ascii, stored, without
+from churnlens.llm.common import ROW_KEY, fold_ascii, keyed, stored, without
 
 BLOCK_BYTES = 8192
 
@@ -87,8 +87,10 @@ def copy_groups(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """Keep one document of each group of equal texts, the one with the largest doc_id, with all its columns.
+    """Keep one row of each group of equal texts, one with the largest doc_id, with all its columns.
 
-    Rows without doc_id stay, as no decision can name them.
+    A row without doc_id is kept only if no row of its group has one.
     """
-    return without(docs, copy_groups(docs).where(~F.col("kept")))
+    rows = keyed(docs)
+    groups = copy_groups(rows.select(F.struct("doc_id", ROW_KEY).alias("doc_id"), "text"))
+    return without(rows, groups.where(~F.col("kept")).select(f"doc_id.{ROW_KEY}")).select(docs.columns)

@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from churnlens.llm.common import stored, without
+from churnlens.llm.common import ROW_KEY, keyed, stored, without
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -165,5 +165,7 @@ def contained_items(
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Keep the documents that contain no benchmark item, with all their columns; rows without doc_id stay."""
-    return without(docs, stored(contained_items(docs, benchmark).select("doc_id").distinct()))
+    """Keep the rows whose texts contain no benchmark item, with all their columns."""
+    rows = keyed(docs)
+    found = contained_items(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"), benchmark)
+    return without(rows, stored(found.select(F.col("doc_id").alias(ROW_KEY)).distinct())).select(docs.columns)

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from churnlens.llm.common import stored, without
+from churnlens.llm.common import stored
 
 #: Byte classes whose shares of a text are features: single ASCII signs, digits, capitals, small letters, white space, other bytes.
 SIGNS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -56,19 +56,25 @@ def text_features(text: bytes) -> np.ndarray:
     return np.concatenate((np.sqrt(shares), more))
 
 
+def _feature_lists(texts: pa.Array) -> pa.Array:
+    rows = [text_features(text.as_py()).astype(np.float32) for text in texts]
+    flat = np.concatenate(rows) if rows else np.zeros(0, np.float32)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * FEATURES, pa.int32()), pa.array(flat))
+
+
+def _text_bytes() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+
+
 def features(docs: DataFrame) -> DataFrame:
     """(doc_id, features) for every row. Null counts as the empty text."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [text_features(text.as_py()).astype(np.float32) for text in batch.column(1)]
-            flat = np.concatenate(rows) if rows else np.zeros(0, np.float32)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * FEATURES, pa.int32()), pa.array(flat))
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["doc_id", "features"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), _feature_lists(batch.column(1))], ["doc_id", "features"])
 
-    data = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", data.alias("text")).mapInArrow(each, f"doc_id {kind}, features array<float>")
+    return docs.select("doc_id", _text_bytes().alias("text")).mapInArrow(each, f"doc_id {kind}, features array<float>")
 
 
 @dataclass(frozen=True)
@@ -135,5 +141,8 @@ def score_documents(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS
 
 
 def drop_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Keep the documents predicted to be good, with all their columns; rows without doc_id stay."""
-    return without(docs, score_documents(docs, labels).where("predicted = 0"))
+    """Keep the rows whose own texts are predicted to be good, with all their columns."""
+    labelled = docs.join(labels.where("quality in (0, 1)").select("doc_id"), "doc_id", "left_semi")
+    ranking = learn_ranking(features(labelled), labels)
+    found = F.arrow_udf(_feature_lists, "array<float>")(_text_bytes())
+    return docs.where(ranking.score(found) >= 0.5)

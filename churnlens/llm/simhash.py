@@ -20,7 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from churnlens.llm.common import stored, without
+from churnlens.llm.common import ROW_KEY, keyed, stored, without
 from churnlens.llm.components import component_roots
 
 BITS = 64
@@ -274,9 +274,12 @@ def similar_groups(docs: DataFrame, shingle_words: int = 4, distance: int = 4, t
 
 
 def drop_similar(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates, with all its columns.
+    """Keep one row of each group of near duplicates, one with the smallest doc_id, with all its columns.
 
-    Rows without doc_id stay.
+    A row without doc_id is kept only if no row of its group has one.
     """
-    groups = similar_groups(docs, shingle_words, distance)
-    return without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    rows = keyed(docs)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY)
+    groups = similar_groups(rows.select(place.alias("doc_id"), "text"), shingle_words, distance)
+    dropped = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return without(rows, dropped.select(f"doc_id.{ROW_KEY}")).select(docs.columns)

@@ -3,6 +3,7 @@
 Each stage works on all documents that the stage before has kept. Between stages the documents
 are written as Parquet and read again, so that a lost executor never repeats an earlier stage. A
 stage's table is deleted once the next one is written, so at most two copies of the corpus exist.
+The first stage's table gives every row a key of its own, by which the later stages drop rows.
 """
 
 from __future__ import annotations
@@ -10,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.llm import exact_copies, leaks, packing, quality, simhash
-from churnlens.llm.common import read_table
+from churnlens.llm.common import read_table, with_keys
 from churnlens.llm.token_counts import default_tokenizer
 from churnlens.sources.workspace import remove_scratch, scratch_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents of poor quality."""
-    return quality.drop_poor(docs, read_table(spark, folder, "labels"))
+    """Drop documents of poor quality and give a key to each row that stays."""
+    return with_keys(quality.drop_poor(docs, read_table(spark, folder, "labels")))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@ import hashlib
 import numpy as np
 import xxhash
 
-from churnlens.llm import exact_copies, simhash
+from churnlens.llm import exact_copies, leaks, simhash
 from churnlens.llm.components import component_roots
 from tests.llm.texts import documents, odd_rows, sentence
 
@@ -45,7 +45,19 @@ def test_drop_copies_keeps_one_of_each_text_and_all_columns(spark):
     docs = documents(spark, [(1, "Same"), (2, "same"), (3, "other"), (None, "same"), (4, None), (5, "")])
     kept = exact_copies.drop_copies(docs)
     assert kept.columns == docs.columns
-    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 2, 3, 5]
+    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [2, 3, 5]
+
+
+def test_filters_decide_by_row(spark):
+    """Rows delivered twice, texts that share a doc_id and rows without one."""
+    one, two, three = (sentence(i, 60) for i in (41, 42, 43))
+    rows = [(1, one), (1, one), (1, two), (2, one), (None, three), (None, three), (None, one)]
+    for drop in (exact_copies.drop_copies, simhash.drop_similar):
+        kept = [(r["doc_id"], r["text"]) for r in drop(documents(spark, rows)).collect()]
+        assert len(kept) == 3 and {t for _, t in kept} == {one, two, three} and (1, two) in kept and (None, one) not in kept
+    benchmark = spark.createDataFrame([(1, one)], "item_id bigint, text string")
+    kept = leaks.drop_leaks(documents(spark, rows), benchmark).collect()
+    assert sorted(((r["doc_id"], r["text"]) for r in kept), key=str) == sorted([(1, two), (None, three), (None, three)], key=str)
 
 
 def plain_fingerprint(text, n):
@@ -119,4 +131,4 @@ def test_drop_similar_keeps_the_first_document(spark):
     text = sentence(4, 400)
     docs = documents(spark, [(3, text), (2, text + "."), (9, sentence(5, 400)), (None, text)])
     kept = simhash.drop_similar(docs)
-    assert kept.columns == docs.columns and sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 2, 9]
+    assert kept.columns == docs.columns and sorted(r["doc_id"] or 0 for r in kept.collect()) == [2, 9]

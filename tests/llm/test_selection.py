@@ -35,6 +35,9 @@ def test_drop_poor_removes_what_is_marked(spark):
     labels = spark.createDataFrame([(i, int(i < 100)) for i, _ in good[:20] + bad[:20]], "doc_id bigint, quality int")
     kept = quality.drop_poor(documents(spark, good + bad), labels)
     assert {r["doc_id"] for r in kept.collect()} == set(range(40))
+    more = [(None, good[30][1]), (None, bad[30][1]), (1, bad[31][1])]
+    kept = quality.drop_poor(documents(spark, good + bad + more), labels.where("doc_id != 1")).collect()
+    assert sorted(r["text"] for r in kept) == sorted(t for _, t in [*good, more[0]])
 
 
 def contained(text, item):
