@@ -5,10 +5,13 @@ Every job takes the session and the folder that holds the tables, and returns a
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from churnlens.llm import (
-    exact_copies, leaks, packing, personal_data, quality, repeated_lines, simhash, token_counts, web_archive,
+    alignment, divergence, exact_copies, leaks, mixing, packing, personal_data, quality, repeated_lines, simhash,
+    token_counts, web_archive,
 )
 from churnlens.llm.common import read_table
 from churnlens.sources.workspace import scratch_path
@@ -82,3 +85,25 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     kept = repeated_lines.rewritten(docs, repeated_lines.LineIndex.of(docs))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix the sources of all documents with the weights 1, 2 and 3 in turn, and list how many words of each document are taken."""
+    mix = mixing.mixed(read_table(spark, folder, "documents"), lambda place: place % 3 + 1)
+    return mix.select("doc_id", "size", "source_size", "target", mixing.words_taken(F.col("spans")).alias("taken"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the word use of each source with the other sources and with the whole of its language."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Align the tokens of two tokenizers in all documents and compare the links with those of the corpus.
+
+    ``tokenizers`` is the folder of byte_bpe_50k.json and piece_bpe_32k.model and defaults to TOKENIZER_DIR.
+    """
+    files = [os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = alignment.aligned_tokens(read_table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.with_pair_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
