@@ -92,22 +92,11 @@ def piece_tokens(model: bytes) -> tuple[dict[int, bytes], Callable[[str], list[i
     return tokens, lambda text: own.encode(text[1:], num_threads=1)
 
 
-class Remembered(dict):
-    """Results of a function by its argument. Long arguments, and those that come when it is full, are worked out each time."""
-
-    def __init__(self, work: Callable, length: Callable):
-        super().__init__()
-        self.work, self.length = work, length
-
-    def __missing__(self, key):
-        result = self.work(key)
-        if len(self) < REMEMBERED and self.length(key) <= LONGEST:
-            self[key] = result
-        return result
-
-
 class Aligner:
-    """Aligns texts one after another, and remembers the ids of words and the alignments of windows."""
+    """Aligns texts one after another, and remembers the ids of words and the alignments of windows.
+
+    Long ones, and those that come when a memory is full, are worked out each time.
+    """
 
     def __init__(self, definition: str, model: bytes):
         self.tokenizers = byte_level_tokens(definition), piece_tokens(model)
@@ -115,16 +104,38 @@ class Aligner:
         self.lengths = [[len(t) for t in tokens] for tokens in known]
         self.sizes = [np.array(lengths) for lengths in self.lengths]
         self.spaced = [np.array([t[:1] == b" " for t in tokens]) for tokens in known]
-        self.words = Remembered(self._encode, len)
-        self.windows = Remembered(self._align, lambda window: len(window[0]))
-
-    def _encode(self, word: str) -> tuple[bytes, bytes]:
-        """The packed ids of both tokenizers; none where they stand for other bytes, so that the text comes out too short."""
-        data, packed = word.encode(), []
-        for tokens, encode in self.tokenizers:
-            ids = encode(word)
-            packed.append(array("i", ids).tobytes() if b"".join([tokens[i] for i in ids]) == data else b"")
-        return packed[0], packed[1]
+        self.words: dict[str, tuple[bytes, bytes]] = {}
+        self.windows: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
+
+    def _encoded(self, words: list[str]) -> Iterator[tuple[bytes, bytes]]:
+        """The packed ids of words by both tokenizers; none where they stand for other bytes, so that the text comes out too short.
+
+        The words are encoded as one text, and one by one only if a tokenizer changes it.
+        """
+        data, text, sides = [word.encode() for word in words], "".join(words), []
+        ends = np.cumsum([len(d) for d in data])
+        for side, (tokens, encode) in enumerate(self.tokenizers):
+            ids = encode(text)
+            if b"".join(map(tokens.__getitem__, ids)) != b"".join(data):
+                sides.append([b""] if len(words) == 1 else [next(self._encoded([word]))[side] for word in words])
+                continue
+            packed = array("i", ids).tobytes()
+            cuts = ((np.searchsorted(np.cumsum(self.sizes[side][ids]), ends) + 1) * WIDTH).tolist()
+            sides.append([packed[i:k] for i, k in zip([0, *cuts], cuts)])
+        return zip(*sides)
+
+    def _ids(self, text: str) -> list[bytes]:
+        """The packed ids of a whole text by both tokenizers."""
+        words, known = _WORDS.findall(text), self.words
+        new = [word for word in dict.fromkeys(words) if word not in known]
+        if new:
+            made = dict(zip(new, self._encoded(new)))
+            found = [known.get(word) or made[word] for word in words]
+            if len(known) < REMEMBERED:
+                known.update((word, ids) for word, ids in made.items() if len(word) <= LONGEST)
+        else:
+            found = [known[word] for word in words]
+        return [b"".join([ids[side] for ids in found]) for side in (0, 1)]
 
     def _align(self, window: tuple[bytes, bytes]) -> tuple[str, bytes]:
         """The groups of a window as text, and its links as packed pairs of a pair of ids and a number."""
@@ -153,15 +164,17 @@ class Aligner:
                         for y, times in Counter(of_b).items():
                             links += x * PAIR + y, n * times
             i, m = k, j
-        return ";".join(texts), array("q", links).tobytes()
+        result = ";".join(texts), array("q", links).tobytes()
+        if len(self.windows) < REMEMBERED and len(window[0]) <= LONGEST:
+            self.windows[window] = result
+        return result
 
     def align(self, text: str) -> tuple[int, int, str, np.ndarray, np.ndarray]:
         """The numbers of tokens of both tokenizers, the groups as text, the linked pairs of ids, and the links of each."""
         nothing = 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
         if not text:
             return nothing
-        words = [self.words[word] for word in _WORDS.findall(f" {text}")]
-        packed, places = [b"".join([w[side] for w in words]) for side in (0, 1)], []
+        packed, places = self._ids(f" {text}"), []
         for side, data in enumerate(packed):
             ids = np.frombuffer(data, np.int32)
             sizes = self.sizes[side][ids]
@@ -172,8 +185,8 @@ class Aligner:
         (a, b), ((at_a, starts_a), (at_b, starts_b)) = packed, places
         _, in_a, in_b = np.intersect1d(starts_a, starts_b, assume_unique=True, return_indices=True)
         cuts_a, cuts_b = [*at_a[in_a].tolist(), len(a)], [*at_b[in_b].tolist(), len(b)]
-        windows = self.windows
-        found = [windows[a[i:k], b[j:m]] for i, k, j, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
+        known, cuts = self.windows.get, zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])
+        found = [known(window := (a[i:k], b[j:m])) or self._align(window) for i, k, j, m in cuts]
         links = np.frombuffer(b"".join([w[1] for w in found]), np.int64).reshape(-1, 2)
         links = links[np.argsort(links[:, 0])]
         first = np.flatnonzero(np.diff(links[:, 0], prepend=-1))

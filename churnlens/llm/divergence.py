@@ -31,7 +31,10 @@ def terms(text: bytes) -> Counter[bytes]:
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """(lang, source, term, n, documents) over all documents. Each language and source also has a row without a term."""
+    """(lang, term, documents, sources) over all documents; sources holds each source with the term's occurrences there.
+
+    Each language also has a row without a term, which lists all its sources.
+    """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple[str, str], tuple[Counter[bytes], Counter[bytes]]] = {}
@@ -60,7 +63,12 @@ def term_counts(docs: DataFrame) -> DataFrame:
 
     text = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("lang", "source", "text")]
     found = docs.select(*text).mapInArrow(each, "lang string, source string, term string, n bigint, documents bigint")
-    return found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    # Both sums need the rows of a term together, so they are shuffled once. The lists are as long as a language has sources.
+    return (
+        found.repartition("lang", "term").groupBy("lang", "source", "term")
+        .agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")).groupBy("lang", "term")
+        .agg(F.sum("documents").alias("documents"), F.collect_list(F.struct("source", "n")).alias("sources"))
+    )
 
 
 def _probability(n: Column, total: Column, kept: Column) -> Column:
@@ -83,27 +91,35 @@ def source_divergence(docs: DataFrame, least_documents: int = 3, top_terms: int
     are furthest above the language's probability. Null texts, languages and sources count as empty.
     A source without terms is compared too; where a language has no terms at all, the values are 0.
     """
-    counts = stored(term_counts(docs))
-    of_lang = (
-        counts.where("term IS NOT NULL").groupBy("lang", "term")
-        .agg(F.sum("n").alias("lang_n"), F.sum("documents").alias("documents"))
-        .where(F.col("documents") >= least_documents).drop("documents")
-    )
-    kept = stored(counts.drop("documents").join(of_lang, ["lang", "term"]))
-    langs = of_lang.groupBy("lang").agg(F.count("*").alias("v"), F.sum("lang_n").alias("lang_total"))
-    sums = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("*").alias("own"))
+    counts = stored(term_counts(docs).where((F.col("documents") >= least_documents) | F.col("term").isNull()))
+    single = counts.select("lang", "term", F.inline("sources"))
+    present = F.count("term")
+    groups = single.groupBy("lang", "source").agg(F.sum("n").alias("total"), present.alias("own"))
+    langs = counts.groupBy("lang").agg(present.alias("v"), F.sum(_occurrences()).alias("lang_total"))
     groups = stored(
-        counts.where("term IS NULL").select("lang", "source").join(langs, "lang", "left").join(sums, ["lang", "source"], "left")
-        .fillna(0, ["v", "lang_total", "total", "own"])
+        groups.join(langs, "lang")
         .withColumn("p0", F.when(F.col("v") > 0, _probability(F.lit(0), F.col("total"), F.col("v"))))
     )
-    scored = stored(
-        kept.join(groups, ["lang", "source"])
-        .withColumn("p", _probability(F.col("n"), F.col("total"), F.col("v")))
-        .withColumn("q", _probability(F.col("lang_n"), F.col("lang_total"), F.col("v")))
-        .select("lang", "source", "term", "p", "q", "p0")
+    # A row per language. The result has a row for each two sources of it, so their list is small beside that.
+    known = groups.where("v > 0").groupBy("lang").agg(
+        F.first("v").alias("v"), F.first("lang_total").alias("lang_total"),
+        F.map_from_entries(F.collect_list(F.struct("source", F.struct("total", "p0")))).alias("known"),
     )
-    return _pairs(groups, scored).unionByName(_terms(scored, top_terms))
+
+    def scored(entry: Column) -> Column:
+        group = F.col("known")[entry["source"]]
+        p = _probability(entry["n"], group["total"], F.col("v"))
+        return F.struct(entry["source"].alias("source"), p.alias("p"), group["p0"].alias("p0"))
+
+    terms = stored(counts.where("term IS NOT NULL").join(F.broadcast(known), "lang").select(
+        "lang", "term", _probability(_occurrences(), F.col("lang_total"), F.col("v")).alias("q"),
+        F.transform("sources", scored).alias("sources"),
+    ))
+    return _pairs(groups, terms).unionByName(_terms(terms, top_terms))
+
+
+def _occurrences() -> Column:
+    return F.aggregate("sources", F.lit(0).cast("long"), lambda total, entry: total + entry["n"])
 
 
 def _ranked(rows: DataFrame, part: str) -> DataFrame:
@@ -111,12 +127,12 @@ def _ranked(rows: DataFrame, part: str) -> DataFrame:
     return rows.select("lang", "source", F.lit(part).alias("part"), "item", "value", F.row_number().over(order).alias("rank"))
 
 
-def _terms(scored: DataFrame, top: int) -> DataFrame:
-    above = scored.where("p > q").withColumn("value", _distance(F.col("p"), F.col("q")))
-    return _ranked(above.withColumnRenamed("term", "item"), "term").where(F.col("rank") <= top)
+def _terms(terms: DataFrame, top: int) -> DataFrame:
+    above = terms.select("lang", F.col("term").alias("item"), "q", F.inline("sources")).where("p > q")
+    return _ranked(above.withColumn("value", _distance(F.col("p"), F.col("q"))), "term").where(F.col("rank") <= top)
 
 
-def _pairs(groups: DataFrame, scored: DataFrame) -> DataFrame:
+def _pairs(groups: DataFrame, terms: DataFrame) -> DataFrame:
     """The distance of each two sources of a language over all its terms.
 
     Let every term have the probability p0 of one that doesn't occur, and correct this first by the terms of
@@ -128,7 +144,8 @@ def _pairs(groups: DataFrame, scored: DataFrame) -> DataFrame:
     )
     both = groups.join(other, "lang").where("source <> item")
     p, q, p0, q0 = map(F.col, ("p", "q", "p0", "q0"))
-    equal = scored.groupBy("lang", "source", "p").agg(F.count("*").alias("terms"))
+    entries = terms.select("lang", "sources", F.inline("sources"))
+    equal = entries.groupBy("lang", "source", "p").agg(F.count("*").alias("terms"))
     mine = (
         equal.join(both, ["lang", "source"]).groupBy("lang", "source", "item")
         .agg(F.sum(F.col("terms") * _distance(p, q0)).alias("mine"))
@@ -137,9 +154,9 @@ def _pairs(groups: DataFrame, scored: DataFrame) -> DataFrame:
         equal.select("lang", F.col("source").alias("item"), F.col("p").alias("q"), "terms").join(both, ["lang", "item"])
         .groupBy("lang", "source", "item").agg(F.sum(F.col("terms") * _distance(p0, q)).alias("theirs"))
     )
-    partner = scored.select("lang", "term", F.col("source").alias("item"), F.col("p").alias("q"), F.col("p0").alias("q0"))
     shared = (
-        scored.drop("q").join(partner, ["lang", "term"]).where("source <> item").groupBy("lang", "source", "item")
+        entries.select("lang", "source", "p", "p0", F.inline("sources").alias("item", "q", "q0")).where("source <> item")
+        .groupBy("lang", "source", "item")
         .agg(F.sum(_distance(p, q) - _distance(p, q0) - _distance(p0, q) + _distance(p0, q0)).alias("shared"))
     )
     key = ["lang", "source", "item"]
