@@ -24,6 +24,7 @@ from churnlens.sources.sinks import write_table
 from churnlens.sources.workspace import checkpoint_root, scratch_path
 from churnlens.streaming import jobs as streaming_jobs
 from churnlens.streaming import kpis as streaming_kpis
+from churnlens.streaming import watch
 
 
 def _raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -466,6 +467,16 @@ def live_churn_kpis(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def silent_account_alerts(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "silent-accounts")
+    return watch.silent_account_alerts(spark, folder, _raw(spark, folder, "subscriptions"), out, ckpt, as_of=as_of)
+
+
+def errors_then_tickets_stream(spark: SparkSession, folder: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "errors-then-tickets")
+    return watch.errors_then_tickets(spark, folder, folder, _raw(spark, folder, "subscriptions"), out, ckpt)
+
+
 # Models --------------------------------------------------------------------
 
 def _churn_model(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> modeling.ChurnModel:
