@@ -477,3 +477,27 @@ def net_revenue_retention_by_cohort(subscriptions: DataFrame, as_of: str) -> Dat
         rnd(safe_div(current, starting) * F.lit(100.0), 2).alias("nrr_pct"),
         rnd(safe_div(capped, starting) * F.lit(100.0), 2).alias("grr_pct"),
     ).orderBy("cohort_month", "months_since_start")
+
+
+def revenue_cube(accounts: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Accounts and revenue for every combination of plan, country and industry, with all subtotals, in one aggregate.
+
+    ``revenue`` has the total_mrr of each account with subscriptions. ``all_plans``, ``all_countries`` and
+    ``all_industries`` mark rows that aren't split by that column; elsewhere a null stands for accounts
+    without a value. The grand total is there even without accounts.
+    """
+    dimensions = {"plan_tier": "all_plans", "country": "all_countries", "industry": "all_industries"}
+    mrr = F.coalesce("total_mrr", F.lit(0.0))
+    cube = accounts.join(revenue.select("account_id", "total_mrr"), "account_id", "left").cube(*dimensions).agg(
+        *[(F.grouping(name) == 1).alias(flag) for name, flag in dimensions.items()],
+        F.count("*").alias("accounts"), F.sum(scaled(mrr)).alias("total_mrr"),
+        F.sum(scaled(F.when(F.col("churn_flag"), mrr).otherwise(0.0))).alias("mrr_lost"),
+    )
+    nothing = accounts.sparkSession.range(1).select(
+        *[F.lit(None).cast("string").alias(name) for name in dimensions], *[F.lit(True).alias(flag) for flag in dimensions.values()],
+        F.lit(0).cast("bigint").alias("accounts"), *[F.lit(0).cast("decimal(38,0)").alias(name) for name in ("total_mrr", "mrr_lost")],
+    )
+    return cube.unionByName(nothing).groupBy(*dimensions, *dimensions.values()).agg(
+        F.sum("accounts").alias("accounts"),
+        *[rnd(exact_sum_of_scaled(F.sum(name)), 2).alias(name) for name in ("total_mrr", "mrr_lost")],
+    )

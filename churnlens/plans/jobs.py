@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens import AS_OF_DEFAULT
-from churnlens.operators import charts, cleaning, insights, modeling, quality, reports, retention, support
+from churnlens.operators import (
+    charts, cleaning, insights, intervals, modeling, plan_history, quality, reports, retention, support,
+)
 from churnlens.operators.cleaning import CleanTables
 from churnlens.operators.master import LABEL_COLUMNS, build_master, engagement_score, revenue_tiers
 from churnlens.operators.rollups import subscription_rollup, ticket_rollup, usage_rollup
@@ -417,6 +419,33 @@ def export_manifest(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT
     return stages.export_manifest(spark, out)
 
 
+# Plans and lifetimes --------------------------------------------------------
+
+def continuous_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
+    return intervals.continuous_lifetimes(clean_subscriptions(spark, folder))
+
+
+def _plan_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The history as a table in the shared folder, so that jobs which read it several times build it once."""
+    changes = plan_history.clean_plan_changes(_raw(spark, folder, "plan_changes"))
+    path = scratch_path(spark, "plan-history")
+    write_table(plan_history.plan_history(clean_subscriptions(spark, folder), changes), path)
+    return read_table(spark, path)
+
+
+def subscription_plan_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the history table and return it as written."""
+    return _plan_history(spark, folder).drop("start_date")
+
+
+def ticket_plan_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    return plan_history.plan_in_force(_tickets(spark, folder), _plan_history(spark, folder))
+
+
+def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.revenue_cube(clean_accounts(spark, folder), subscription_rollup(clean_subscriptions(spark, folder)))
+
+
 # Streaming -----------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:

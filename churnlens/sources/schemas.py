@@ -50,9 +50,15 @@ RAW_TABLES = list(RAW_COLUMNS)
 # Key column of each raw table (its first column).
 RAW_KEYS = {name: columns[0][0] for name, columns in RAW_COLUMNS.items()}
 
+# The log of plan and seat changes, which the monthly refresh doesn't need.
+PLAN_CHANGE_COLUMNS = [
+    ("change_id", "bigint"), ("subscription_id", "bigint"), ("account_id", "bigint"), ("change_date", "string"),
+    ("plan_before", "string"), ("plan_after", "string"), ("seats_before", "bigint"), ("seats_after", "bigint"),
+]
+
 RAW_SCHEMAS = {
     name: StructType([StructField(c, _TYPES[t], True) for c, t in columns])
-    for name, columns in RAW_COLUMNS.items()
+    for name, columns in [*RAW_COLUMNS.items(), ("plan_changes", PLAN_CHANGE_COLUMNS)]
 }
 
 
