@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,3 +88,75 @@ def plan_in_force(tickets: DataFrame, history: DataFrame) -> DataFrame:
     return tickets.join(found, ["account_id", "day"], "left").select(
         "ticket_id", "account_id", "submitted_at", "plan.subscription_id", "plan.plan_tier", "plan.seats"
     )
+
+
+#: Days between two looks at a subscription.
+LOOK_DAYS = 30
+
+
+def plan_steps(history: DataFrame, as_of: str) -> DataFrame:
+    """(plan_tier, next_plan, ended, steps): how subscriptions move on from one look to the next.
+
+    Each subscription is looked at on its first day and every 30 days after, up to ``as_of``. The looks of a
+    stretch are counted by arithmetic, so there is no row for each.
+    """
+    today = F.lit(as_of).cast("date")
+    look = lambda day: F.datediff(day, "start_date") / LOOK_DAYS
+    until = F.least(F.coalesce(F.date_sub("valid_to", 1), today), today)
+    seen = history.select(
+        "subscription_id", "start_date", "valid_to", "plan_tier",
+        F.ceil(look("valid_from")).alias("first"), F.floor(look(until)).alias("last"),
+    ).where("last >= first")
+    ordered = Window.partitionBy("subscription_id").orderBy("first")
+    after = F.date_add("start_date", ((F.col("last") + 1) * LOOK_DAYS).cast("int"))
+    seen = seen.select(
+        "plan_tier", (F.col("last") - F.col("first")).alias("stays"), F.lead("plan_tier").over(ordered).alias("next_plan"),
+        F.lead("first").over(ordered).isNotNull().alias("goes_on"), ((F.col("valid_to") <= after) & (after <= today)).alias("over"),
+    ).where("plan_tier IS NOT NULL")
+    one, no = F.lit(1).cast("bigint"), F.lit(False)
+    moves = F.array(
+        F.struct(F.col("plan_tier").alias("next_plan"), no.alias("ended"), F.col("stays").alias("steps")),
+        F.struct("next_plan", no.alias("ended"), F.when(F.col("goes_on") & F.col("next_plan").isNotNull(), one).otherwise(0).alias("steps")),
+        F.struct(F.lit(None).cast("string").alias("next_plan"), F.lit(True).alias("ended"), F.when(~F.col("goes_on") & F.col("over"), one).otherwise(0).alias("steps")),
+    )
+    return seen.select("plan_tier", F.inline(moves)).where("steps > 0").groupBy("plan_tier", "next_plan", "ended").agg(
+        F.sum("steps").alias("steps")
+    )
+
+
+def expected_steps(steps: list[tuple[str, str | None, int]]) -> dict[str, float | None]:
+    """The mean number of steps until the end from each state, by the observed shares of steps.
+
+    ``steps`` are (from, to, number), with None for the end. The result is None for states from which one
+    might never come to an end.
+    """
+    total: dict[str, int] = {}
+    for state, _, n in steps:
+        total[state] = total.get(state, 0) + n
+    leads = {state: {to for a, to, _ in steps if a == state} for state in total}
+    ends: set[str | None] = {None}
+    while more := {s for s in leads if s not in ends and leads[s] & ends}:
+        ends |= more
+    stuck = {to for targets in leads.values() for to in targets} - ends | set(leads) - ends
+    while more := {s for s in leads if s not in stuck and leads[s] & stuck}:
+        stuck |= more
+    good = sorted(set(leads) - stuck)
+    moves = np.eye(len(good))
+    for state, to, n in steps:
+        if state in good and to is not None:
+            moves[good.index(state), good.index(to)] -= n / total[state]
+    solved = dict(zip(good, np.linalg.solve(moves, np.ones(len(good))).tolist())) if good else {}
+    return {state: solved.get(state) for state in total}
+
+
+def plan_transition_lifetimes(history: DataFrame, as_of: str) -> DataFrame:
+    """Expected 30-day steps until cancellation for a subscription now on each plan, later changes of plan included.
+
+    The steps are counted on the cluster; only their sums, one for each two plans, are solved as an absorbing Markov chain.
+    """
+    found = [(r["plan_tier"], None if r["ended"] else r["next_plan"], r["steps"]) for r in plan_steps(history, as_of).collect()]
+    rows = [
+        (plan, sum(n for a, _, n in found if a == plan), sum(n for a, to, n in found if a == plan and to is None), months)
+        for plan, months in sorted(expected_steps(found).items())
+    ]
+    return history.sparkSession.createDataFrame(rows, "plan_tier string, steps bigint, ended bigint, expected_months double")

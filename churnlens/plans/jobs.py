@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from churnlens import AS_OF_DEFAULT
 from churnlens.operators import (
-    charts, cleaning, insights, intervals, modeling, plan_history, quality, reports, retention, support,
+    bundles, charts, cleaning, insights, intervals, linkage, modeling, plan_history, quality, quantile_store, reports,
+    retention, support,
 )
 from churnlens.operators.cleaning import CleanTables
 from churnlens.operators.master import LABEL_COLUMNS, build_master, engagement_score, revenue_tiers
@@ -446,6 +447,27 @@ def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
     return reports.revenue_cube(clean_accounts(spark, folder), subscription_rollup(clean_subscriptions(spark, folder)))
 
 
+def plan_transition_lifetimes(spark: SparkSession, folder: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    return plan_history.plan_transition_lifetimes(_plan_history(spark, folder), as_of)
+
+
+def usage_quantile_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Summarise all usage into a new store and answer the quarters from it."""
+    store = scratch_path(spark, "usage-quantiles")
+    quantile_store.add_usage(spark, store, _usage(spark, folder), 0)
+    return quantile_store.duration_quantiles(spark, store)
+
+
+def feature_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    path = scratch_path(spark, "feature-baskets")
+    write_table(bundles.monthly_baskets(_usage(spark, folder), clean_subscriptions(spark, folder)), path)
+    return bundles.feature_bundles(read_table(spark, path))
+
+
+def duplicate_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return linkage.duplicate_accounts(clean_accounts(spark, folder))
+
+
 # Streaming -----------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
