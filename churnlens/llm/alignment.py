@@ -103,43 +103,50 @@ class Aligner:
         known = [[tokens.get(i, b"") for i in range(max(tokens) + 1)] for tokens, _ in self.tokenizers]
         self.lengths = [[len(t) for t in tokens] for tokens in known]
         self.sizes = [np.array(lengths) for lengths in self.lengths]
-        self.spaced = [np.array([t[:1] == b" " for t in tokens]) for tokens in known]
         self.words: dict[str, tuple[bytes, bytes]] = {}
         self.windows: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
 
     def _encoded(self, words: list[str]) -> Iterator[tuple[bytes, bytes]]:
-        """The packed ids of words by both tokenizers; none where they stand for other bytes, so that the text comes out too short.
+        """The packed ids of words by both tokenizers; none where they stand for other bytes.
 
-        The words are encoded as one text, and one by one only if a tokenizer changes it.
+        The words are encoded as one text, in which a token of both must end with each word. They are
+        encoded one by one only if a tokenizer changes the text.
         """
         data, text, sides = [word.encode() for word in words], "".join(words), []
         ends = np.cumsum([len(d) for d in data])
         for side, (tokens, encode) in enumerate(self.tokenizers):
             ids = encode(text)
-            if b"".join(map(tokens.__getitem__, ids)) != b"".join(data):
+            packed = array("i", ids).tobytes()
+            token_ends = np.cumsum(self.sizes[side][np.frombuffer(packed, np.int32)])
+            cuts = np.minimum(np.searchsorted(token_ends, ends), len(ids) - 1)
+            if b"".join(map(tokens.__getitem__, ids)) != b"".join(data) or (token_ends[cuts] != ends).any():
                 sides.append([b""] if len(words) == 1 else [next(self._encoded([word]))[side] for word in words])
                 continue
-            packed = array("i", ids).tobytes()
-            cuts = ((np.searchsorted(np.cumsum(self.sizes[side][ids]), ends) + 1) * WIDTH).tolist()
-            sides.append([packed[i:k] for i, k in zip([0, *cuts], cuts)])
+            places = ((cuts + 1) * WIDTH).tolist()
+            sides.append([packed[i:k] for i, k in zip([0, *places], places)])
         return zip(*sides)
 
-    def _ids(self, text: str) -> list[bytes]:
-        """The packed ids of a whole text by both tokenizers."""
-        words, known = _WORDS.findall(text), self.words
-        new = [word for word in dict.fromkeys(words) if word not in known]
+    def _windows(self, text: str) -> list[tuple[bytes, bytes]]:
+        """The packed ids of a whole text by both tokenizers, cut where tokens of both end before ones that begin with a space."""
+        words = _WORDS.findall(text)
+        found = list(map(self.words.get, words))
+        new = [word for word, ids in zip(words, found) if ids is None]
         if new:
-            made = dict(zip(new, self._encoded(new)))
-            found = [known.get(word) or made[word] for word in words]
-            if len(known) < REMEMBERED:
-                known.update((word, ids) for word, ids in made.items() if len(word) <= LONGEST)
-        else:
-            found = [known[word] for word in words]
-        return [b"".join([ids[side] for ids in found]) for side in (0, 1)]
+            made = list(self._encoded(new))
+            if len(self.words) < REMEMBERED:
+                self.words.update((word, ids) for word, ids in zip(new, made) if len(word) <= LONGEST)
+            rest = iter(made)
+            found = [ids or next(rest) for ids in found]
+        return found
 
     def _align(self, window: tuple[bytes, bytes]) -> tuple[str, bytes]:
-        """The groups of a window as text, and its links as packed pairs of a pair of ids and a number."""
+        """The groups of a window as text, and its links as packed pairs of a pair of ids and a number.
+
+        Both are empty if a tokenizer has no ids for the window.
+        """
         a, b = array("i", window[0]).tolist(), array("i", window[1]).tolist()
+        if not a or not b:
+            return "", b""
         lengths_a, lengths_b = self.lengths
         texts, links, i, k, m, ahead = [], [], 0, 0, 0, 0
         for j, other in enumerate(b, 1):  # ahead: bytes by which the read tokens of B lead those of A
@@ -171,26 +178,16 @@ class Aligner:
 
     def align(self, text: str) -> tuple[int, int, str, np.ndarray, np.ndarray]:
         """The numbers of tokens of both tokenizers, the groups as text, the linked pairs of ids, and the links of each."""
-        nothing = 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
-        if not text:
-            return nothing
-        packed, places = self._ids(f" {text}"), []
-        for side, data in enumerate(packed):
-            ids = np.frombuffer(data, np.int32)
-            sizes = self.sizes[side][ids]
-            if sizes.sum() != len(text.encode()) + 1:
-                return nothing
-            marked = np.flatnonzero(self.spaced[side][ids])
-            places.append((marked * WIDTH, (np.cumsum(sizes) - sizes)[marked]))
-        (a, b), ((at_a, starts_a), (at_b, starts_b)) = packed, places
-        _, in_a, in_b = np.intersect1d(starts_a, starts_b, assume_unique=True, return_indices=True)
-        cuts_a, cuts_b = [*at_a[in_a].tolist(), len(a)], [*at_b[in_b].tolist(), len(b)]
-        known, cuts = self.windows.get, zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])
-        found = [known(window := (a[i:k], b[j:m])) or self._align(window) for i, k, j, m in cuts]
-        links = np.frombuffer(b"".join([w[1] for w in found]), np.int64).reshape(-1, 2)
+        windows = self._windows(f" {text}") if text else []
+        found = [known or self._align(window) for known, window in zip(map(self.windows.get, windows), windows)]
+        groups = [window[0] for window in found]
+        if not text or "" in groups:  # a tokenizer changes the text
+            return 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
+        n_a, n_b = (len(b"".join(side)) // WIDTH for side in zip(*windows))
+        links = np.frombuffer(b"".join([window[1] for window in found]), np.int64).reshape(-1, 2)
         links = links[np.argsort(links[:, 0])]
         first = np.flatnonzero(np.diff(links[:, 0], prepend=-1))
-        return len(a) // WIDTH, len(b) // WIDTH, ";".join([w[0] for w in found]), links[first, 0], np.add.reduceat(links[:, 1], first)
+        return n_a, n_b, ";".join(groups), links[first, 0], np.add.reduceat(links[:, 1], first)
 
 
 @lru_cache(1)
