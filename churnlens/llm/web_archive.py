@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, functions as F
 from churnlens.llm.common import stored
 
 FRAME_BYTES = 1 << 20
+#: Compressed bytes that one task reads back.
+READ_BYTES = 16 << 20
 #: Magic numbers of the seek table's skippable frame and of its footer, from the Zstandard seekable format.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 CRLF = b"\r\n"
@@ -37,9 +39,9 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(record_id: str, url: str | None, captured: str, payload: bytes, refers_to: str | None) -> bytes:
+def record(record_id: str | None, url: str | None, captured: str, payload: bytes, refers_to: str | None) -> bytes:
     """A WARC record: the page itself, or a revisit that refers to the record with the same payload."""
-    urn = f"urn:page:{record_id}"
+    urn = "urn:page" if record_id is None else f"urn:page:{record_id}"
     target = "".join(c for c in url or "" if c > " ") or urn
     fields = {
         "WARC-Type": "revisit" if refers_to is not None else "response",
@@ -77,7 +79,7 @@ def read_record(data: io.BytesIO) -> tuple | None:
     payload = block.partition(CRLF + CRLF)[2] if kind == "response" else None
     if payload is not None and payload_digest(payload) != digest:
         raise ValueError(f"damaged payload in record {fields['WARC-Record-ID']}")
-    plain = lambda name: fields[name][len("<urn:page:"):-1] if name in fields else None
+    plain = lambda name: fields[name][len("<urn:page:"):-1] if fields.get(name, "").startswith("<urn:page:") else None
     return plain("WARC-Record-ID"), fields["WARC-Target-URI"], kind, plain("WARC-Refers-To"), digest, int(fields["Payload-Length"]), payload
 
 
@@ -142,8 +144,8 @@ def write_archive(
     """Write a WARC record for every row of ``pages`` (page_id, url, html) to bundles in ``folder``.
 
     Of records with equal payloads, the one with the largest page_id holds the payload and the
-    others are revisits of it. A null html is an empty payload; a null url or page_id is written
-    as an empty name. ``folder`` must be on storage that every executor can reach, and is
+    others are revisits of it; rows that repeat this page_id hold it too. A null html is an empty
+    payload, and a null page_id comes back as null. ``folder`` must be on storage that every executor can reach, and is
     created if missing. Returns the index of the records. A task that is run again writes a new
     bundle, and only bundles named in the index count.
     """
@@ -152,7 +154,7 @@ def write_archive(
     holders = rows.groupBy("content").agg(F.max("page_id").alias("holder"))
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("holder")), F.col("holder").cast("string"))
     linked = rows.join(holders, "content").select(
-        F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page_id"), "url", "html", refers.alias("refers_to")
+        F.col("page_id").cast("string").alias("page_id"), "url", "html", refers.alias("refers_to")
     )
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,11 +178,12 @@ def _schema(fields: str) -> pa.Schema:
     return pa.schema([(name, kinds[kind]) for name, kind in (field.split() for field in fields.split(", "))])
 
 
-def read_archive(bundles: DataFrame) -> DataFrame:
+def read_archive(bundles: DataFrame, task_bytes: int = READ_BYTES) -> DataFrame:
     """All records of the bundles named in the column ``bundle``; each frame is read by its own, found by the seek table.
 
     Returns record_id, url, record_type, refers_to, payload_digest, payload_bytes and payload. The
-    last is null for revisits; the two before describe the payload they refer to.
+    last is null for revisits; the two before describe the payload they refer to. The frames are dealt
+    to as many tasks as have ``task_bytes`` each, since Spark would judge by the size of their addresses.
     """
     frames = "bundle string, start bigint, size bigint"
 
@@ -198,8 +201,9 @@ def read_archive(bundles: DataFrame) -> DataFrame:
                 rows = [dict(zip(names, row)) for row in iter(lambda: read_record(data), None)]
                 yield pa.RecordBatch.from_pylist(rows, schema=_schema(RECORDS))
 
-    found = bundles.select("bundle").distinct().mapInArrow(find, frames)
-    return found.repartition("bundle", "start").mapInArrow(read, RECORDS)
+    found = stored(bundles.select("bundle").distinct().mapInArrow(find, frames))
+    tasks = (found.agg(F.sum("size")).first()[0] or 0) // task_bytes + 1
+    return found.repartition(tasks, "bundle", "start").mapInArrow(read, RECORDS)
 
 
 def read_records(index: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ import os
 import random
 import re
 
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from churnlens.llm import personal_data, repeated_lines, token_counts, tool_calls, web_archive
+from churnlens.llm import jobs, personal_data, repeated_lines, token_counts, tool_calls, web_archive
 from churnlens.llm.cuckoo import CuckooFilter
 from tests.llm.texts import documents, odd_rows, sentence
 
@@ -142,6 +143,18 @@ def test_archive_round_trip(spark, scratch):
     assert web_archive.read_archive(web_archive.write_archive(table.limit(0), f"{scratch}/none")).isEmpty()
 
 
+def test_archive_of_pages_without_or_with_repeated_ids(spark, scratch):
+    rows = [(None, "a", "<p>same</p>"), (None, None, "<p>own</p>"), (5, "b", "<p>same</p>"), (5, "b", "<p>same</p>"), (4, "c", "<p>same</p>")]
+    rows += [(100 + i, "d", sentence(i, 300)) for i in range(60)]
+    spark.createDataFrame(rows, "page_id bigint, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    got = [(r["page_id"], r["record_type"], r["refers_to"]) for r in jobs.archived_pages(spark, scratch).collect()]
+    wanted = [(None, "revisit", 5), (None, "response", None), (5, "response", None), (5, "response", None), (4, "revisit", 5)]
+    assert sorted(got, key=str) == sorted(wanted + [(100 + i, "response", None) for i in range(60)], key=str)
+    index = web_archive.write_archive(spark.read.parquet(f"{scratch}/pages.parquet"), f"{scratch}/warc", frame_bytes=2000)
+    tasks = web_archive.read_archive(index, task_bytes=10_000).select(F.spark_partition_id()).distinct().count()
+    assert tasks > 1
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # Invented tool calls; some are broken on purpose.
     schemas = {"find": {"properties": {"q": {"type": "string"}, "n": {"type": "integer"}, "by": {"type": "string", "enum": ["a", "b"]}},
