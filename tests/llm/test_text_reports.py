@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -12,7 +13,7 @@ from churnlens.llm import jobs, personal_data, repeated_lines, token_counts, too
 from churnlens.llm.cuckoo import CuckooFilter
 from tests.llm.texts import documents, odd_rows, sentence
 
-TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 BASE = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -68,6 +69,7 @@ def test_personal_data_of_odd_rows(spark):
     assert rows[1]["spans"] == rows[2]["spans"] == "" and rows[1]["base_sha256"] == hashlib.sha256(b"").hexdigest()
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer files")
 def test_token_counts_equal_the_tokenizer(spark):
     tricky = ["a  b", "a\n\n b   c", " x", "x ", "it's  \t we'll", "<|endoftext|> a  <|endoftext|>b", "　  z\u0085q", "１２ ½ a\x1cb \x1c!", "日本 語"]
     draw = random.Random(2)
