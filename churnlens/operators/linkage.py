@@ -69,8 +69,9 @@ def duplicate_accounts(accounts: DataFrame) -> DataFrame:
     left = groups.select("first", "name", at.alias("place"), hashed(own))
     right = groups.select(F.col("first").alias("other"), F.col("name").alias("other_name"), at.alias("other_place"), hashed(others))
     longest = F.greatest(F.length("name"), F.length("other_name"))
+    # Spark judges the size of the lists of points by that of the names, so it would broadcast far too much.
     pairs = (
-        left.join(right, "point").where("first <> other AND place = other_place").select(
+        left.hint("merge").join(right, "point").where("first <> other AND place = other_place").select(
             F.greatest("first", "other").alias("account_id"), F.least("first", "other").alias("duplicate_of"),
             F.levenshtein("name", "other_name", MOST).alias("distance"), longest.alias("longest"),
         ).where((F.col("distance") >= 0) & (F.col("distance") * PER <= F.col("longest")))
