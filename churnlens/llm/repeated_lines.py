@@ -1,11 +1,13 @@
 """Reversible deduplication of lines across documents.
 
-The reference table holds which document has which line; from it follow the number of documents
-of a line and the first of them. Lines of two or more documents are shared: they stay in the
-first document and leave all others. Cuckoo filters, one for each shard of line keys, hold
-the shared lines, so that most lines of a text need no lookup in the reference table. Adding or
-deleting documents changes the counts, and the filters take in or forget the lines whose count
-has crossed two: when only one document of a line is left, the line comes back to it.
+The references say which document has which line; from them follow how many rows have a line and
+which document is the first. Lines of two or more documents are shared: they stay in the first
+document and leave all others. Cuckoo filters, one for each shard of line keys, hold the shared
+lines, so that most references need no lookup in the table of shared lines.
+
+The index is incremental. Adding or deleting documents looks up only the lines that these documents
+have, and rewrites only their counts and the filters of their shards: a filter takes in a line that
+became shared and forgets one that only a single document is left with, which gets it back.
 """
 
 from __future__ import annotations
@@ -24,8 +26,10 @@ from churnlens.llm.cuckoo import CuckooFilter
 LEAST_LENGTH = 10
 #: Shared lines for each shard of the filters when an index is built.
 SHARD_LINES = 100_000
-#: Filters are sent to the tasks up to this size; beyond it every line is looked up in the reference table.
+#: Filters of up to this size together are sent to every task; larger ones meet the references of their shard in a shuffle.
 FILTER_BYTES = 64 << 20
+#: References that a task tests against one filter in that shuffle; a shard with more is split, and its filter copied.
+PART_REFERENCES = 1_000_000
 _WHITE = b" \t\n\x0b\x0c\r"
 
 
@@ -67,8 +71,8 @@ def line_references(docs: DataFrame) -> DataFrame:
 
 
 def shared_lines(references: DataFrame) -> DataFrame:
-    """(line, first) for the lines that at least two documents refer to."""
-    held = references.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    """(line, first, rows) for the lines that at least two documents refer to; rows is the number of references."""
+    held = references.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("rows"))
     return held.where(F.col("first") != F.col("last")).drop("last")
 
 
@@ -96,29 +100,46 @@ def _built(shared: DataFrame, shards: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class LineIndex:
-    """The lines of a set of documents: references (line, doc_id), shared (line, first) and filters (shard, marks)."""
+    """The lines of a set of documents: references (line, doc_id), shared (line, first, rows) and filters (shard, marks).
+
+    Each change adds stored tables to the ones before, which stay as they are. ``size`` is the number of shared lines.
+    """
 
     references: DataFrame
     shared: DataFrame
     filters: DataFrame
     shards: int
+    size: int
 
     @classmethod
     def of(cls, docs: DataFrame) -> LineIndex:
-        references = stored(line_references(docs))
-        shared = stored(shared_lines(references))
-        shards = max(1, -(-shared.count() // SHARD_LINES))
-        return cls(references, shared, stored(_built(shared, shards)), shards)
+        return cls._whole(stored(line_references(docs)))
 
-    def _changed(self, references: DataFrame) -> LineIndex:
-        """The index after a change of the references: filters take in lines that became shared and forget those no longer shared."""
+    @classmethod
+    def _whole(cls, references: DataFrame) -> LineIndex:
         shared = stored(shared_lines(references))
-        gone = self.shared.join(shared, "line", "left_anti").select("line", F.lit(False).alias("held"))
-        new = shared.join(self.shared, "line", "left_anti").select("line", F.lit(True).alias("held"))
+        size = shared.count()
+        shards = max(1, -(-size // SHARD_LINES))
+        return cls(references, shared, stored(_built(shared, shards)), shards, size)
+
+    def compacted(self) -> LineIndex:
+        """The same index in one table each, with as many shards as its lines need; worth its cost after many changes."""
+        return self._whole(stored(self.references))
+
+    def _changed(self, references: DataFrame, touched: DataFrame) -> LineIndex:
+        """The index with new ``references``, of which only those to the lines in ``touched`` differ from the old ones."""
+        before = stored(self.shared.join(touched, "line", "left_semi").select("line"))
+        after = stored(shared_lines(references.join(touched, "line", "left_semi")))
+        gone = before.join(after, "line", "left_anti").select("line", F.lit(False).alias("held"))
+        new = after.join(before, "line", "left_anti").select("line", F.lit(True).alias("held"))
+        shared = self.shared.join(touched, "line", "left_anti").unionByName(after)
+        size = self.size + after.count() - before.count()
+        if size > 2 * SHARD_LINES * self.shards:
+            return LineIndex(references, shared, self.filters, self.shards, size).compacted()
 
         def update(changes: pa.Table, old: pa.Table) -> pa.Table:
             """The changed filter of a shard; without marks if there is none yet or it is full."""
-            marks, shard = None, (changes if len(changes) else old)["shard"][:1]
+            marks = None
             if len(old):
                 made = CuckooFilter.from_bytes(old["marks"][0].as_py())
                 keys = list(zip(changes["line"].to_pylist(), changes["held"].to_pylist()))
@@ -127,28 +148,37 @@ class LineIndex:
                         made.remove(_number(key))
                 if all(made.add(_number(key)) for key, held in keys if held):
                     marks = made.to_bytes()
-            return pa.table({"shard": shard, "marks": pa.array([marks], pa.binary())})
-
-        changes = _by_shard(gone.unionByName(new), self.shards).groupBy("shard")
-        filters = stored(changes.cogroup(self.filters.groupBy("shard")).applyInArrow(update, "shard int, marks binary"))
-        full = filters.where("marks is null").select("shard")
-        lines = _by_shard(shared.select("line"), self.shards).join(full, "shard", "left_semi")
-        rebuilt = _built(lines.select("line"), self.shards)
-        return LineIndex(references, shared, stored(filters.where("marks is not null").unionByName(rebuilt)), self.shards)
+            return pa.table({"shard": changes["shard"][:1], "marks": pa.array([marks], pa.binary())})
+
+        changes = stored(_by_shard(gone.unionByName(new), self.shards))
+        met = changes.select("shard").distinct()
+        old = self.filters.join(met, "shard", "left_semi")
+        updated = stored(changes.groupBy("shard").cogroup(old.groupBy("shard")).applyInArrow(update, "shard int, marks binary"))
+        filters = self.filters.join(met, "shard", "left_anti").unionByName(updated.where("marks is not null"))
+        full = updated.where("marks is null").select("shard")
+        if not full.isEmpty():
+            lines = _by_shard(shared.select("line"), self.shards).join(full, "shard", "left_semi")
+            filters = filters.unionByName(stored(_built(lines.select("line"), self.shards)))
+        return LineIndex(references, shared, filters, self.shards, size)
 
     def insert(self, docs: DataFrame) -> LineIndex:
         """The index with more documents; their doc_ids must not be in it yet."""
-        return self._changed(stored(self.references.unionByName(line_references(docs))))
+        new = stored(line_references(docs))
+        return self._changed(self.references.unionByName(new), stored(new.select("line").distinct()))
 
     def delete(self, doc_ids: DataFrame) -> LineIndex:
         """The index without the documents named in ``doc_ids``; lines that only one document is left with are free again."""
-        return self._changed(stored(self.references.join(doc_ids.select("doc_id"), "doc_id", "left_anti").select("line", "doc_id")))
+        ids = stored(doc_ids.select("doc_id").distinct())
+        touched = stored(self.references.join(ids, "doc_id", "left_semi").select("line").distinct())
+        return self._changed(self.references.join(ids, "doc_id", "left_anti").select("line", "doc_id"), touched)
 
     def _maybe_shared(self) -> DataFrame:
         """The references without those that the filters rule out."""
         size = self.filters.agg(F.sum(F.octet_length("marks"))).first()[0] or 0
-        if size > FILTER_BYTES:
-            return self.references
+        return self._ruled_out_by_shard() if size > FILTER_BYTES else self._ruled_out_everywhere()
+
+    def _ruled_out_everywhere(self) -> DataFrame:
+        """Every task has all filters."""
         shards = self.shards
         sent = self.references.sparkSession.sparkContext.broadcast({r["shard"]: bytes(r["marks"]) for r in self.filters.collect()})
 
@@ -160,6 +190,32 @@ class LineIndex:
 
         return self.references.mapInArrow(each, self.references.schema)
 
+    def _ruled_out_by_shard(self) -> DataFrame:
+        """Each filter comes before the references of its shard, so a task holds one filter at a time."""
+        lines = _by_shard(self.references, self.shards)
+        parts = stored(lines.groupBy("shard").agg(F.ceil(F.count("*") / PART_REFERENCES).alias("parts")))
+        tested = lines.join(parts, "shard").select(
+            "shard", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"), "line", "doc_id", F.lit(None).cast("binary").alias("marks")
+        )
+        kind = self.references.schema["doc_id"].dataType
+        filters = self.filters.join(parts, "shard").select(
+            "shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
+            F.lit(None).cast("binary").alias("line"), F.lit(None).cast(kind).alias("doc_id"), "marks",
+        )
+
+        def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held, place = None, None
+            for batch in batches:
+                found = []
+                for shard, part, line, _, marks in zip(*(column.to_pylist() for column in batch.columns)):
+                    if marks is not None:
+                        held, place = CuckooFilter.from_bytes(marks), (shard, part)
+                    found.append(marks is None and place == (shard, part) and _number(line) in held)
+                yield batch.select(["line", "doc_id"]).filter(pa.array(found, pa.bool_()))
+
+        met = tested.unionByName(filters).repartition("shard", "part")
+        return met.sortWithinPartitions("shard", "part", F.col("marks").isNull()).mapInArrow(each, self.references.schema)
+
     def dropped_lines(self) -> DataFrame:
         """(doc_id, lines): the keys of the lines that each document loses."""
         found = self._maybe_shared().join(self.shared, "line").where(F.col("doc_id") != F.col("first"))

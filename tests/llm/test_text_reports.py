@@ -109,7 +109,12 @@ def plain_lines(rows):
     return sorted(out, key=str)
 
 
-def test_lines_come_back_when_documents_are_deleted(spark):
+@pytest.mark.parametrize("shard_lines, filter_bytes", [(100_000, 64 << 20), (3, 0), (30, 0)])
+def test_lines_come_back_when_documents_are_deleted(spark, monkeypatch, shard_lines, filter_bytes):
+    """With one filter in every task, and with many that meet the references of their shard."""
+    monkeypatch.setattr(repeated_lines, "SHARD_LINES", shard_lines)
+    monkeypatch.setattr(repeated_lines, "FILTER_BYTES", filter_bytes)
+    monkeypatch.setattr(repeated_lines, "PART_REFERENCES", 5)
     lines = [sentence(i, 4) for i in range(12)] + ["short", "éééééééééé", "ééééééééé", ""]
     draw = random.Random(4)
     rows = odd_rows() + [(20 + i, "\n".join(" " * (i % 3) + draw.choice(lines).upper() for _ in range(6))) for i in range(30)]
@@ -123,9 +128,33 @@ def test_lines_come_back_when_documents_are_deleted(spark):
     left = [r for r in rows if r[0] not in gone]
     index = index.delete(spark.createDataFrame([(i,) for i in gone], "doc_id bigint"))
     assert result(left, index) == plain_lines(left)
+    assert result(left, index.compacted()) == plain_lines(left)
+    assert index.size == index.shared.count()
     assert result([], repeated_lines.LineIndex.of(documents(spark, []))) == []
 
 
+def test_filters_rule_out_single_lines_in_every_form(spark, monkeypatch):
+    monkeypatch.setattr(repeated_lines, "SHARD_LINES", 10)
+    monkeypatch.setattr(repeated_lines, "PART_REFERENCES", 7)
+    rows = [(i, "\n".join([f"only in document {i} {k}" for k in range(5)] + [f"shared by a few {i % 60}", "shared by all"])) for i in range(120)]
+    index = repeated_lines.LineIndex.of(documents(spark, rows))
+    assert index.shards == 7 and index.size == 61
+    for tested in (index._ruled_out_everywhere(), index._ruled_out_by_shard()):
+        assert 240 <= tested.count() < 250  # all references to shared lines, and next to no others
+
+
+def test_changes_leave_other_lines_alone(spark, monkeypatch):
+    monkeypatch.setattr(repeated_lines, "SHARD_LINES", 10)
+    rows = [(i, f"shared by two documents {i % 100}") for i in range(200)]
+    index = repeated_lines.LineIndex.of(documents(spark, rows))
+    more = index.insert(documents(spark, [(500, "a line that is new here"), (501, "a line that is new here\nshared by two documents 7")]))
+    filters = lambda some: {r["shard"]: bytes(r["marks"]) for r in some.filters.collect()}
+    before, after = filters(index), filters(more)
+    assert len(before) == len(after) == 10 and sum(before[k] != after[k] for k in before) == 1
+    lines = lambda some: {(bytes(r["line"]), r["first"], r["rows"]) for r in some.shared.collect()}
+    assert len(lines(more) - lines(index)) == 2 and sorted(r[2] for r in lines(more))[-1] == 3
+
+
 def test_archive_round_trip(spark, scratch):
     html = ["<p>é</p>", None, "", "x" * 70_000, "<p>é</p>", "a\r\n\r\nWARC/1.1\r\n", "<p>é</p>"]
     pages = [(i, f"http://a.example/{i}\r\n" if i % 2 else None, h, "x") for i, h in enumerate(html)]
