@@ -8,18 +8,23 @@ a token budget.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.window import Window
 
-from churnlens.llm.common import stored
-from churnlens.llm.token_counts import count_tokens
+from churnlens.llm.common import ROW_KEY, stored, with_keys
+from churnlens.llm.token_counts import count_tokens, encoder
 
 MAX_LENGTH = 2048
 BUCKETS = 8
 TOKEN_BUDGET = 65_536
 #: Batches that are numbered together; all but the last of them are full.
 RUN_BATCHES = 64
+#: Tokens that a task holds before it passes them on, besides those of one document.
+TASK_TOKENS = 1_000_000
 
 
 def bucket_boundaries(histogram: dict[int, int], buckets: int) -> list[int]:
@@ -76,13 +81,19 @@ def packed_sequences(
     and one sequence at least.
     """
     n = F.coalesce((count_words(F.col("text")) if length is None else length).cast("long"), F.lit(0))
-    counted = stored(docs.select("doc_id", n.alias("n")).where("n > 0"))
+    keyed = docs if ROW_KEY in docs.columns else with_keys(docs)
+    counted = stored(keyed.select(ROW_KEY, "doc_id", n.alias("n")).where("n > 0"))
     first = F.col("piece") * max_length
     pieces = counted.select(
-        "doc_id", "n", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / max_length))).alias("piece")
+        ROW_KEY, "doc_id", "n", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / max_length))).alias("piece")
     ).select(
-        "doc_id", "piece", first.alias("first_token"), F.least(F.col("n") - first, F.lit(max_length)).alias("n_tokens")
+        ROW_KEY, "doc_id", "piece", first.alias("first_token"), F.least(F.col("n") - first, F.lit(max_length)).alias("n_tokens")
     )
+    return _batched(pieces, max_length, buckets, token_budget)
+
+
+def _batched(pieces: DataFrame, max_length: int, buckets: int, token_budget: int) -> DataFrame:
+    """Assign stored sequences to buckets and batches. Rows are spread by their keys, as doc_ids may be missing or repeated."""
     histogram = {r["n_tokens"]: r["count"] for r in pieces.groupBy("n_tokens").count().collect()}
     ends = bucket_boundaries(histogram, buckets)
     bucket, runs = F.lit(max_length), F.lit(1)
@@ -91,16 +102,17 @@ def packed_sequences(
         inside = F.col("n_tokens") <= end
         bucket = F.when(inside, end).otherwise(bucket)
         runs = F.when(inside, -(-rows // (RUN_BATCHES * max(1, token_budget // end)))).otherwise(runs)
-    order = Window.partitionBy("bucket_length", "run").orderBy("doc_id", "piece")
+    order = Window.partitionBy("bucket_length", "run").orderBy(ROW_KEY, "piece")
     batch = F.floor((F.row_number().over(order) - 1) / F.greatest(F.lit(1), F.floor(F.lit(token_budget) / F.col("bucket_length"))))
     return (
         pieces.withColumn("bucket_length", bucket.cast("long"))
-        .withColumn("run", F.pmod(F.xxhash64("doc_id", "piece"), runs.cast("long")))
+        .withColumn("run", F.pmod(F.xxhash64(ROW_KEY, "piece"), runs.cast("long")))
         .withColumn("batch", batch)
         .select(
             "doc_id", "piece", "first_token", "n_tokens", "bucket_length",
             F.concat_ws("-", "bucket_length", "run", "batch").alias("batch_id"),
             (F.col("bucket_length") - F.col("n_tokens")).alias("padding"),
+            *[name for name in pieces.columns if name == "tokens"],
         )
     )
 
@@ -112,5 +124,43 @@ def packed_tokens(
 
     Returns what :func:`packed_sequences` does; first_token is an offset into the text's tokens.
     """
-    counts = count_tokens(docs, tokenizer_file)
+    counts = count_tokens(docs, tokenizer_file, keys=True)
     return packed_sequences(counts, F.col("n_tokens"), max_length, buckets, token_budget)
+
+
+def training_sequences(
+    docs: DataFrame, tokenizer_file: str, max_length: int = MAX_LENGTH, buckets: int = BUCKETS, token_budget: int = TOKEN_BUDGET,
+) -> DataFrame:
+    """Pack every row of ``docs`` like :func:`packed_tokens` and add the column tokens with the ids of each sequence.
+
+    The result is complete by itself: put in order of first_token, the sequences of a row are its encoded text.
+    """
+    with open(tokenizer_file, encoding="utf-8") as file:
+        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+    keyed = docs if ROW_KEY in docs.columns else with_keys(docs)
+    names = [ROW_KEY, "doc_id", "piece", "first_token", "n_tokens", "tokens"]
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoder(definition.value)
+        for batch in batches:
+            at, starts, sizes, tokens, held = [], [], [], [], 0
+            for i, text in enumerate(batch.column(2)):
+                ids = np.array(encode(text.as_py()), np.int32)
+                for start in range(0, len(ids), max_length):
+                    at.append(i)
+                    starts.append(start)
+                    sizes.append(min(max_length, len(ids) - start))
+                tokens.append(ids)
+                held += len(ids)
+                if held >= TASK_TOKENS or i == batch.num_rows - 1:
+                    first, ends = np.array(starts, np.int64), np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+                    yield pa.RecordBatch.from_arrays([
+                        *(batch.column(k).take(pa.array(at, pa.int64())) for k in (0, 1)), pa.array(first // max_length), pa.array(first),
+                        pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(tokens))),
+                    ], names)
+                    at, starts, sizes, tokens, held = [], [], [], [], 0
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = keyed.select(ROW_KEY, "doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    pieces = texts.mapInArrow(each, f"{ROW_KEY} bigint, doc_id {kind}, piece bigint, first_token bigint, n_tokens bigint, tokens array<int>")
+    return _batched(stored(pieces), max_length, buckets, token_budget)

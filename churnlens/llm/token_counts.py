@@ -12,14 +12,17 @@ import json
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
+from churnlens.llm.common import ROW_KEY
+
 #: Pre-tokens that every task holds, and about how many documents are read to choose them. The counts don't depend on either.
 DICTIONARY = 200_000
 SAMPLED = 20_000
@@ -28,6 +31,8 @@ SAMPLED = 20_000
 LONG_BYTES, LONG_LEAST = 64, SAMPLED // 100
 #: Documents whose pre-tokens a task holds at once.
 SLICE = 256
+#: Short pre-tokens whose ids a task remembers while it encodes texts.
+REMEMBERED = 200_000
 #: White space as the pre-tokenizer's pattern knows it: Unicode White_Space.
 _WHITE = r"\t-\r \x85\xa0  -     　"
 #: Words with the space before them, and white space up to the last one before a word. No pre-token crosses these borders.
@@ -70,6 +75,32 @@ def _tokenizer(definition: str) -> Tokenizer:
     return Tokenizer.from_str(definition)
 
 
+def encoder(definition: str) -> Callable[[str], list[int]]:
+    """A function that gives the token ids of a text as the tokenizer does, and encodes repeated pre-tokens once."""
+    tokenizer, special = _tokenizer(definition), special_strings(definition)
+    cut = re.compile(f"({special.pattern})") if special else None
+    known: dict[str, list[int]] = {}
+
+    def encode(text: str) -> list[int]:
+        ids: list[int] = []
+        for i, part in enumerate(cut.split(text) if cut else [text]):
+            if i % 2:
+                ids.append(tokenizer.token_to_id(part))
+                continue
+            if len(known) > REMEMBERED:
+                known.clear()
+            pieces = _PIECES.findall(part)
+            new = list(set(pieces).difference(known))
+            known.update(zip(new, (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+            ids.extend(chain.from_iterable(map(known.__getitem__, pieces)))
+            for piece in new:
+                if len(piece) > LONG_BYTES:
+                    del known[piece]
+        return ids
+
+    return encode
+
+
 def _lengths(definition: str, pieces: list[str]) -> list[int]:
     return [len(e) for e in _tokenizer(definition).encode_batch_fast(pieces, add_special_tokens=False)]
 
@@ -95,12 +126,13 @@ def _frequent(docs: DataFrame, definition, special: re.Pattern[str] | None, size
     return {r["piece"]: r["tokens"] for r in top.select("piece").mapInArrow(lengths, "piece string, tokens int").collect()}
 
 
-def count_tokens(docs: DataFrame, tokenizer_file: str, dictionary: int = DICTIONARY) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_file: str, dictionary: int = DICTIONARY, keys: bool = False) -> DataFrame:
     """Count the tokens of the whole text of every row, as the tokenizer gives them without added begin or end.
 
     ``tokenizer_file`` is the path of a ``tokenizers`` JSON file, read by the caller's process
     only. Returns doc_id, n_bytes (in UTF-8) and n_tokens; null counts as the empty text. Strings
-    of added tokens inside a text are one token each, as is the library's default.
+    of added tokens inside a text are one token each, as is the library's default. With ``keys``, a
+    further column tells the rows apart, whatever their doc_ids.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         text = file.read()
@@ -148,9 +180,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, dictionary: int = DICTION
     numbered = whole.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     found = numbered.mapInArrow(frequencies, f"row bigint, doc_id {id_kind}, n_bytes bigint, piece string, n bigint")
     place = F.when(F.col("piece").isNull(), F.col("row")).otherwise(F.xxhash64("piece"))
-    return (
+    counts = (
         found.repartition(place).sortWithinPartitions("piece")
         .mapInArrow(counted, f"row bigint, doc_id {id_kind}, n_bytes bigint, tokens bigint")
         .groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), F.sum("tokens").alias("n_tokens"))
-        .drop("row")
     )
+    return counts.withColumnRenamed("row", ROW_KEY) if keys else counts.drop("row")

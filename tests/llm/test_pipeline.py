@@ -19,3 +19,4 @@ def test_pipeline_packs_what_every_stage_keeps(spark, small_dir):
     found = {r["doc_id"] for r in packed.select("doc_id").distinct().collect()}
     assert found and found == {r["doc_id"] for r in kept.where("text rlike '[^ \\t-\\r]'").select("doc_id").collect()}
     assert len(found) < docs.count()
+    assert packed.where("size(tokens) = n_tokens").count() == packed.count()

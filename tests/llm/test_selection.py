@@ -104,6 +104,34 @@ def test_sequences_fit_the_limit_in_tokens(spark):
     }
 
 
+def test_sequences_hold_the_encoded_texts(spark):
+    """Also those of rows without doc_id, with a repeated one, and with the tokenizer's own strings inside the text."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    inside = "".join(f"a {token.content}  b\n" for token in tokenizer.get_added_tokens_decoder().values())
+    rows = odd_rows() + [(30, inside), (31, "  \n\n x\u00a0 y\u3000\tz "), (None, sentence(8, 700))]
+    got = packing.training_sequences(documents(spark, rows), path, max_length=500).collect()
+    assert all(len(r["tokens"]) == r["n_tokens"] <= r["bucket_length"] for r in got)
+    texts = {}
+    for r in got:
+        texts.setdefault(r["doc_id"], {}).setdefault(r["first_token"], []).append(r["tokens"])
+    tokens = lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
+    for i, text in rows:
+        wanted = tokens(text)
+        for at in range(0, len(wanted), 500):
+            assert wanted[at:at + 500] in texts[i][at]
+    assert sum(r["n_tokens"] for r in got) == sum(len(tokens(t)) for _, t in rows)
+    assert packing.training_sequences(documents(spark, [(1, None)]), path).isEmpty()
+    assert packing.training_sequences(documents(spark, []), path).isEmpty()
+
+
+def test_rows_without_doc_id_are_spread(spark):
+    docs = spark.range(60_000).select(F.lit(None).cast("bigint").alias("doc_id"), F.lit("one two").alias("text"))
+    packed = packing.packed_sequences(docs, token_budget=64)
+    runs = packed.groupBy(F.split("batch_id", "-")[1]).count().collect()
+    assert len(runs) == 30 and max(r["count"] for r in runs) < 3_000
+
+
 def test_packing_keeps_every_token_once(spark):
     rows = odd_rows() + [(200 + i, sentence(i, 5 + 13 * i % 90)) for i in range(300)]
     packed = packing.packed_sequences(documents(spark, rows), max_length=50, buckets=3, token_budget=120).collect()
