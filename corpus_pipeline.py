@@ -37,8 +37,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut the documents into sequences of tokens and form batches."""
-    return packing.packed_tokens(docs, default_tokenizer())
+    """Encode the documents, cut them into sequences of tokens and form batches."""
+    return packing.training_sequences(docs, default_tokenizer())
 
 
 STAGES = [
