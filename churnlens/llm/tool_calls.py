@@ -8,41 +8,78 @@ it runs in built-in functions.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from churnlens.llm.common import stored
 
 #: Names of JSON types, and how the types of parsed values begin.
 JSON_TYPES = {
-    "string": "STRING", "integer": "BIGINT", "number": "BIGINT|DECIMAL|DOUBLE|FLOAT", "boolean": "BOOLEAN",
-    "array": "ARRAY", "object": "OBJECT",
+    "string": "STRING", "number": "BIGINT|DECIMAL|DOUBLE|FLOAT", "boolean": "BOOLEAN", "array": "ARRAY", "object": "OBJECT",
+    "null": "VOID",
 }
 KEY = ["conv_id", "call_id"]
 
 
+def _is_type(value: Column, name: str) -> Column:
+    """Whether a parsed value has the JSON type; a number without fraction, such as 1.0, is an integer too."""
+    if name != "integer":
+        return F.schema_of_variant(value).rlike(f"^({JSON_TYPES[name]})")
+    text, number = F.try_variant_get(value, "$", "string"), F.try_variant_get(value, "$", "double")
+    whole = text.rlike(r"^-?[0-9]+(\.0*)?$") | (F.schema_of_variant(value).rlike("^(DOUBLE|FLOAT)") & (number == F.rint(number)))
+    return _is_type(value, "number") & whole
+
+
+def _is_one_of(value: Column, allowed: list) -> Column:
+    """Whether a parsed value equals one of the ``allowed`` ones; numbers are compared by value."""
+    numbers = [float(x) for x in allowed if isinstance(x, (int, float)) and not isinstance(x, bool)]
+    texts = [x for x in allowed if isinstance(x, str)]
+    others = [json.dumps(x, sort_keys=True, separators=(",", ":"), ensure_ascii=False) for x in allowed if x is None or isinstance(x, (bool, list, dict))]
+    return (
+        (_is_type(value, "number") & F.try_variant_get(value, "$", "double").isin(numbers))
+        | (_is_type(value, "string") & F.try_variant_get(value, "$", "string").isin(texts)) | F.to_json(value).isin(others)
+    )
+
+
+def _problems(value: Column, rule: dict, path: str) -> Column:
+    """What is wrong with a parsed value and all that it contains, as an array of texts; a missing value has no problems."""
+    name, none = path or "arguments", F.array().cast("array<string>")
+    found, lists = [], []
+    types = [rule["type"]] if isinstance(rule.get("type"), str) else rule.get("type", [])
+    if types:
+        fits = F.lit(False)
+        for one in types:
+            fits = fits | _is_type(value, one)
+        found.append(F.when(~fits, f"{name}: not {' or '.join(types)}"))
+    if "enum" in rule:
+        found.append(F.when(~_is_one_of(value, rule["enum"]), f"{name}: not allowed"))
+    inner, known = f"{path}." if path else "", rule.get("properties", {})
+    fields = F.when(_is_type(value, "object"), F.try_variant_get(value, "$", "map<string,variant>"))
+    for field in rule.get("required", []):
+        found.append(F.when(~F.map_contains_key(fields, field), f"{inner}{field}: missing"))
+    for field, nested in known.items():
+        lists.append(_problems(F.try_element_at(fields, F.lit(field)), nested, inner + field))
+    if rule.get("additionalProperties", True) is False:
+        more = F.array_except(F.map_keys(fields), F.array(*[F.lit(x) for x in known]).cast("array<string>"))
+        lists.append(F.transform(more, lambda field: F.concat(F.lit(inner), field, F.lit(": unknown"))))
+    if rule.get("items"):
+        items = F.when(_is_type(value, "array"), F.try_variant_get(value, "$", "array<variant>"))
+        lists.append(F.flatten(F.transform(items, lambda item: _problems(item, rule["items"], f"{name}[]"))))
+    whole = F.concat(F.array_compact(F.array(*found)) if found else none, *[F.coalesce(x, none) for x in lists])
+    return F.when(value.isNotNull(), whole).otherwise(none)
+
+
 def argument_errors(name: Column, arguments: Column, schemas: dict[str, dict]) -> Column:
     """What is wrong with a call's arguments, as a sorted array of short texts; empty if they are valid.
 
-    ``schemas`` has a JSON schema for each tool, of which ``properties`` with ``type`` and
-    ``enum``, ``required`` and ``additionalProperties`` are checked.
+    ``schemas`` has a JSON schema for each tool. Of it and of the schemas inside it, ``type`` (a name or
+    a list of names), ``enum``, ``properties``, ``required``, ``items`` and ``additionalProperties: false`` are
+    checked; other rules are not. Problems of nested fields are named like ``place.city``, those of items like ``tags[]``.
     """
     value, errors = F.try_parse_json(arguments), F.array(F.lit("unknown tool"))
     for tool, schema in schemas.items():
-        known, found = schema.get("properties", {}), []
-        for field in schema.get("required", []):
-            found.append(F.when(~F.array_contains(F.json_object_keys(arguments), field), f"{field}: missing"))
-        for field, rule in known.items():
-            one = F.try_variant_get(value, f"$['{field}']", "variant")
-            kind, wanted = F.schema_of_variant(one), JSON_TYPES[rule["type"]]
-            found.append(F.when(one.isNotNull() & ~kind.rlike(f"^({wanted})"), f"{field}: not {rule['type']}"))
-            if "enum" in rule:
-                text = F.try_variant_get(value, f"$['{field}']", "string")
-                found.append(F.when(text.isNotNull() & ~text.isin([str(x) for x in rule["enum"]]), f"{field}: not allowed"))
-        if not schema.get("additionalProperties", True):
-            more = F.array_except(F.json_object_keys(arguments), F.array(*[F.lit(x) for x in known]).cast("array<string>"))
-            found.append(F.when(F.size(more) > 0, F.concat(F.array_join(F.array_sort(more), ", "), F.lit(": unknown"))))
-        checked = F.array_sort(F.array_compact(F.array(*found))) if found else F.array().cast("array<string>")
-        errors = F.when(name == tool, checked).otherwise(errors)
+        errors = F.when(name == tool, F.array_sort(F.array_distinct(_problems(value, schema, "")))).otherwise(errors)
     is_object = F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
     return F.when(is_object, F.coalesce(errors, F.array(F.lit("unknown tool")))).otherwise(F.array(F.lit("not a JSON object")))
 
