@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -32,7 +33,7 @@ LONG_BYTES, LONG_LEAST = 64, SAMPLED // 100
 #: Documents whose pre-tokens a task holds at once.
 SLICE = 256
 #: Short pre-tokens whose ids a task remembers while it encodes texts.
-REMEMBERED = 200_000
+REMEMBERED = 50_000
 #: White space as the pre-tokenizer's pattern knows it: Unicode White_Space.
 _WHITE = r"\t-\r \x85\xa0  -     　"
 #: Words with the space before them, and white space up to the last one before a word. No pre-token crosses these borders.
@@ -75,14 +76,14 @@ def _tokenizer(definition: str) -> Tokenizer:
     return Tokenizer.from_str(definition)
 
 
-def encoder(definition: str) -> Callable[[str], list[int]]:
+def encoder(definition: str) -> Callable[[str], array[int]]:
     """A function that gives the token ids of a text as the tokenizer does, and encodes repeated pre-tokens once."""
     tokenizer, special = _tokenizer(definition), special_strings(definition)
     cut = re.compile(f"({special.pattern})") if special else None
-    known: dict[str, list[int]] = {}
+    known: dict[str, array[int]] = {}
 
-    def encode(text: str) -> list[int]:
-        ids: list[int] = []
+    def encode(text: str) -> array[int]:
+        ids = array("i")
         for i, part in enumerate(cut.split(text) if cut else [text]):
             if i % 2:
                 ids.append(tokenizer.token_to_id(part))
@@ -91,7 +92,9 @@ def encoder(definition: str) -> Callable[[str], list[int]]:
                 known.clear()
             pieces = _PIECES.findall(part)
             new = list(set(pieces).difference(known))
-            known.update(zip(new, (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+            for start in range(0, len(new), SLICE):
+                some = new[start:start + SLICE]
+                known.update(zip(some, (array("i", e.ids) for e in tokenizer.encode_batch_fast(some, add_special_tokens=False))))
             ids.extend(chain.from_iterable(map(known.__getitem__, pieces)))
             for piece in new:
                 if len(piece) > LONG_BYTES:
