@@ -2,9 +2,8 @@
 
 Each rollup is a single hash aggregate on ``account_id`` with map-side partial
 aggregation, so a hot account is reduced inside every map task before the
-shuffle. Usage is first reduced per subscription and feature, which shrinks
-the largest table to at most (subscriptions x features) rows before it is
-joined to its accounts.
+shuffle. Usage is first reduced per subscription, which shrinks the largest
+table to one row per subscription before it is joined to its accounts.
 """
 
 from __future__ import annotations
@@ -44,19 +43,16 @@ def subscription_rollup(subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def usage_by_subscription_feature(usage: DataFrame) -> DataFrame:
-    """Partial usage totals per (subscription_id, feature_name); rows without a subscription are dropped."""
-    return (
-        usage.where(F.col("subscription_id").isNotNull())
-        .groupBy("subscription_id", "feature_name")
-        .agg(
-            F.count(F.lit(1)).alias("events"),
-            F.sum("usage_count").alias("usage_count"),
-            F.sum("usage_duration_secs").alias("duration"),
-            F.count("usage_duration_secs").alias("duration_n"),
-            F.sum(scaled("error_count")).alias("errors_scaled"),
-            F.count_if(F.col("is_beta_feature")).alias("beta"),
-        )
+def usage_measures(usage: DataFrame) -> DataFrame:
+    """The measures of each usage row as partial totals, which :func:`roll_up_features` sums."""
+    return usage.select(
+        "subscription_id", "feature_name",
+        F.lit(1).cast("long").alias("events"),
+        "usage_count",
+        F.col("usage_duration_secs").alias("duration"),
+        F.col("usage_duration_secs").isNotNull().cast("long").alias("duration_n"),
+        scaled("error_count").alias("errors_scaled"),
+        F.coalesce(F.col("is_beta_feature"), F.lit(False)).cast("long").alias("beta"),
     )
 
 
@@ -77,31 +73,31 @@ def link_usage_to_accounts(usage: DataFrame, subscriptions: DataFrame) -> DataFr
 
 def usage_rollup(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Usage events, counts, duration, errors, distinct features and beta use per account."""
-    return roll_up_features(usage_by_subscription_feature(usage), subscriptions)
+    return roll_up_features(usage_measures(usage), subscriptions)
 
 
 def roll_up_features(partial: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """The usage rollup from partial totals, of which a subscription and feature may have several rows."""
-    per_feature = (
-        partial
-        .join(subscription_accounts(subscriptions), "subscription_id", "inner")
-        .groupBy("account_id", "feature_name")
-        .agg(
-            F.sum("events").alias("events"),
-            F.sum("usage_count").alias("usage_count"),
-            F.sum("duration").alias("duration"),
-            F.sum("duration_n").alias("duration_n"),
-            F.sum("errors_scaled").alias("errors_scaled"),
-            F.sum("beta").alias("beta"),
-        )
+    """The usage rollup from partial totals, of which a subscription and feature may have several rows.
+
+    They are shuffled once, to one row per subscription with the set of its features. For its account,
+    each feature becomes a row again, the first of which carries the subscription's totals.
+    """
+    totals = ["events", "usage_count", "duration", "duration_n", "errors_scaled", "beta"]
+    per_subscription = partial.where(F.col("subscription_id").isNotNull()).groupBy("subscription_id").agg(
+        *[F.sum(c).alias(c) for c in totals], F.collect_set("feature_name").alias("features")
+    )
+    linked = per_subscription.join(subscription_accounts(subscriptions), "subscription_id", "inner").select(
+        "account_id", *totals, F.posexplode_outer("features").alias("place", "feature_name")
     )
-    return per_feature.groupBy("account_id").agg(
+    first = F.coalesce(F.col("place"), F.lit(0)) == 0
+    rolled = linked.select("account_id", "feature_name", *[F.when(first, F.col(c)).alias(c) for c in totals])
+    return rolled.groupBy("account_id").agg(
         F.sum("events").alias("total_usage_events"),
         F.coalesce(F.sum("usage_count"), F.lit(0)).alias("total_usage_count"),
         F.coalesce(F.sum("duration"), F.lit(0)).alias("total_usage_duration"),
         safe_div(F.sum("duration"), F.sum("duration_n")).alias("avg_usage_duration"),
         F.coalesce(exact_sum_of_scaled(F.sum("errors_scaled")), F.lit(0.0)).alias("total_errors"),
-        F.count("feature_name").alias("unique_features_used"),
+        F.size(F.collect_set("feature_name")).cast("long").alias("unique_features_used"),
         F.sum("beta").alias("beta_feature_usage"),
     )
 
