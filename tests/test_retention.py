@@ -9,7 +9,7 @@ from churnlens.operators.cleaning import clean_tables
 from churnlens.operators.master import build_master
 from churnlens.operators.retention import account_label_changes, quarter_end_before
 from churnlens.operators.support import daily_errors
-from churnlens.plans.quarantine import quarantine_broken_rows
+from churnlens.plans.quarantine import broken_rules, quarantine_broken_rows
 from churnlens.sources.schemas import RAW_TABLES
 from churnlens.sources.tables import RawTables, read_raw_tables
 from churnlens.streaming import jobs as streaming
@@ -78,6 +78,11 @@ def test_quarantine_names_each_broken_rule_once_per_id(spark, scratch):
     }
 
 
+def test_usage_is_read_once_to_find_its_broken_rows(spark, small_dir):
+    plan = broken_rules(read_raw_tables(spark, small_dir))["feature_usage"]._jdf.queryExecution().executedPlan().toString()
+    assert sum("FileScan" in line and "feature_usage.parquet" in line for line in plan.splitlines()) == 1
+
+
 def test_accepted_and_quarantined_rows_are_the_raw_rows(spark, data_root, scratch):
     raw = read_raw_tables(spark, os.path.join(data_root, "odd"))
     quarantine_broken_rows(raw, scratch).collect()
