@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -36,6 +37,8 @@ MODEL_FEATURES = [
 ]
 HOLDOUT_MODULUS = 5
 SEED = 20240101
+MIN_PARTITIONS = 16
+ACCOUNTS_PER_PARTITION = 50_000
 FORECAST_DAYS = 28
 FORECAST_HALF_LIFE_WEEKS = 8
 
@@ -67,11 +70,20 @@ class ChurnModel:
     feature_columns: list[str]
 
 
+def training_partitions(master: DataFrame) -> int:
+    """Partitions to train on: at most as many as for a shuffle, and no more than the accounts need.
+
+    Every level of every tree is a job over all partitions, each of which reports to the driver.
+    """
+    most = int(master.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(most, max(MIN_PARTITIONS, ceil(master.count() / ACCOUNTS_PER_PARTITION)))
+
+
 def train_churn_model(master: DataFrame, max_iter: int = 40, max_depth: int = 4) -> ChurnModel:
     """Train on labelled non-holdout accounts and score every account."""
     # Rows are sampled by their place in a partition, so partitions and order must follow from the accounts alone.
     checkpoint_root(master.sparkSession)
-    partitions = int(master.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = training_partitions(master)
     placed = model_features(master).repartition(partitions, "account_id").sortWithinPartitions("account_id")
     # Cut the lineage once: training makes many passes over the features.
     features = placed.checkpoint(eager=True)
