@@ -15,3 +15,8 @@ def many_shuffle_partitions(spark):
 
 def test_few_accounts_are_trained_on_in_few_partitions(spark, many_shuffle_partitions):
     assert modeling.training_partitions(spark.range(100)) == modeling.MIN_PARTITIONS
+
+
+def test_many_accounts_get_more_partitions_up_to_those_of_a_shuffle(spark, many_shuffle_partitions, monkeypatch):
+    monkeypatch.setattr(modeling, "ACCOUNTS_PER_PARTITION", 10)
+    assert [modeling.training_partitions(spark.range(n)) for n in (1_001, 9_999)] == [101, 200]
