@@ -42,3 +42,11 @@ def test_one_scan_audit_equals_the_single_reports(spark, data_root):
         expected = getattr(quality, name)(tables)
         assert found.dtypes == expected.dtypes
         assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect())), name
+
+
+def test_repeats_are_counted_in_more_partitions_if_a_table_is_large(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_PARTITION", 10)
+    rows = spark.range(300).selectExpr("id % 200 AS a", "CAST(NULL AS STRING) AS b")
+    counts = quality.duplicate_rows({"t": rows})
+    assert [tuple(r) for r in counts.collect()] == [("t", 200, 100)]
+    assert ", 30)" in counts._jdf.queryExecution().toString() or "30, [" in counts._jdf.queryExecution().toString()
