@@ -2,8 +2,8 @@
 
 Each rollup is a single hash aggregate on ``account_id`` with map-side partial
 aggregation, so a hot account is reduced inside every map task before the
-shuffle. Usage is first reduced per subscription, which shrinks the largest
-table to one row per subscription before it is joined to its accounts.
+shuffle. Usage is first shuffled and reduced per subscription, which shrinks the
+largest table to one row per subscription before it is joined to its accounts.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from churnlens.functions import exact_mean, exact_sum, rnd, safe_div
 from churnlens.functions.columns import exact_sum_of_scaled, scaled
 
+USAGE_TOTALS = ["events", "usage_count", "duration", "duration_n", "errors_scaled", "beta"]
+
 
 def subscription_rollup(subscriptions: DataFrame) -> DataFrame:
     """Counts, revenue sums and means, tenure, flags and churn rate per account.
@@ -72,8 +74,18 @@ def link_usage_to_accounts(usage: DataFrame, subscriptions: DataFrame) -> DataFr
 
 
 def usage_rollup(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Usage events, counts, duration, errors, distinct features and beta use per account."""
-    return roll_up_features(usage_measures(usage), subscriptions)
+    """Usage events, counts, duration, errors, distinct features and beta use per account.
+
+    The rows of a subscription are spread over all files, so a task that reads some of them could
+    hardly add any up, but would hold them all in memory. Rows are thus shuffled as they are, in
+    few columns, and added up where they arrive.
+    """
+    needed = ["subscription_id", "feature_name", "usage_count", "usage_duration_secs", "error_count", "is_beta_feature"]
+    partitions = int(usage.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = usage.where(F.col("subscription_id").isNotNull()).select(*needed).repartition(partitions, "subscription_id")
+    totals = [F.sum(c).alias(c) for c in USAGE_TOTALS]
+    # A subscription with very many rows becomes one row per feature before its features are put into a set.
+    return roll_up_features(usage_measures(placed).groupBy("subscription_id", "feature_name").agg(*totals), subscriptions)
 
 
 def roll_up_features(partial: DataFrame, subscriptions: DataFrame) -> DataFrame:
@@ -82,15 +94,14 @@ def roll_up_features(partial: DataFrame, subscriptions: DataFrame) -> DataFrame:
     They are shuffled once, to one row per subscription with the set of its features. For its account,
     each feature becomes a row again, the first of which carries the subscription's totals.
     """
-    totals = ["events", "usage_count", "duration", "duration_n", "errors_scaled", "beta"]
     per_subscription = partial.where(F.col("subscription_id").isNotNull()).groupBy("subscription_id").agg(
-        *[F.sum(c).alias(c) for c in totals], F.collect_set("feature_name").alias("features")
+        *[F.sum(c).alias(c) for c in USAGE_TOTALS], F.collect_set("feature_name").alias("features")
     )
     linked = per_subscription.join(subscription_accounts(subscriptions), "subscription_id", "inner").select(
-        "account_id", *totals, F.posexplode_outer("features").alias("place", "feature_name")
+        "account_id", *USAGE_TOTALS, F.posexplode_outer("features").alias("place", "feature_name")
     )
     first = F.coalesce(F.col("place"), F.lit(0)) == 0
-    rolled = linked.select("account_id", "feature_name", *[F.when(first, F.col(c)).alias(c) for c in totals])
+    rolled = linked.select("account_id", "feature_name", *[F.when(first, F.col(c)).alias(c) for c in USAGE_TOTALS])
     return rolled.groupBy("account_id").agg(
         F.sum("events").alias("total_usage_events"),
         F.coalesce(F.sum("usage_count"), F.lit(0)).alias("total_usage_count"),

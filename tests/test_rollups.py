@@ -17,3 +17,10 @@ def test_features_shared_by_subscriptions_count_once_and_totals_are_kept(spark):
     ])
     rows = {r["account_id"]: tuple(r)[1:] for r in usage_rollup(usage, subscriptions).collect()}
     assert rows == {5: (3, 6, 20, 10.0, 3.0, 2, 1), 6: (2, 4, 20, 10.0, 0.0, 0, 0)}
+
+
+def test_usage_rows_are_not_gathered_before_their_shuffle(spark, capsys):
+    usage, subscriptions = table(spark, "feature_usage", []), table(spark, "subscriptions", [])
+    usage_rollup(usage, subscriptions).explain()
+    before_shuffle = capsys.readouterr().out.split("Exchange hashpartitioning(subscription_id")[1]
+    assert "usage_count" in before_shuffle and "Aggregate" not in before_shuffle.split("Scan")[0]
