@@ -56,6 +56,14 @@ def test_bundles_equal_counting_all_sets(spark):
     assert bundles.feature_bundles(spark.createDataFrame([], "features array<string>")).isEmpty()
 
 
+def test_only_sets_with_frequent_subsets_are_counted(spark, monkeypatch):
+    assert bundles.larger_sets([(0, 1), (0, 2), (0, 3), (1, 2)]) == [(0, 1, 2)]
+    monkeypatch.setattr(bundles, "SETS_AT_ONCE", 1)
+    rows = [(["a", "b", "other"],), (["b"],), ([],), (None,), (["b", "a"],), (["a", "c"],)]
+    found = spark.createDataFrame(rows, "features array<string>").repartition(3)
+    assert bundles.count_sets(found, ["a", "b", "c"], [(0, 1), (0, 2), (1, 2)]) == [2, 1, 0]
+
+
 def test_expected_steps_of_solved_examples():
     assert plan_history.expected_steps([("Pro", "Pro", 8), ("Pro", None, 2)]) == {"Pro": pytest.approx(5.0)}
     # E(a) = 1 + E(b) / 2, E(b) = 1 + E(a) / 2, so both are 2; from c one may get to d, which never ends.
