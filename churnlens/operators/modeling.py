@@ -13,7 +13,7 @@ import logging
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -85,17 +85,17 @@ def train_churn_model(master: DataFrame, max_iter: int = 40, max_depth: int = 4)
     checkpoint_root(master.sparkSession)
     partitions = training_partitions(master)
     placed = model_features(master).repartition(partitions, "account_id").sortWithinPartitions("account_id")
-    # Cut the lineage once: training makes many passes over the features.
-    features = placed.checkpoint(eager=True)
-    inputs = [c for c in features.columns if c not in ("account_id", "is_churned", "in_holdout")]
+    inputs = [c for c in placed.columns if c not in ("account_id", "is_churned", "in_holdout")]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    # Training and scoring make many passes over the features, so each account's vector is put together only once.
+    features = assembler.transform(placed).select("account_id", "is_churned", "in_holdout", "features").checkpoint(eager=True)
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth,
                         stepSize=0.1, subsamplingRate=0.8, seed=SEED)
     train = features.where(~F.col("in_holdout") & F.col("is_churned").isNotNull()).withColumn(
         "label", F.col("is_churned").cast("double")
     )
-    model = Pipeline(stages=[assembler, gbt]).fit(train)
-    scored = model.transform(features).select(
+    trees = gbt.fit(train)
+    scored = trees.transform(features).select(
         "account_id",
         vector_to_array("probability")[1].alias("churn_probability"),
         "in_holdout",
@@ -108,7 +108,7 @@ def train_churn_model(master: DataFrame, max_iter: int = 40, max_depth: int = 4)
     if holdout.select("label").distinct().count() == 2:
         auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(holdout)
     log.info("churn model holdout AUC: %s", auc)
-    return ChurnModel(model, scored.select("account_id", "churn_probability", "in_holdout"), auc, inputs)
+    return ChurnModel(PipelineModel([assembler, trees]), scored.select("account_id", "churn_probability", "in_holdout"), auc, inputs)
 
 
 def churn_driver_importance(master: DataFrame, trained: ChurnModel | None = None) -> DataFrame:
@@ -121,24 +121,22 @@ def churn_driver_importance(master: DataFrame, trained: ChurnModel | None = None
     trained = trained or train_churn_model(master)
     gbt = trained.model.stages[-1]
     importances = gbt.featureImportances.toArray().tolist()
-    spark = master.sparkSession
     # Fold each missing indicator into its feature.
     per_feature = {c: 0.0 for c in MODEL_FEATURES}
     for name, value in zip(trained.feature_columns, importances):
         per_feature[name.split("__")[0]] += float(value)
-    table = spark.createDataFrame(list(per_feature.items()), "feature string, importance double")
     means = master.agg(*[
         F.avg(F.when(F.col("is_churned"), F.col(c).cast("double"))).alias(f"c__{c}") for c in MODEL_FEATURES
     ] + [
         F.avg(F.when(~F.col("is_churned"), F.col(c).cast("double"))).alias(f"r__{c}") for c in MODEL_FEATURES
     ])
     stacked = means.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(f"c__{c}").alias("mean_churned"),
-                 F.col(f"r__{c}").alias("mean_retained"))
-        for c in MODEL_FEATURES
+        F.struct(F.lit(c).alias("feature"), F.lit(importance).alias("importance"),
+                 F.col(f"c__{c}").alias("mean_churned"), F.col(f"r__{c}").alias("mean_retained"))
+        for c, importance in per_feature.items()
     ])))
     # One row per model feature, so the ordered window below is small by construction.
-    ranked = table.join(stacked, "feature").withColumn(
+    ranked = stacked.withColumn(
         "rank", F.rank().over(Window.orderBy(F.desc("importance"), "feature"))
     )
     return ranked.select("rank", "feature", "importance", "mean_churned", "mean_retained").orderBy("rank", "feature")

@@ -2,8 +2,8 @@
 
 Each rollup is a single hash aggregate on ``account_id`` with map-side partial
 aggregation, so a hot account is reduced inside every map task before the
-shuffle. Usage is first shuffled and reduced per subscription, which shrinks the
-largest table to one row per subscription before it is joined to its accounts.
+shuffle. Usage, the largest table, is first joined to the accounts of its
+subscriptions and then reduced to one row per account and feature.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions import exact_mean, exact_sum, rnd, safe_div
-from churnlens.functions.columns import exact_sum_of_scaled, scaled
+from churnlens.functions.columns import exact_sum_of_parts, exact_sum_of_scaled, scaled, scaled_parts
 
-USAGE_TOTALS = ["events", "usage_count", "duration", "duration_n", "errors_scaled", "beta"]
+USAGE_TOTALS = ["events", "usage_count", "duration", "duration_n", "errors_high", "errors_low", "beta"]
 
 
 def subscription_rollup(subscriptions: DataFrame) -> DataFrame:
@@ -45,15 +45,16 @@ def subscription_rollup(subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def usage_measures(usage: DataFrame) -> DataFrame:
-    """The measures of each usage row as partial totals, which :func:`roll_up_features` sums."""
-    return usage.select(
-        "subscription_id", "feature_name",
+def usage_measures(linked: DataFrame) -> DataFrame:
+    """The measures of each usage row of an account as partial totals, which :func:`roll_up_accounts` sums."""
+    errors_high, errors_low = scaled_parts("error_count")
+    return linked.select(
+        "account_id", "feature_name",
         F.lit(1).cast("long").alias("events"),
         "usage_count",
         F.col("usage_duration_secs").alias("duration"),
         F.col("usage_duration_secs").isNotNull().cast("long").alias("duration_n"),
-        scaled("error_count").alias("errors_scaled"),
+        errors_high.alias("errors_high"), errors_low.alias("errors_low"),
         F.coalesce(F.col("is_beta_feature"), F.lit(False)).cast("long").alias("beta"),
     )
 
@@ -73,42 +74,44 @@ def link_usage_to_accounts(usage: DataFrame, subscriptions: DataFrame) -> DataFr
     return usage.join(subscription_accounts(subscriptions), "subscription_id", "inner")
 
 
+def _join_accounts(rows: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """``rows`` with the account of their subscription, found in a hash table instead of by sorting all rows.
+
+    Spark splits a subscription with a large share of the rows among several tasks.
+    """
+    return rows.join(subscription_accounts(subscriptions).hint("shuffle_hash"), "subscription_id", "inner")
+
+
 def usage_rollup(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Usage events, counts, duration, errors, distinct features and beta use per account.
 
     The rows of a subscription are spread over all files, so a task that reads some of them could
     hardly add any up, but would hold them all in memory. Rows are thus shuffled as they are, in
-    few columns, and added up where they arrive.
+    few columns, and added up where they meet their accounts.
     """
     needed = ["subscription_id", "feature_name", "usage_count", "usage_duration_secs", "error_count", "is_beta_feature"]
-    partitions = int(usage.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = usage.where(F.col("subscription_id").isNotNull()).select(*needed).repartition(partitions, "subscription_id")
-    totals = [F.sum(c).alias(c) for c in USAGE_TOTALS]
-    # A subscription with very many rows becomes one row per feature before its features are put into a set.
-    return roll_up_features(usage_measures(placed).groupBy("subscription_id", "feature_name").agg(*totals), subscriptions)
+    return roll_up_accounts(usage_measures(_join_accounts(usage.select(*needed), subscriptions)))
 
 
 def roll_up_features(partial: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """The usage rollup from partial totals, of which a subscription and feature may have several rows.
+    """The usage rollup from partial totals, of which a subscription and feature may have several rows."""
+    return roll_up_accounts(_join_accounts(partial, subscriptions))
 
-    They are shuffled once, to one row per subscription with the set of its features. For its account,
-    each feature becomes a row again, the first of which carries the subscription's totals.
+
+def roll_up_accounts(partial: DataFrame) -> DataFrame:
+    """The usage rollup from partial totals per account and feature.
+
+    They become one row per account and feature, so that features are counted without a set of
+    them for each account.
     """
-    per_subscription = partial.where(F.col("subscription_id").isNotNull()).groupBy("subscription_id").agg(
-        *[F.sum(c).alias(c) for c in USAGE_TOTALS], F.collect_set("feature_name").alias("features")
-    )
-    linked = per_subscription.join(subscription_accounts(subscriptions), "subscription_id", "inner").select(
-        "account_id", *USAGE_TOTALS, F.posexplode_outer("features").alias("place", "feature_name")
-    )
-    first = F.coalesce(F.col("place"), F.lit(0)) == 0
-    rolled = linked.select("account_id", "feature_name", *[F.when(first, F.col(c)).alias(c) for c in USAGE_TOTALS])
-    return rolled.groupBy("account_id").agg(
+    per_feature = partial.groupBy("account_id", "feature_name").agg(*[F.sum(c).alias(c) for c in USAGE_TOTALS])
+    return per_feature.groupBy("account_id").agg(
         F.sum("events").alias("total_usage_events"),
         F.coalesce(F.sum("usage_count"), F.lit(0)).alias("total_usage_count"),
         F.coalesce(F.sum("duration"), F.lit(0)).alias("total_usage_duration"),
         safe_div(F.sum("duration"), F.sum("duration_n")).alias("avg_usage_duration"),
-        F.coalesce(exact_sum_of_scaled(F.sum("errors_scaled")), F.lit(0.0)).alias("total_errors"),
-        F.size(F.collect_set("feature_name")).cast("long").alias("unique_features_used"),
+        F.coalesce(exact_sum_of_parts(F.sum("errors_high"), F.sum("errors_low")), F.lit(0.0)).alias("total_errors"),
+        F.count("feature_name").alias("unique_features_used"),
         F.sum("beta").alias("beta_feature_usage"),
     )
 

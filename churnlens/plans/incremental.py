@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from churnlens import AS_OF_DEFAULT
 from churnlens.functions import trim_text
-from churnlens.functions.columns import scaled
+from churnlens.functions.columns import scaled_parts
 from churnlens.operators.cleaning import (
     clean_accounts, clean_feature_usage, clean_subscriptions, error_cap, satisfaction_median,
 )
@@ -102,8 +102,9 @@ def incremental_master_refresh(spark: SparkSession, stored_path: str, folder: st
         tickets = sums_of_all_files(spark, folder, "support_tickets", state, ticket_sums)
         subscriptions = clean_subscriptions(read_raw_table(spark, folder, "subscriptions"), as_of)
         cap, median = error_cap(usage, weight="events"), satisfaction_median(tickets, "score", weight="tickets")
-        errors = scaled(F.least("error_count", F.lit(cap).cast("double"))) * F.col("events")
-        usage = usage.withColumn("errors_scaled", F.when(F.col("error_count").isNotNull(), errors))
+        capped = F.when(F.col("error_count").isNotNull(), F.least("error_count", F.lit(cap).cast("double")))
+        high, low = scaled_parts(capped)
+        usage = usage.withColumns({"errors_high": high * F.col("events"), "errors_low": low * F.col("events")})
         tickets = tickets.withColumn("score", F.coalesce("score", F.lit(median).cast("double")))
         master = master_of_rollups(
             clean_accounts(read_raw_table(spark, folder, "accounts")), subscriptions,

@@ -15,7 +15,7 @@ from churnlens.functions import (
     title_case,
     trim_text,
 )
-from churnlens.functions.columns import exact_mean, exact_sum
+from churnlens.functions.columns import exact_mean, exact_sum, exact_sum_of_parts, scaled_parts
 
 
 def one_col(spark, values, ddl):
@@ -37,6 +37,19 @@ def test_exact_sum_is_order_independent(spark):
     assert one_col(spark, [None], "x double").agg(exact_mean("x")).first()[0] is None
 
 
+def test_sums_of_parts_equal_the_exact_sum(spark):
+    for values in ([0.1, 30.37, -7.25, None, 1e-7], [4e15, 3.0, -1.0, 2.0**40], [-0.5, -1e12], [None]):
+        high, low = scaled_parts("x")
+        sums = exact_sum_of_parts(F.sum(high), F.sum(low))
+        row = one_col(spark, values, "x double").agg(sums.alias("parts"), exact_sum("x").alias("whole")).first()
+        assert row.parts == row.whole
+
+
+def test_text_is_trimmed_at_either_end(spark):
+    df = one_col(spark, ["a b", "a\u00a0", "\u2003a", "a\x1f", "\u00e9 ", "\x7fa ", "", "~"], "s string")
+    assert [r[0] for r in df.select(trim_text("s")).collect()] == ["a b", "a", "a", "a", "\u00e9", "\x7fa", None, "~"]
+
+
 def test_trim_and_title_case(spark):
     df = one_col(spark, ["DevTools e-commerce b2b o'neil", "\tfintech\n", "   ", " 　PRO "], "s string")
     got = [r[0] for r in df.select(title_case(trim_text("s"))).collect()]

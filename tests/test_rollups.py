@@ -24,3 +24,10 @@ def test_usage_rows_are_not_gathered_before_their_shuffle(spark, capsys):
     usage_rollup(usage, subscriptions).explain()
     before_shuffle = capsys.readouterr().out.split("Exchange hashpartitioning(subscription_id")[1]
     assert "usage_count" in before_shuffle and "Aggregate" not in before_shuffle.split("Scan")[0]
+
+
+def test_usage_rows_are_neither_sorted_nor_put_into_sets(spark, capsys):
+    usage, subscriptions = table(spark, "feature_usage", []), table(spark, "subscriptions", [])
+    usage_rollup(usage, subscriptions).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Sort" not in plan and "collect_set" not in plan
