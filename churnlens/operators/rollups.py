@@ -49,7 +49,7 @@ def usage_measures(linked: DataFrame) -> DataFrame:
     """The measures of each usage row of an account as partial totals, which :func:`roll_up_accounts` sums."""
     errors_high, errors_low = scaled_parts("error_count")
     return linked.select(
-        "account_id", "feature_name",
+        "subscription_id", "account_id", "feature_name",
         F.lit(1).cast("long").alias("events"),
         "usage_count",
         F.col("usage_duration_secs").alias("duration"),
@@ -75,10 +75,7 @@ def link_usage_to_accounts(usage: DataFrame, subscriptions: DataFrame) -> DataFr
 
 
 def _join_accounts(rows: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """``rows`` with the account of their subscription, found in a hash table instead of by sorting all rows.
-
-    Spark splits a subscription with a large share of the rows among several tasks.
-    """
+    """``rows`` with the account of their subscription, found in a hash table instead of by sorting all rows."""
     return rows.join(subscription_accounts(subscriptions).hint("shuffle_hash"), "subscription_id", "inner")
 
 
@@ -104,7 +101,11 @@ def roll_up_accounts(partial: DataFrame) -> DataFrame:
     They become one row per account and feature, so that features are counted without a set of
     them for each account.
     """
-    per_feature = partial.groupBy("account_id", "feature_name").agg(*[F.sum(c).alias(c) for c in USAGE_TOTALS])
+    totals = [F.sum(c).alias(c) for c in USAGE_TOTALS]
+    partitions = int(partial.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Rows lie by subscription after their join, so they are added up in place before they move to their account.
+    placed = partial.groupBy("subscription_id", "account_id", "feature_name").agg(*totals).repartition(partitions, "account_id")
+    per_feature = placed.groupBy("account_id", "feature_name").agg(*totals)
     return per_feature.groupBy("account_id").agg(
         F.sum("events").alias("total_usage_events"),
         F.coalesce(F.sum("usage_count"), F.lit(0)).alias("total_usage_count"),
